@@ -10,13 +10,15 @@ name, row filters) is Spark expressions over the decoded grid.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martguard.sources.xlsx import NotAWorkbook, decode_first_sheet
+from martguard.sources import xlsx
+
+# The decoder is shipped inside each task, so executors need not have this
+# package installed.
+cloudpickle.register_pickle_by_value(xlsx)
 
 PRODUCT_HEADERS = ["Ingredient", "Product", "Brand", "Manufacturer", "ATC"]
 
@@ -72,20 +74,6 @@ def require_workbook(candidates: DataFrame, folder: str) -> None:
         raise NoWorkbookFound(f"no workbook to load in {folder}")
 
 
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out = []
-        for path, name, content in zip(pdf["path"], pdf["file_name"], pdf["content"]):
-            try:
-                grid = decode_first_sheet(bytes(content))
-                header = grid[0][1] if grid else []
-                rows = [{"row_no": r, "cells": cells} for r, cells in grid[1:]]
-                out.append((path, name, True, None, header, rows))
-            except NotAWorkbook as exc:
-                out.append((path, name, False, str(exc), None, None))
-        yield pd.DataFrame(out, columns=["path", "file_name", "readable", "error", "header", "rows"])
-
-
 def decode_workbooks(files: DataFrame) -> DataFrame:
     """Decode each file's first sheet into a grid (``GRID_SCHEMA``), one task per batch of files.
 
@@ -93,7 +81,7 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     Unreadable files get ``readable = false`` and an ``error``.
     """
     spread = files.select("path", "file_name", "content").repartition("path")
-    return spread.mapInPandas(_decode_batches, GRID_SCHEMA)
+    return spread.mapInPandas(xlsx.decode_batches, GRID_SCHEMA)
 
 
 def header_check(grid: DataFrame, declared: list[str]) -> DataFrame:

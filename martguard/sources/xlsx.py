@@ -12,8 +12,11 @@ from __future__ import annotations
 import io
 import posixpath
 import zipfile
+from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
+import pandas as pd
+
 REL_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 STRICT_REL_ID = "{http://purl.oclc.org/ooxml/officeDocument/relationships}id"
 
@@ -141,3 +144,22 @@ def decode_first_sheet(content: bytes) -> list[tuple[int, list[str | None]]]:
                 cells[col - 1] = value
             rows[row_no] = cells
     return sorted(rows.items())
+
+
+def decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``mapInPandas`` body: ``path, file_name, content`` to one grid row per file.
+
+    The grid row holds ``readable``, ``error``, the ``header`` (first sheet
+    row) and the later ``rows`` as ``(row_no, cells)``.
+    """
+    for pdf in batches:
+        out = []
+        for path, name, content in zip(pdf["path"], pdf["file_name"], pdf["content"]):
+            try:
+                grid = decode_first_sheet(bytes(content))
+                header = grid[0][1] if grid else []
+                rows = [{"row_no": r, "cells": cells} for r, cells in grid[1:]]
+                out.append((path, name, True, None, header, rows))
+            except NotAWorkbook as exc:
+                out.append((path, name, False, str(exc), None, None))
+        yield pd.DataFrame(out, columns=["path", "file_name", "readable", "error", "header", "rows"])
