@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from martguard.functions import all_not_null, ratio_or_zero
 from martguard.operators.joins import lookup_join
 
-_ONE = F.lit(1)
 
 FACT_COLUMNS = [
     "datekey",
@@ -88,7 +87,7 @@ def classified_groups(
     gives exactly the row counts and sums of the classified fact.
     """
     keys = list(dict.fromkeys(group_by + [product]))
-    reduced = raw.groupBy(*keys).agg(F.count(_ONE).alias("_n"), F.sum(amount).alias("_a"))
+    reduced = raw.groupBy(*keys).agg(F.count("*").alias("_n"), F.sum(amount).alias("_a"))
     cols = list(dict.fromkeys(list(master_columns) + [atc]))
     step1 = lookup_join(reduced, _master_lookup(master, cols, product), [product], how)
     step2 = lookup_join(step1, _class_lookup(mapping, atc, label), [atc], how)
@@ -138,7 +137,7 @@ def find_orphans(
     ``LeftAnti`` join, not an outer join with a NULL filter.
     """
     cols = list(dict.fromkeys(group_by + keys))
-    reduced = raw.groupBy(*cols).agg(F.count(_ONE).alias("rows"), F.sum(amount).alias("amt"))
+    reduced = raw.groupBy(*cols).agg(F.count("*").alias("rows"), F.sum(amount).alias("amt"))
     master_keys = master.where(all_not_null(keys)).select(*keys).distinct()
     orphans = reduced.join(master_keys, keys, "left_anti")
     if set(cols) != set(group_by):
@@ -265,7 +264,7 @@ def stand_in_additions(
 
 def hop_fanout(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Fan-out of joining grouped ``facts`` (``_n``, ``_a`` per key) to ``lookup`` on ``key``."""
-    m = lookup.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(_ONE).alias("_m"))
+    m = lookup.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_m"))
     per_key = facts.groupBy(key).agg(F.sum("_n").alias("_n"), F.sum("_a").alias("_a")).join(m, [key], "left")
     totals = per_key.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("fact_rows"),
@@ -294,7 +293,7 @@ def classification_fanout(
     Hop ``product``: raw rows against the master. Hop ``atc``: the rows of the
     inner product join against the class map.
     """
-    by_product = raw.groupBy(product).agg(F.count(_ONE).alias("_n"), F.sum(amount).alias("_a"))
+    by_product = raw.groupBy(product).agg(F.count("*").alias("_n"), F.sum(amount).alias("_a"))
     first = hop_fanout(by_product, master.select(product), product)
     matched = lookup_join(by_product, master.select(product, atc), [product], "inner")
     second = hop_fanout(matched, mapping.select(atc), atc)

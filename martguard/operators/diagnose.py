@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from martguard.functions import all_not_null, any_null, ratio_or_zero
 
-_ONE = F.lit(1)
 
 
 def row_count(df: DataFrame) -> DataFrame:
     """One row: ``rows``, the 64-bit row count."""
-    return df.agg(F.count(_ONE).alias("rows"))
+    return df.agg(F.count("*").alias("rows"))
 
 
 def key_profile(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -28,7 +27,7 @@ def key_profile(df: DataFrame, keys: list[str]) -> DataFrame:
     A key with any NULL part counts as NULL and is not a distinct key.
     """
     return df.agg(
-        F.count(_ONE).alias("total_cnt"),
+        F.count("*").alias("total_cnt"),
         F.count_distinct(*[F.col(k) for k in keys]).alias("distinct_cnt"),
         F.count_if(any_null(keys)).alias("null_key_cnt"),
     )
@@ -43,7 +42,7 @@ def approx_key_profile(df: DataFrame, keys: list[str], rsd: float = 0.01) -> Dat
     """
     key = F.struct(*[F.col(k) for k in keys]) if len(keys) > 1 else F.col(keys[0])
     out = df.agg(
-        F.count(_ONE).alias("total_cnt"),
+        F.count("*").alias("total_cnt"),
         F.count_if(any_null(keys)).alias("null_key_cnt"),
         F.approx_count_distinct(F.when(all_not_null(keys), key), rsd).cast("double").alias("approx_distinct"),
     )
@@ -55,7 +54,7 @@ def approx_key_profile(df: DataFrame, keys: list[str], rsd: float = 0.01) -> Dat
 
 def key_counts(df: DataFrame, keys: list[str], name: str = "cnt") -> DataFrame:
     """One row per key (all NULL keys forming one group) with its row count."""
-    return df.groupBy(*keys).agg(F.count(_ONE).alias(name))
+    return df.groupBy(*keys).agg(F.count("*").alias(name))
 
 
 def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -76,9 +75,9 @@ def duplicate_kinds(df: DataFrame, keys: list[str], columns: list[str] | None =
     identical copies from repeated loads and ``conflict`` differing versions.
     """
     cols = columns or df.columns
-    versions = df.where(all_not_null(keys)).groupBy(*cols).agg(F.count(_ONE).alias("_copies"))
+    versions = df.where(all_not_null(keys)).groupBy(*cols).agg(F.count("*").alias("_copies"))
     out = versions.groupBy(*keys).agg(
-        F.sum("_copies").alias("cnt"), F.count(_ONE).alias("versions")
+        F.sum("_copies").alias("cnt"), F.count("*").alias("versions")
     )
     return out.where(F.col("cnt") > 1).withColumn(
         "kind", F.when(F.col("versions") == 1, F.lit("replica")).otherwise(F.lit("conflict"))
@@ -90,20 +89,20 @@ def conflict_versions(df: DataFrame, keys: list[str]) -> DataFrame:
 
     Returns the whole row with ``copies``, the number of rows equal to it.
     """
-    versions = df.where(all_not_null(keys)).groupBy(*df.columns).agg(F.count(_ONE).alias("copies"))
-    conflicted = versions.groupBy(*keys).agg(F.count(_ONE).alias("_versions")).where(F.col("_versions") > 1)
+    versions = df.where(all_not_null(keys)).groupBy(*df.columns).agg(F.count("*").alias("copies"))
+    conflicted = versions.groupBy(*keys).agg(F.count("*").alias("_versions")).where(F.col("_versions") > 1)
     return versions.join(conflicted.select(*keys), keys, "left_semi")
 
 
 def _fact_by_key(fact: DataFrame, keys: list[str], amount: str | None) -> DataFrame:
-    aggs = [F.count(_ONE).alias("_n")]
+    aggs = [F.count("*").alias("_n")]
     if amount is not None:
         aggs.append(F.sum(amount).alias("_a"))
     return fact.groupBy(*keys).agg(*aggs)
 
 
 def _dim_by_key(dim: DataFrame, keys: list[str]) -> DataFrame:
-    return dim.where(all_not_null(keys)).groupBy(*keys).agg(F.count(_ONE).alias("_m"))
+    return dim.where(all_not_null(keys)).groupBy(*keys).agg(F.count("*").alias("_m"))
 
 
 def keyed_fanout(fact: DataFrame, dim: DataFrame, keys: list[str], amount: str | None = None) -> DataFrame:
@@ -162,7 +161,7 @@ def unmatched_by_key(fact: DataFrame, dim: DataFrame, keys: list[str], amount: s
     ``lines`` and ``amt`` (NULL when no amount); largest amount first. The fact
     is reduced to one row per key before the anti join.
     """
-    per_key = fact.groupBy(*keys).agg(F.count(_ONE).alias("lines"), F.sum(amount).alias("amt"))
+    per_key = fact.groupBy(*keys).agg(F.count("*").alias("lines"), F.sum(amount).alias("amt"))
     dim_keys = dim.where(all_not_null(keys)).select(*keys).distinct()
     orphans = per_key.join(dim_keys, keys, "left_anti")
     return orphans.orderBy(F.desc_nulls_last("amt"), *[F.col(k).asc_nulls_last() for k in keys])
@@ -175,8 +174,8 @@ def load_health(stg: DataFrame, dim: DataFrame, fact: DataFrame, keys: list[str]
     fct_rows, view_rows, fanout, amt_ratio``. Each table is read once and
     reduced to per-key counts; the three per-key tables are joined on the key.
     """
-    s = stg.groupBy(*keys).agg(F.count(_ONE).alias("_s"))
-    d = dim.groupBy(*keys).agg(F.count(_ONE).alias("_d"))
+    s = stg.groupBy(*keys).agg(F.count("*").alias("_s"))
+    d = dim.groupBy(*keys).agg(F.count("*").alias("_d"))
     f = _fact_by_key(fact, keys, amount)
     per_key = s.join(d, keys, "full").join(f, keys, "full")
     keyed = all_not_null(keys)
@@ -210,8 +209,8 @@ def key_diff(left: DataFrame, right: DataFrame, keys: list[str], left_name: str,
 
     ``side`` is ``<left_name>_only`` or ``<right_name>_only``.
     """
-    lc = left.where(all_not_null(keys)).groupBy(*keys).agg(F.count(_ONE).alias(f"{left_name}_rows"))
-    rc = right.where(all_not_null(keys)).groupBy(*keys).agg(F.count(_ONE).alias(f"{right_name}_rows"))
+    lc = left.where(all_not_null(keys)).groupBy(*keys).agg(F.count("*").alias(f"{left_name}_rows"))
+    rc = right.where(all_not_null(keys)).groupBy(*keys).agg(F.count("*").alias(f"{right_name}_rows"))
     both = lc.join(rc, keys, "full")
     only = both.where(F.col(f"{left_name}_rows").isNull() | F.col(f"{right_name}_rows").isNull())
     return only.select(
