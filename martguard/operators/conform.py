@@ -7,9 +7,11 @@ text 'nan'.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,6 +57,32 @@ def conform_schema(df: DataFrame, columns: list[str], extra: tuple[str, ...] | l
     return text.select(*[F.col(c).cast("string").alias(c) for c in wanted])
 
 
+def _cell_text(value: object) -> str | None:
+    if value is None or (isinstance(value, float) and math.isnan(value)) or value is pd.NA or value is pd.NaT:
+        return None
+    return str(value)
+
+
+def text_frame(
+    spark: SparkSession, pdf: pd.DataFrame, columns: list[str], extra: tuple[str, ...] | list[str] = ()
+) -> DataFrame:
+    """A small sheet held by the driver as pandas, turned into an all-text DataFrame (P1 + P2).
+
+    NaN and None become NULL, never the text 'nan'; other cells become
+    ``str(value)`` (123 becomes '123'). Columns bind by name. The result does
+    not depend on the Arrow setting, because every cell is already text.
+    """
+    wanted = list(columns) + list(extra)
+    names = list(pdf.columns)
+    missing = [c for c in wanted if c not in names]
+    repeated = sorted({c for c in names if names.count(c) > 1 and c in wanted})
+    if missing or repeated:
+        raise SchemaMismatch(f"missing={missing} repeated={repeated}")
+    text = pd.DataFrame({c: [_cell_text(v) for v in pdf[c].tolist()] for c in wanted}, dtype=object)
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in wanted])
+    return spark.createDataFrame(text, schema)
+
+
 def stamp_load_date(df: DataFrame, yymmdd: int | str, name: str = "Create_Date") -> DataFrame:
     """Add the batch date as a constant integer column (P3)."""
     return df.withColumn(name, F.lit(int(yymmdd)).cast("int"))
