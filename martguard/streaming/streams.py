@@ -52,8 +52,14 @@ def _lookup(stream: DataFrame, static: DataFrame, keys: list[str], how: str) ->
 
 
 def _run(queries: list) -> None:
+    """Wait for every query to drain the available files, then release them."""
+    try:
+        for q in queries:
+            q.awaitTermination()
+    finally:
+        for q in queries:
+            q.stop()
     for q in queries:
-        q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
 
