@@ -61,8 +61,8 @@ def classify_fact(
     from the raw row, so ``manufacturer`` is the vendor's spelling.
     """
     lookup = _master_lookup(master, list(master_columns), product).drop("_in_master")
-    step1 = lookup_join(raw, lookup, [product], how)
-    step2 = lookup_join(step1, _class_lookup(mapping, atc, label), [atc], how)
+    step1 = lookup_join(raw, lookup, [product], how, size_of=master)
+    step2 = lookup_join(step1, _class_lookup(mapping, atc, label), [atc], how, size_of=mapping)
     return step2.select(*(columns or FACT_COLUMNS))
 
 
@@ -89,8 +89,8 @@ def classified_groups(
     keys = list(dict.fromkeys(group_by + [product]))
     reduced = raw.groupBy(*keys).agg(F.count("*").alias("_n"), F.sum(amount).alias("_a"))
     cols = list(dict.fromkeys(list(master_columns) + [atc]))
-    step1 = lookup_join(reduced, _master_lookup(master, cols, product), [product], how)
-    step2 = lookup_join(step1, _class_lookup(mapping, atc, label), [atc], how)
+    step1 = lookup_join(reduced, _master_lookup(master, cols, product), [product], how, size_of=master)
+    step2 = lookup_join(step1, _class_lookup(mapping, atc, label), [atc], how, size_of=mapping)
     return step2.withColumn("_in_master", F.coalesce(F.col("_in_master"), F.lit(False)))
 
 
@@ -160,7 +160,7 @@ def orphan_codes(
     never matches), grouped by code with NULL as its own group.
     """
     reduced = raw.groupBy(product).agg(F.sum(amount).alias("_a"))
-    matched = lookup_join(reduced, master.select(product, atc), [product], "inner")
+    matched = lookup_join(reduced, master.select(product, atc), [product], "inner", size_of=master)
     mapped = mapping.where(F.col(atc).isNotNull()).select(atc).distinct()
     unmapped = matched.join(mapped, [atc], "left_anti")
     out = unmapped.groupBy(atc).agg(F.count_distinct(product).alias("products"), F.sum("_a").alias("amt"))
@@ -295,6 +295,6 @@ def classification_fanout(
     """
     by_product = raw.groupBy(product).agg(F.count("*").alias("_n"), F.sum(amount).alias("_a"))
     first = hop_fanout(by_product, master.select(product), product)
-    matched = lookup_join(by_product, master.select(product, atc), [product], "inner")
+    matched = lookup_join(by_product, master.select(product, atc), [product], "inner", size_of=master)
     second = hop_fanout(matched, mapping.select(atc), atc)
     return first.select(F.lit("product").alias("hop"), "*").unionByName(second.select(F.lit("atc").alias("hop"), "*"))

@@ -235,7 +235,7 @@ def joined_key_profile(
     from martguard.operators.joins import lookup_join
 
     cols = list(dict.fromkeys(join_keys + fact_keys))
-    matched = lookup_join(fact.select(*cols), _dim_by_key(dim, join_keys), join_keys, "inner")
+    matched = lookup_join(fact.select(*cols), _dim_by_key(dim, join_keys), join_keys, "inner", size_of=dim)
     key = [F.col(k) for k in fact_keys]
     return matched.agg(
         F.coalesce(F.sum("_m"), F.lit(0)).alias("total_cnt"),

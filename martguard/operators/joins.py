@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martguard.functions import all_not_null, any_null
 
-# Lookup sides up to this many rows are broadcast; override per session with
-# the setting martguard.broadcast.maxRows.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Lookup sides up to this many rows are broadcast (a narrow lookup row takes
+# well under 100 bytes, so the broadcast stays below about 100 MB); override
+# per session with the setting martguard.broadcast.maxRows.
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 # Number of salt values a hot key is spread over on the shuffle path.
 DEFAULT_SALTS = 32
@@ -36,13 +38,18 @@ def fits_broadcast(small: DataFrame, max_rows: int | None = None) -> bool:
 def hot_keys(big: DataFrame, keys: list[str], partitions: int | None = None) -> DataFrame:
     """Keys holding more than 1/partitions of the non-NULL rows of ``big``.
 
-    At most ``partitions`` keys can pass that bar, so the result has a proven
-    size bound and may be broadcast.
+    At most ``partitions`` keys can pass that bar, so the list has a proven
+    size bound: it is collected once and returned as a small DataFrame that
+    may be broadcast.
     """
-    parts = partitions or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = big.where(all_not_null(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.agg(F.sum("_rows")).first()[0] or 0
-    return counts.where(F.col("_rows") > F.lit(total / parts)).select(*keys)
+    spark = big.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = big.where(all_not_null(keys))
+    total = keyed.count()
+    counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counts.where(F.col("_rows") > F.lit(total / parts)).select(*keys).collect()
+    schema = T.StructType([big.schema[k] for k in keys])
+    return spark.createDataFrame([tuple(r) for r in hot], schema)
 
 
 def salted_join(
@@ -89,12 +96,16 @@ def lookup_join(
     keys: list[str],
     how: str = "inner",
     max_rows: int | None = None,
+    size_of: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``small`` on equal ``keys`` (NULL never matches).
 
     ``small`` is broadcast when a count proves it has at most ``max_rows``
     rows; otherwise the skew-safe shuffle path of :func:`salted_join` is used.
+    When ``small`` is derived from a table with no more rows than the table
+    (a projection or a per-key aggregate), pass the table as ``size_of``: its
+    row count bounds ``small`` and costs only a metadata read for Parquet.
     """
-    if fits_broadcast(small, max_rows):
+    if fits_broadcast(size_of if size_of is not None else small, max_rows):
         return big.join(F.broadcast(small), keys, how)
     return salted_join(big, small, keys, how)

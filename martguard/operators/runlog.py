@@ -78,15 +78,19 @@ def replay_copies(runs: DataFrame, pipeline: str) -> DataFrame:
     number follows the load schedule (one per week), not the data volume.
     """
     acts = distinct_activities(runs).where(F.col("pipeline") == F.lit(pipeline))
-    per_run = acts.groupBy("pipeline_run_id").agg(
+    per_run = acts.groupBy("pipeline", "pipeline_run_id").agg(
         F.min("started_at").alias("started_at"),
         F.max(_is(EMPTY, SUCCEEDED)).alias("empty_ok"),
         F.max(_is(COPY, SUCCEEDED)).alias("copy_ok"),
     )
-    ordered = Window.orderBy("started_at", "pipeline_run_id").rowsBetween(Window.unboundedPreceding, 0)
+    ordered = (
+        Window.partitionBy("pipeline")
+        .orderBy("started_at", "pipeline_run_id")
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
     segmented = per_run.withColumn("_segment", F.sum(F.col("empty_ok").cast("int")).over(ordered))
     within = (
-        Window.partitionBy("_segment")
+        Window.partitionBy("pipeline", "_segment")
         .orderBy("started_at", "pipeline_run_id")
         .rowsBetween(Window.unboundedPreceding, 0)
     )

@@ -133,7 +133,7 @@ FROM order_lines o JOIN cust_dim d ON o.cust_code = d.cust_code
 
 def order_view(lines: DataFrame, dim: DataFrame) -> DataFrame:
     """Every order line joined to each of its customer's dimension rows."""
-    joined = lookup_join(lines, dim.select(*CUSTOMER_COLUMNS), KEY, "inner")
+    joined = lookup_join(lines, dim.select(*CUSTOMER_COLUMNS), KEY, "inner", size_of=dim)
     return joined.select(*ORDER_VIEW_COLUMNS)
 
 
