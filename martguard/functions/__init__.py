@@ -3,6 +3,8 @@
 from martguard.functions.columns import (
     all_not_null,
     any_null,
+    collapse_blanks,
+    company_key,
     div_round_half_away,
     is_decimal_text,
     month_start,
@@ -14,6 +16,8 @@ from martguard.functions.columns import (
 __all__ = [
     "all_not_null",
     "any_null",
+    "collapse_blanks",
+    "company_key",
     "div_round_half_away",
     "is_decimal_text",
     "month_start",

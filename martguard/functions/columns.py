@@ -76,3 +76,21 @@ def is_decimal_text(c: Column | str) -> Column:
 def month_start(c: Column | str) -> Column:
     """First day of the date's month, as a date."""
     return F.trunc(_col(c), "month")
+
+
+# Company-form markers written before Korean company names: "(주)", "㈜" and "주식회사".
+COMPANY_PREFIX_PATTERN = r"^(\(주\)|㈜|주식회사)\s*"
+
+
+def collapse_blanks(c: Column | str) -> Column:
+    """Runs of white space as one blank, leading and trailing blanks removed."""
+    return F.trim(F.regexp_replace(_col(c), r"\s+", " "))
+
+
+def company_key(c: Column | str) -> Column:
+    """A name with its company-form prefix and all white space removed, lower-cased.
+
+    'Batiri 제약', '(주)Batiri제약' and 'Batiri제약 ' share the key 'batiri제약'.
+    """
+    bare = F.regexp_replace(_col(c), COMPANY_PREFIX_PATTERN, "")
+    return F.lower(F.regexp_replace(bare, r"\s+", ""))

@@ -15,10 +15,12 @@ aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martguard.functions import all_not_null, ratio_or_zero
+from martguard.functions import all_not_null, div_round_half_away, ratio_or_zero
 from martguard.operators.joins import lookup_join
 
 
@@ -100,12 +102,15 @@ def filter_slice(
     contains: dict[str, str] | None = None,
     startswith: dict[str, str] | None = None,
     ignore_case: bool = False,
+    like: dict[str, str] | None = None,
 ) -> DataFrame:
     """Rows equal to every ``equals`` value and matching every pattern (P4).
 
-    Case-sensitive patterns become ``Contains``/``StartsWith`` predicates that
-    reach the Parquet scan; with ``ignore_case`` both sides are lower-cased.
-    A NULL in a tested column never matches.
+    ``contains`` and ``startswith`` take plain text; ``like`` takes SQL LIKE
+    patterns (``%`` and ``_``). Case-sensitive patterns become
+    ``Contains``/``StartsWith`` predicates that reach the Parquet scan; with
+    ``ignore_case`` both sides are lower-cased. A NULL in a tested column
+    never matches.
     """
     cond = F.lit(True)
     for c, v in (equals or {}).items():
@@ -114,6 +119,8 @@ def filter_slice(
         cond = cond & (F.lower(F.col(c)).contains(v.lower()) if ignore_case else F.col(c).contains(v))
     for c, v in (startswith or {}).items():
         cond = cond & (F.lower(F.col(c)).startswith(v.lower()) if ignore_case else F.col(c).startswith(v))
+    for c, v in (like or {}).items():
+        cond = cond & (F.col(c).ilike(v) if ignore_case else F.col(c).like(v))
     return df.where(cond)
 
 
@@ -167,41 +174,57 @@ def orphan_codes(
     return out.orderBy(F.desc_nulls_last("amt"), F.col(atc).asc_nulls_last())
 
 
-def sales_summary(groups: DataFrame, group_by: list[str], scale: float = 1e6) -> DataFrame:
-    """Sum of ``_a`` by ``group_by`` in rounded units of ``scale`` (A9), largest first.
+def sales_summary(fact: DataFrame, group_by: list[str], amount: str = "_a", scale: float = 1e6) -> DataFrame:
+    """Sum of ``amount`` by ``group_by`` in rounded units of ``scale`` (A9), largest first.
 
-    NULL groups are kept. ``amt_m`` is rounded half away from zero.
+    ``fact`` is a classified fact or its reduction by :func:`classified_groups`
+    (whose amounts are in ``_a``). NULL groups are kept; ``amt_m`` is rounded
+    half away from zero.
     """
-    from martguard.functions import div_round_half_away
-
-    out = groups.groupBy(*group_by).agg(F.sum("_a").alias("_amt"))
+    out = fact.groupBy(*group_by).agg(F.sum(amount).alias("_amt"))
     out = out.select(*group_by, div_round_half_away("_amt", F.lit(int(scale)), 0).alias("amt_m"))
     return out.orderBy(F.desc_nulls_last("amt_m"), *[F.col(c).asc_nulls_last() for c in group_by])
 
 
-def unclassified_share(groups: DataFrame, period: list[str] | None = None, label: str = "item_class_group") -> DataFrame:
-    """Share of the amount (not rows) whose class is NULL (A10, A11 with ``period``).
+def unclassified_share(
+    fact: DataFrame,
+    period: list[str] | None = None,
+    label: str = "item_class_group",
+    amount: str = "_a",
+) -> DataFrame:
+    """Share of the amount (not rows) whose class is NULL (A10; A11 with ``period``).
 
     ``unclassified_amt`` (0 if none), ``total_amt`` (NULL if no amount) and
     ``ratio`` to 4 decimals, 0.0 when the total is 0 or NULL.
     """
     period = period or []
     aggs = [
-        F.coalesce(F.sum(F.when(F.col(label).isNull(), F.col("_a"))), F.lit(0)).cast("bigint").alias("unclassified_amt"),
-        F.sum("_a").alias("total_amt"),
+        F.coalesce(F.sum(F.when(F.col(label).isNull(), F.col(amount))), F.lit(0)).cast("bigint").alias("unclassified_amt"),
+        F.sum(amount).cast("bigint").alias("total_amt"),
     ]
-    out = groups.groupBy(*period).agg(*aggs) if period else groups.agg(*aggs)
+    out = fact.groupBy(*period).agg(*aggs) if period else fact.agg(*aggs)
     return out.withColumn("ratio", ratio_or_zero("unclassified_amt", "total_amt", 4))
 
 
-def reconcile_totals(before: DataFrame, after: DataFrame, group_by: list[str]) -> DataFrame:
-    """Compare ``_a`` totals of two grouped facts by ``group_by`` (A12).
+def unclassified_share_by_period(
+    fact: DataFrame, period: str = "datekey", label: str = "item_class_group", amount: str = "_a"
+) -> DataFrame:
+    """:func:`unclassified_share` for each value of ``period`` (A11), NULL periods last."""
+    out = unclassified_share(fact, [period], label, amount)
+    return out.orderBy(F.col(period).asc_nulls_last())
+
+
+def reconcile_totals(before: DataFrame, after: DataFrame, group_by: list[str], amount: str = "_a") -> DataFrame:
+    """Compare ``amount`` totals of two facts by ``group_by`` (A12).
 
     ``before_amt, after_amt`` (0 when a side has nothing) and ``delta``. NULL
-    groups from both sides fall together, as in a GROUP BY.
+    groups from both sides fall together, as in a GROUP BY. Reclassified money
+    moves between groups with a zero total delta; lost or multiplied money
+    changes the total.
     """
-    tagged = before.select(*group_by, F.col("_a").alias("_b"), F.lit(None).cast("bigint").alias("_f")).unionByName(
-        after.select(*group_by, F.lit(None).cast("bigint").alias("_b"), F.col("_a").alias("_f"))
+    none = F.lit(None).cast("bigint")
+    tagged = before.select(*group_by, F.col(amount).alias("_b"), none.alias("_f")).unionByName(
+        after.select(*group_by, none.alias("_b"), F.col(amount).alias("_f"))
     )
     out = tagged.groupBy(*group_by).agg(
         F.coalesce(F.sum("_b"), F.lit(0)).cast("bigint").alias("before_amt"),
@@ -210,6 +233,26 @@ def reconcile_totals(before: DataFrame, after: DataFrame, group_by: list[str]) -
     return out.withColumn("delta", F.col("after_amt") - F.col("before_amt"))
 
 
+def enrich_fact(
+    fact: DataFrame,
+    dim: DataFrame,
+    keys: list[str],
+    columns: list[str],
+    view: str | None = None,
+) -> DataFrame:
+    """Inner-join dimension ``columns`` onto the fact rows (J1), optionally as a temp view.
+
+    A key present m times in ``dim`` multiplies its fact rows by m; fact rows
+    without a match, NULL keys included, drop. The dimension is broadcast only
+    after a count bounds it; otherwise hot keys are salted.
+    """
+    out = lookup_join(fact, dim.select(*keys, *columns), keys, "inner", size_of=dim)
+    if view:
+        out.createOrReplaceTempView(view)
+        return fact.sparkSession.table(view)
+    return out
+
+
 class RepeatedKeyError(ValueError):
     """Raised when rows meant to be unique by key repeat a key."""
 
@@ -298,3 +341,64 @@ def classification_fanout(
     matched = lookup_join(by_product, master.select(product, atc), [product], "inner", size_of=master)
     second = hop_fanout(matched, mapping.select(atc), atc)
     return first.select(F.lit("product").alias("hop"), "*").unionByName(second.select(F.lit("atc").alias("hop"), "*"))
+
+
+def spelling_matches(
+    raw: DataFrame,
+    master: DataFrame,
+    key: Callable[[Column], Column],
+    amount: str = "filled_amt",
+    product: str = "product",
+) -> DataFrame:
+    """Orphan values of ``raw`` whose spelling key equals that of a master value.
+
+    ``product, master_product, rows, amt``: each sold value missing from the
+    master exactly, paired with every master value sharing its key (for
+    example the same text up to blanks). Raw rows are reduced per value
+    before any join.
+    """
+    reduced = raw.where(F.col(product).isNotNull()).groupBy(product).agg(
+        F.count("*").alias("rows"), F.sum(amount).alias("amt")
+    )
+    known = master.where(F.col(product).isNotNull()).select(product).distinct()
+    orphans = reduced.join(known, [product], "left_anti").withColumn("_key", key(F.col(product)))
+    keyed_master = known.select(F.col(product).alias("master_product"), key(F.col(product)).alias("_key"))
+    matched = lookup_join(orphans, keyed_master, ["_key"], "inner", size_of=master)
+    return matched.select(product, "master_product", "rows", "amt")
+
+
+def spelling_groups(
+    df: DataFrame,
+    column: str,
+    key: Callable[[Column], Column],
+    amount: str,
+    by: list[str] | None = None,
+) -> DataFrame:
+    """Values of ``column`` that share a spelling key, with the money each spelling carries.
+
+    Per key (and ``by`` columns): ``canonical`` (the spelling with most rows,
+    ties to the smallest text), ``spellings``, ``rows``, ``amt``, and the
+    ``variant_rows``/``variant_amt`` held by the other spellings. Only keys
+    with more than one spelling are kept. The data is reduced per spelling
+    first, so the final grouping sees a handful of rows per key.
+    """
+    by = by or []
+    per_spelling = df.groupBy(*by, column).agg(F.count("*").alias("_n"), F.sum(amount).alias("_a"))
+    keyed = per_spelling.withColumn("_key", key(F.col(column)))
+    top = F.struct(F.col(column).alias("s"), F.col("_n").alias("n"), F.col("_a").alias("a"))
+    out = keyed.groupBy(*by, "_key").agg(
+        F.min_by(top, F.struct(-F.col("_n"), F.col(column))).alias("_top"),
+        F.count("*").alias("spellings"),
+        F.sum("_n").alias("rows"),
+        F.sum("_a").alias("amt"),
+    )
+    return out.where(F.col("spellings") > 1).select(
+        *by,
+        F.col("_key").alias(f"{column}_key"),
+        F.col("_top.s").alias("canonical"),
+        "spellings",
+        "rows",
+        "amt",
+        (F.col("rows") - F.col("_top.n")).alias("variant_rows"),
+        (F.coalesce(F.col("amt"), F.lit(0)) - F.coalesce(F.col("_top.a"), F.lit(0))).alias("variant_amt"),
+    )

@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martguard.functions import div_round_half_away, parse_yyyymmdd, ratio_or_zero
+from martguard.functions import collapse_blanks, company_key, div_round_half_away, parse_yyyymmdd, ratio_or_zero
 from martguard.operators import classify as cl
 from martguard.operators import gates
 from martguard.operators.conform import audit_conversions, cast_with_audit, conform_schema, profile_cell_types
@@ -576,3 +576,52 @@ def warehouse_load_gates(spark: SparkSession, folder: str) -> DataFrame:
     except gates.GateFailed as exc:
         log.warning("downstream refresh blocked: %s", exc)
     return stored
+
+
+# --- spelling variants ------------------------------------------------------------------
+
+ORPHAN_SPELLING_MATCHES_SQL = r"""
+WITH o AS (SELECT product, count(*) AS rows, sum(filled_amt) AS amt FROM rx_sales_raw r
+           WHERE product IS NOT NULL AND NOT EXISTS (SELECT 1 FROM product_master m WHERE m.product = r.product)
+           GROUP BY product),
+m AS (SELECT DISTINCT product AS master_product FROM product_master WHERE product IS NOT NULL)
+SELECT o.product, m.master_product, o.rows::BIGINT AS rows, o.amt::BIGINT AS amt
+FROM o JOIN m ON trim(regexp_replace(o.product, '\s+', ' ', 'g')) = trim(regexp_replace(m.master_product, '\s+', ' ', 'g'))
+ORDER BY amt DESC NULLS LAST, o.product, m.master_product
+"""
+
+
+def orphan_spelling_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Orphan products that are blank-spacing variants of a mastered product.
+
+    A doubled inner blank or a trailing blank makes a sold product miss the
+    master; such rows should be mapped to the existing product rather than
+    patched in as new ones. Pairs each orphan with its master spelling.
+    """
+    raw, master, _ = _inputs(spark, folder)
+    out = cl.spelling_matches(raw, master, collapse_blanks)
+    return out.orderBy(F.desc_nulls_last("amt"), "product", "master_product")
+
+
+MANUFACTURER_SPELLING_GROUPS_SQL = r"""
+WITH s AS (SELECT manufacturer, count(*) AS n, sum(filled_amt) AS a FROM rx_sales_raw GROUP BY manufacturer),
+k AS (SELECT *, lower(regexp_replace(regexp_replace(manufacturer, '^(\(주\)|㈜|주식회사)\s*', ''), '\s+', '', 'g')) AS key
+      FROM s),
+r AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY n DESC, manufacturer) AS rn FROM k)
+SELECT key AS manufacturer_key, max(manufacturer) FILTER (WHERE rn = 1) AS canonical, count(*)::BIGINT AS spellings,
+       sum(n)::BIGINT AS rows, sum(a)::BIGINT AS amt, coalesce(sum(n) FILTER (WHERE rn > 1), 0)::BIGINT AS variant_rows,
+       (coalesce(sum(a), 0) - coalesce(sum(a) FILTER (WHERE rn = 1), 0))::BIGINT AS variant_amt
+FROM r GROUP BY key HAVING count(*) > 1
+ORDER BY variant_amt DESC, manufacturer_key
+"""
+
+
+def manufacturer_spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Vendor spellings of one manufacturer grouped under one key, with the money the variants split off.
+
+    The key drops a company-form prefix such as '(주)', all blanks and case;
+    the canonical spelling is the most frequent one.
+    """
+    raw = read_table(spark, folder, "rx_sales_raw")
+    out = cl.spelling_groups(raw, "manufacturer", company_key, "filled_amt")
+    return out.orderBy(F.desc("variant_amt"), "manufacturer_key")

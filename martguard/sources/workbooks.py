@@ -144,6 +144,22 @@ def bind_rows(grid: DataFrame, declared: list[str]) -> DataFrame:
     return bound.where(any_value)
 
 
+def read_workbooks(
+    files: DataFrame, columns: list[str], extra: tuple[str, ...] | list[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Decode the given workbook files into text rows bound by header name (S3).
+
+    ``files`` needs ``path``, ``file_name`` and ``content``. Returns ``(rows,
+    quarantine)``: ``rows`` has ``columns`` then ``extra`` as text plus
+    ``source_file`` and ``row_no``, blanks as NULL; a file lacking or
+    repeating a wanted header, or not a workbook, goes to ``quarantine``.
+    """
+    wanted = list(columns) + list(extra)
+    checked = header_check(decode_workbooks(files), wanted).withColumn("reason", reject_reason())
+    rows = bind_rows(checked.where("accepted"), wanted)
+    return rows, checked.where(~F.col("accepted")).select("path", "file_name", "reason")
+
+
 def ingest_workbooks(
     files: DataFrame, folder: str, declared: list[str], load_date: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -153,9 +169,6 @@ def ingest_workbooks(
     ``Create_Date``, ``source_file`` and ``row_no``; ``quarantine`` lists
     unreadable or rejected files with a ``reason``. No type is inferred.
     """
-    candidates = candidate_files(files, folder)
-    checked = header_check(decode_workbooks(candidates), declared).withColumn("reason", reject_reason())
-    rows = bind_rows(checked.where("accepted"), declared)
+    rows, quarantine = read_workbooks(candidate_files(files, folder), declared)
     stamped = rows.select(*declared, F.lit(int(load_date)).alias("Create_Date"), "source_file", "row_no")
-    quarantine = checked.where(~F.col("accepted")).select("path", "file_name", "reason")
     return stamped, quarantine

@@ -145,3 +145,37 @@ def test_slices_respect_case_and_nulls(spark):
     assert [r["product"] for r in hit.collect()] == ["CENOVOKA 정"]
     exact = cl.filter_slice(df, contains={"product": "cenovoka"})
     assert exact.count() == 1
+
+
+def test_like_patterns_and_enrichment(spark, raw, master):
+    x = cl.filter_slice(raw, like={"product": "X정 _"})
+    assert x.count() == 4
+    assert cl.filter_slice(raw, like={"product": "x정%"}, ignore_case=True).count() == 4
+    enriched = cl.enrich_fact(raw, master, ["product"], ["brand", "atc"], view="v_enriched")
+    assert enriched.count() == 5
+    assert spark.table("v_enriched").where(F.col("brand") == "X").count() == 3
+
+
+def test_spelling_variants(spark):
+    from martguard.functions import collapse_blanks, company_key
+
+    # Made-up spellings: a doubled inner blank, a trailing blank, a company prefix, case.
+    raw = spark.createDataFrame(
+        [
+            ("A  정 10mg", "(주)Vopiko제약", 5),
+            ("A 정 10mg ", "Vopiko 제약", 7),
+            ("A 정 10mg", "Vopiko제약", 11),
+            ("A 정 10mg", "Vopiko제약", None),
+            ("B 정", "VOPIKO제약 ", 13),
+            ("C 정", None, 1),
+        ],
+        "product string, manufacturer string, filled_amt bigint",
+    )
+    master = spark.createDataFrame([("A 정 10mg",), ("B 정",)], "product string")
+    pairs = sorted(tuple(r) for r in cl.spelling_matches(raw, master, collapse_blanks).collect())
+    assert pairs == [("A  정 10mg", "A 정 10mg", 1, 5), ("A 정 10mg ", "A 정 10mg", 1, 7)]
+    groups = cl.spelling_groups(raw, "manufacturer", company_key, "filled_amt").collect()
+    assert len(groups) == 1
+    g = groups[0]
+    assert (g["manufacturer_key"], g["canonical"], g["spellings"], g["rows"]) == ("vopiko제약", "Vopiko제약", 4, 5)
+    assert (g["amt"], g["variant_rows"], g["variant_amt"]) == (36, 3, 25)

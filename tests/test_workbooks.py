@@ -185,3 +185,10 @@ def test_read_upload_folder_lists_real_files(spark):
     files = wb.read_upload_folder(spark, folder)
     found = wb.discover_workbooks(files.withColumn("path", F.regexp_replace("path", "^file:", "")), folder)
     assert [r["file_name"] for r in found.collect()] == ["b.xlsx"]
+
+
+def test_read_workbooks_binds_extra_columns(files):
+    chosen = wb.candidate_files(files, FOLDER).where(F.col("file_name") == "a reordered 파일.xlsx")
+    rows, quarantine = wb.read_workbooks(chosen, ["Product", "Ingredient"], extra=["Remark"])
+    assert [tuple(r) for r in rows.collect()] == [("Zeta 캡슐", "x", "r", "a reordered 파일.xlsx", 2)]
+    assert quarantine.count() == 0
