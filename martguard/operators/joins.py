@@ -1,10 +1,10 @@
 """Equi-joins of a large fact with a lookup, safe against size and key skew.
 
 ``lookup_join`` broadcasts the lookup only after counting it against a row
-limit; beyond the limit it shuffles both sides, but first splits off the hot
-keys of the fact (keys holding more than a share of all rows) and salts them,
-so one key holding a third of the fact is spread over many tasks. Rows with a
-NULL key never match, so they skip the shuffle entirely.
+limit; beyond the limit it shuffles both sides once, with the hot keys of the
+fact (keys holding more than a share of all rows) salted, so one key holding
+a third of the fact is spread over many tasks. NULL keys never match, and are
+salted too so they do not pile up in one task.
 """
 
 from __future__ import annotations
@@ -59,35 +59,34 @@ def salted_join(
     how: str = "inner",
     salts: int = DEFAULT_SALTS,
 ) -> DataFrame:
-    """Shuffle join in which hot keys of ``big`` are spread over ``salts`` tasks.
+    """One shuffle join in which hot keys of ``big`` are spread over ``salts`` tasks.
 
-    The salt is a hash of the whole fact row, so it is the same on every
-    retry; the lookup rows of each hot key are copied once per salt value.
+    Rows of ``big`` whose key is hot (see :func:`hot_keys`), and rows with a
+    NULL key (which never match but would all hash to one task), get a salt
+    from a hash of the whole row, so it is the same on every retry; all other
+    rows get salt 0. The lookup rows of each hot key are copied once per salt
+    value, the rest once. ``big`` is read once for the join itself.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    hot = F.broadcast(hot_keys(big, keys))
-    keyed = big.where(all_not_null(keys))
-    hot_big = keyed.join(hot, keys, "left_semi").withColumn(
-        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))
+    hot = F.broadcast(hot_keys(big, keys).withColumn("_hot", F.lit(True)))
+    spread = F.coalesce(F.col("_hot"), F.lit(False)) | any_null(keys)
+    row_hash = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))
+    salted_big = (
+        big.join(hot, keys, "left")
+        .withColumn("_salt", F.when(spread, row_hash).otherwise(F.lit(0)))
+        .drop("_hot")
+    )
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))).cast(
+        "array<bigint>"
     )
-    hot_small = small.join(hot, keys, "left_semi").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+    salted_small = (
+        small.where(all_not_null(keys))
+        .join(hot, keys, "left")
+        .withColumn("_salt", F.explode(copies))
+        .drop("_hot")
     )
-    parts = [
-        hot_big.join(hot_small, keys + ["_salt"], how).drop("_salt"),
-        keyed.join(hot, keys, "left_anti").join(small, keys, how),
-    ]
-    if how == "left":
-        nulls = big.where(any_null(keys))
-        for name, dtype in small.dtypes:
-            if name not in keys:
-                nulls = nulls.withColumn(name, F.lit(None).cast(dtype))
-        parts.append(nulls)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return salted_big.join(salted_small, keys + ["_salt"], how).drop("_salt")
 
 
 def lookup_join(

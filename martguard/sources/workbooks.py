@@ -34,9 +34,14 @@ def file_name(path: Column) -> Column:
 
 
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """List a folder's files with their bytes: ``path, modified_at, length, content``."""
+    """List a folder's files with their bytes: ``path, modified_at, length, content``.
+
+    Paths are written the way ``folder`` is: a folder given without a URI
+    scheme gets local paths without ``file:``.
+    """
     df = spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(folder)
-    return df.select("path", F.col("modificationTime").alias("modified_at"), "length", "content")
+    path = F.col("path") if ":" in folder.split("/")[0] else F.regexp_replace("path", "^file:", "")
+    return df.select(path.alias("path"), F.col("modificationTime").alias("modified_at"), "length", "content")
 
 
 def candidate_files(files: DataFrame, folder: str, suffix: str = ".xlsx") -> DataFrame:

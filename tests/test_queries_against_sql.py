@@ -32,3 +32,22 @@ def _cases():
 def test_job_matches_sql(spark, dataset, job, sql):
     folder = data_folder(dataset)
     assert_same_bag(job(spark, folder), duck(folder), sql)
+
+
+@pytest.fixture()
+def no_broadcast(spark):
+    """Force the shuffle paths: no lookup may be broadcast, and with 32 partitions
+    any key holding over 1/32 of a fact (the big wholesaler, the big product) is salted."""
+    spark.conf.set("martguard.broadcast.maxRows", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
+    yield
+    spark.conf.unset("martguard.broadcast.maxRows")
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+@pytest.mark.parametrize("job,sql", list(_cases()))
+def test_job_matches_sql_without_broadcasts(spark, no_broadcast, job, sql):
+    folder = data_folder("odd")
+    assert_same_bag(job(spark, folder), duck(folder), sql)

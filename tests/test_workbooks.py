@@ -183,7 +183,7 @@ def test_read_upload_folder_lists_real_files(spark):
     with open(os.path.join(folder, "~$b.xlsx"), "wb") as f:
         f.write(b"\x00lock")
     files = wb.read_upload_folder(spark, folder)
-    found = wb.discover_workbooks(files.withColumn("path", F.regexp_replace("path", "^file:", "")), folder)
+    found = wb.discover_workbooks(files, folder)
     assert [r["file_name"] for r in found.collect()] == ["b.xlsx"]
 
 
