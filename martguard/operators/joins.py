@@ -9,6 +9,8 @@ salted too so they do not pile up in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,10 +22,6 @@ from martguard.functions import all_not_null, any_null
 # per session with the setting martguard.broadcast.maxRows.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
-# Number of salt values a hot key is spread over on the shuffle path.
-DEFAULT_SALTS = 32
-
-
 def broadcast_limit(df: DataFrame) -> int:
     value = df.sparkSession.conf.get("martguard.broadcast.maxRows", None)
     return int(value) if value else DEFAULT_BROADCAST_ROWS
@@ -36,20 +34,23 @@ def fits_broadcast(small: DataFrame, max_rows: int | None = None) -> bool:
 
 
 def hot_keys(big: DataFrame, keys: list[str], partitions: int | None = None) -> DataFrame:
-    """Keys holding more than 1/partitions of the non-NULL rows of ``big``.
+    """Keys holding more than 1/partitions of the non-NULL rows of ``big``, with a salt count.
 
-    At most ``partitions`` keys can pass that bar, so the list has a proven
-    size bound: it is collected once and returned as a small DataFrame that
-    may be broadcast.
+    ``_salts`` is the number of average-sized partitions the key's rows fill
+    (at least 2, at most ``partitions``), so each salted slice of a hot key is
+    about one partition's worth of rows however large the key. At most
+    ``partitions`` keys can pass the bar, so the list has a proven size bound:
+    it is collected once and returned as a small DataFrame to broadcast.
     """
     spark = big.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = big.where(all_not_null(keys))
-    total = keyed.count()
+    share = keyed.count() / parts
     counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = counts.where(F.col("_rows") > F.lit(total / parts)).select(*keys).collect()
-    schema = T.StructType([big.schema[k] for k in keys])
-    return spark.createDataFrame([tuple(r) for r in hot], schema)
+    hot = counts.where(F.col("_rows") > F.lit(share)).collect()
+    schema = T.StructType([big.schema[k] for k in keys] + [T.StructField("_salts", T.LongType(), False)])
+    rows = [tuple(r[k] for k in keys) + (min(parts, max(2, math.ceil(r["_rows"] / share))),) for r in hot]
+    return spark.createDataFrame(rows, schema)
 
 
 def salted_join(
@@ -57,34 +58,39 @@ def salted_join(
     small: DataFrame,
     keys: list[str],
     how: str = "inner",
-    salts: int = DEFAULT_SALTS,
+    salts: int | None = None,
 ) -> DataFrame:
-    """One shuffle join in which hot keys of ``big`` are spread over ``salts`` tasks.
-
-    Rows of ``big`` whose key is hot (see :func:`hot_keys`), and rows with a
-    NULL key (which never match but would all hash to one task), get a salt
-    from a hash of the whole row, so it is the same on every retry; all other
-    rows get salt 0. The lookup rows of each hot key are copied once per salt
-    value, the rest once. ``big`` is read once for the join itself.
+    """One shuffle join in which hot keys of ``big`` are spread over several tasks.
+
+    Rows of ``big`` whose key is hot (see :func:`hot_keys`) get a salt from a
+    hash of the whole row, so it is the same on every retry, in the range of
+    that key's salt count (or ``salts`` when given); rows with a NULL key,
+    which never match but would all hash to one task, are spread the same
+    way; all other rows get salt 0. The lookup rows of each hot key are copied
+    once per salt value, the rest once. ``big`` is read once for the join.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    hot = F.broadcast(hot_keys(big, keys).withColumn("_hot", F.lit(True)))
-    spread = F.coalesce(F.col("_hot"), F.lit(False)) | any_null(keys)
-    row_hash = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))
+    hot = hot_keys(big, keys)
+    if salts is not None:
+        hot = hot.withColumn("_salts", F.lit(salts).cast("bigint"))
+    hot = F.broadcast(hot)
+    null_salts = salts or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    width = F.when(any_null(keys), F.lit(null_salts).cast("bigint")).otherwise(F.col("_salts"))
+    row_hash = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), width)
     salted_big = (
         big.join(hot, keys, "left")
-        .withColumn("_salt", F.when(spread, row_hash).otherwise(F.lit(0)))
-        .drop("_hot")
+        .withColumn("_salt", F.coalesce(row_hash, F.lit(0).cast("bigint")))
+        .drop("_salts")
     )
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))).cast(
-        "array<bigint>"
+    copies = F.when(F.col("_salts").isNotNull(), F.sequence(F.lit(0).cast("bigint"), F.col("_salts") - 1)).otherwise(
+        F.array(F.lit(0).cast("bigint"))
     )
     salted_small = (
         small.where(all_not_null(keys))
         .join(hot, keys, "left")
         .withColumn("_salt", F.explode(copies))
-        .drop("_hot")
+        .drop("_salts")
     )
     return salted_big.join(salted_small, keys + ["_salt"], how).drop("_salt")
 

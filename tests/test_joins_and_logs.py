@@ -35,7 +35,7 @@ def skewed(spark, seed: int):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_plain_join(spark, how):
     fact, dim = skewed(spark, 7)
-    assert [r["key"] for r in hot_keys(fact, ["key"], partitions=8).collect()] == ["HOT"]
+    assert [(r["key"], r["_salts"]) for r in hot_keys(fact, ["key"], partitions=8).collect()] == [("HOT", 3)]
     plain = sorted(map(tuple, fact.join(dim, ["key"], how).select("id", "key", "amt", "name").collect()), key=repr)
     salted = sorted(map(tuple, salted_join(fact, dim, ["key"], how, salts=4).select("id", "key", "amt", "name").collect()), key=repr)
     assert salted == plain
