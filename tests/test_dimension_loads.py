@@ -180,3 +180,19 @@ def test_empty_tables_give_zero_measures(spark):
 
 def test_scratch_databases_are_new_per_call(spark):
     assert scratch_database(spark, "x") != scratch_database(spark, "x")
+
+
+def test_guarded_refresh_write_failing_midway_keeps_old_rows(spark, stage):
+    db = scratch_database(spark, "guarded_fail")
+    v0 = f"{db}.dim__v0"
+    stage.write.format("parquet").saveAsTable(v0)
+    view = f"{db}.dim"
+    tables.publish_view(spark, view, v0)
+    # The last customer's row makes the write fail after other rows were already written.
+    broken = stage.withColumn(
+        "cust_name", F.when(F.col("cust_code") == f"C{CUSTOMERS:05d}", F.raise_error("disk lost")).otherwise(F.col("cust_name"))
+    )
+    checks = [("key_unique", lambda v: gates.check_key_unique(v, ["cust_code"], "dim"))]
+    report = tables.guarded_refresh(broken, view, checks).orderBy("seq").collect()
+    assert [(r["step"], r["status"]) for r in report] == [("load", "Failed"), ("key_unique", "Skipped"), ("publish", "Skipped")]
+    assert sorted(spark.table(view).collect()) == sorted(stage.collect())

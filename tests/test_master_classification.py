@@ -7,6 +7,8 @@ the master until the patch. Labels mix Korean and Latin text on purpose.
 from __future__ import annotations
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from martguard.operators import classify as cl
@@ -179,3 +181,26 @@ def test_spelling_variants(spark):
     g = groups[0]
     assert (g["manufacturer_key"], g["canonical"], g["spellings"], g["rows"]) == ("vopiko제약", "Vopiko제약", 4, 5)
     assert (g["amt"], g["variant_rows"], g["variant_amt"]) == (36, 3, 25)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    amounts=st.lists(st.one_of(st.none(), st.integers(-10**9, 10**9)), min_size=1, max_size=25),
+    missing=st.sets(st.integers(0, 5), max_size=3),
+)
+def test_left_classification_keeps_the_total_with_unique_lookups(spark, amounts, missing):
+    products = [f"P{i} 정" for i in range(6)]
+    raw = spark.createDataFrame(
+        [(MONTH, products[i % 6], "M", a) for i, a in enumerate(amounts)],
+        "datekey string, product string, manufacturer string, filled_amt bigint",
+    )
+    master = spark.createDataFrame(
+        [(p, p[:2], "M", f"A{i % 3}", None) for i, p in enumerate(products) if i not in missing], MASTER_SCHEMA
+    )
+    mapping = spark.createDataFrame([("A0", "x"), ("A1", "y")], "atc string, item_class_group string")
+    fact = cl.classify_fact(raw, master, mapping)
+    assert fact.count() == len(amounts)
+    total = sum(a for a in amounts if a is not None) if any(a is not None for a in amounts) else None
+    assert fact.agg(F.sum("filled_amt")).first()[0] == total
+    share = cl.unclassified_share(cl.classified_groups(raw, master, mapping, [])).first()
+    assert share["total_amt"] == total
