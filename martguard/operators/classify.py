@@ -56,7 +56,7 @@ def classify_fact(
     master_columns: tuple[str, ...] = ("brand", "atc", "ingredient"),
     columns: list[str] | None = None,
 ) -> DataFrame:
-    """Row-level classified fact (J2).
+    """Row-level classified fact.
 
     ``how='left'`` keeps misses with NULL attributes; ``how='inner'`` drops
     rows failing either lookup. Attributes other than ``master_columns`` come
@@ -104,7 +104,7 @@ def filter_slice(
     ignore_case: bool = False,
     like: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Rows equal to every ``equals`` value and matching every pattern (P4).
+    """Rows equal to every ``equals`` value and matching every pattern.
 
     ``contains`` and ``startswith`` take plain text; ``like`` takes SQL LIKE
     patterns (``%`` and ``_``). Case-sensitive patterns become
@@ -125,7 +125,7 @@ def filter_slice(
 
 
 def lookup_master(master: DataFrame, column: str, pattern: str, order: list[str] | None = None) -> DataFrame:
-    """Master rows whose ``column`` contains ``pattern`` (case-sensitive), in name order (P5)."""
+    """Master rows whose ``column`` contains ``pattern`` (case-sensitive), in name order."""
     order = order or [column] + [c for c in master.columns if c != column]
     return master.where(F.col(column).contains(pattern)).orderBy(*[F.col(c).asc_nulls_last() for c in order])
 
@@ -137,7 +137,7 @@ def find_orphans(
     group_by: list[str],
     amount: str = "filled_amt",
 ) -> DataFrame:
-    """Raw rows whose key is in no master row, summed by ``group_by`` (J3).
+    """Raw rows whose key is in no master row, summed by ``group_by``.
 
     Output: ``group_by``, ``rows`` and ``amt`` (NULL when no amount). The raw
     side is reduced per group before the anti join, which Spark plans as a
@@ -175,7 +175,7 @@ def orphan_codes(
 
 
 def sales_summary(fact: DataFrame, group_by: list[str], amount: str = "_a", scale: float = 1e6) -> DataFrame:
-    """Sum of ``amount`` by ``group_by`` in rounded units of ``scale`` (A9), largest first.
+    """Sum of ``amount`` by ``group_by`` in rounded units of ``scale``, largest first.
 
     ``fact`` is a classified fact or its reduction by :func:`classified_groups`
     (whose amounts are in ``_a``). NULL groups are kept; ``amt_m`` is rounded
@@ -192,7 +192,7 @@ def unclassified_share(
     label: str = "item_class_group",
     amount: str = "_a",
 ) -> DataFrame:
-    """Share of the amount (not rows) whose class is NULL (A10; A11 with ``period``).
+    """Share of the amount (not rows) whose class is NULL (per period when ``period`` is given).
 
     ``unclassified_amt`` (0 if none), ``total_amt`` (NULL if no amount) and
     ``ratio`` to 4 decimals, 0.0 when the total is 0 or NULL.
@@ -209,13 +209,13 @@ def unclassified_share(
 def unclassified_share_by_period(
     fact: DataFrame, period: str = "datekey", label: str = "item_class_group", amount: str = "_a"
 ) -> DataFrame:
-    """:func:`unclassified_share` for each value of ``period`` (A11), NULL periods last."""
+    """:func:`unclassified_share` for each value of ``period``, NULL periods last."""
     out = unclassified_share(fact, [period], label, amount)
     return out.orderBy(F.col(period).asc_nulls_last())
 
 
 def reconcile_totals(before: DataFrame, after: DataFrame, group_by: list[str], amount: str = "_a") -> DataFrame:
-    """Compare ``amount`` totals of two facts by ``group_by`` (A12).
+    """Compare ``amount`` totals of two facts by ``group_by``.
 
     ``before_amt, after_amt`` (0 when a side has nothing) and ``delta``. NULL
     groups from both sides fall together, as in a GROUP BY. Reclassified money
@@ -240,7 +240,7 @@ def enrich_fact(
     columns: list[str],
     view: str | None = None,
 ) -> DataFrame:
-    """Inner-join dimension ``columns`` onto the fact rows (J1), optionally as a temp view.
+    """Inner-join dimension ``columns`` onto the fact rows, optionally as a temp view.
 
     A key present m times in ``dim`` multiplies its fact rows by m; fact rows
     without a match, NULL keys included, drop. The dimension is broadcast only
@@ -258,7 +258,7 @@ class RepeatedKeyError(ValueError):
 
 
 def patch_master(master: DataFrame, additions: DataFrame, keys: list[str]) -> DataFrame:
-    """Add the ``additions`` whose key is absent from ``master`` (S10).
+    """Add the ``additions`` whose key is absent from ``master``.
 
     Additions repeating a key are rejected, so a patch can never double a
     product; applying the same additions again adds nothing.

@@ -23,7 +23,7 @@ class SchemaMismatch(ValueError):
 
 
 def normalize_strings(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Turn the chosen columns into text, keeping NULL and NaN as NULL (P2).
+    """Turn the chosen columns into text, keeping NULL and NaN as NULL.
 
     Integers become their plain digits ('123'); text is not trimmed. Spark
     writes large doubles in scientific form (1e7 becomes '1.0E7').
@@ -42,7 +42,7 @@ def normalize_strings(df: DataFrame, columns: list[str] | None = None) -> DataFr
 
 
 def conform_schema(df: DataFrame, columns: list[str], extra: tuple[str, ...] | list[str] = ()) -> DataFrame:
-    """Impose declared columns, then extras, all as nullable text, bound by name (P1).
+    """Impose declared columns, then extras, all as nullable text, bound by name.
 
     Raises :class:`SchemaMismatch` when a declared or extra column is missing
     or appears twice; undeclared columns are dropped.
@@ -66,7 +66,7 @@ def _cell_text(value: object) -> str | None:
 def text_frame(
     spark: SparkSession, pdf: pd.DataFrame, columns: list[str], extra: tuple[str, ...] | list[str] = ()
 ) -> DataFrame:
-    """A small sheet held by the driver as pandas, turned into an all-text DataFrame (P1 + P2).
+    """A small sheet held by the driver as pandas, turned into an all-text DataFrame.
 
     NaN and None become NULL, never the text 'nan'; other cells become
     ``str(value)`` (123 becomes '123'). Columns bind by name. The result does
@@ -84,14 +84,14 @@ def text_frame(
 
 
 def stamp_load_date(df: DataFrame, yymmdd: int | str, name: str = "Create_Date") -> DataFrame:
-    """Add the batch date as a constant integer column (P3)."""
+    """Add the batch date as a constant integer column."""
     return df.withColumn(name, F.lit(int(yymmdd)).cast("int"))
 
 
 def cast_with_audit(
     df: DataFrame, conversions: dict[str, tuple[str, Callable[[Column], Column]]]
 ) -> tuple[DataFrame, DataFrame]:
-    """Convert text columns explicitly and count the values that fail (P6).
+    """Convert text columns explicitly and count the values that fail.
 
     ``conversions`` maps a source column to ``(target_name, converter)``. The
     first result is ``df`` with the typed columns added (NULL where conversion
@@ -123,7 +123,7 @@ def audit_conversions(typed: DataFrame, pairs: dict[str, str]) -> DataFrame:
 
 
 def profile_cell_types(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Which text columns mix numbers, text and blanks (A13).
+    """Which text columns mix numbers, text and blanks.
 
     Per column: ``blank_cnt`` (NULL or empty after trimming white space),
     ``numeric_cnt`` (a plain decimal number after trimming; 'nan', 'inf' and

@@ -29,7 +29,7 @@ class EmptyInputError(ValueError):
 
 
 def scan_table(spark: SparkSession, source: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a catalog table or view, or a Parquet path, with all or some columns (S1)."""
+    """Read a catalog table or view, or a Parquet path, with all or some columns."""
     df = spark.read.parquet(source) if "/" in source else spark.table(source)
     return df.select(*columns) if columns else df
 
@@ -56,7 +56,7 @@ def refuse_view(spark: SparkSession, name: str) -> None:
 
 
 def create_table(spark: SparkSession, name: str, schema: T.StructType, replace: bool = True) -> None:
-    """Drop and recreate an empty Parquet table with ``schema`` (S4)."""
+    """Drop and recreate an empty Parquet table with ``schema``."""
     refuse_view(spark, name)
     if replace:
         spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": name})
@@ -64,7 +64,7 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType, replace:
 
 
 def truncate_tables(spark: SparkSession, *names: str) -> None:
-    """Empty each named table, keeping its schema (S5).
+    """Empty each named table, keeping its schema.
 
     Names are bound as identifiers, never spliced into SQL. Every name is
     checked before anything is emptied, so an unknown name or a view changes
@@ -87,7 +87,7 @@ def _by_name(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
 
 
 def append_table(df: DataFrame, target: str) -> int:
-    """Append every row of ``df`` to ``target`` without de-duplicating (S6).
+    """Append every row of ``df`` to ``target`` without de-duplicating.
 
     Columns bind by name. Returns the rows written, counted while writing.
     Running it k times leaves k copies, the behaviour of a load whose emptying
@@ -101,7 +101,7 @@ def append_table(df: DataFrame, target: str) -> int:
 
 
 def full_refresh(df: DataFrame, target: str, allow_empty: bool = False) -> int:
-    """Replace the contents of ``target`` with ``df`` in one step (S7).
+    """Replace the contents of ``target`` with ``df`` in one step.
 
     One run repairs any accumulated copies and a rerun changes nothing. An
     empty input is refused unless ``allow_empty``; the target then keeps its
@@ -119,7 +119,7 @@ def full_refresh(df: DataFrame, target: str, allow_empty: bool = False) -> int:
 
 
 def rebuild_table(df: DataFrame, target: str, partition_by: list[str] | None = None) -> None:
-    """Regenerate a derived table in full from ``df``, taking its schema (S9)."""
+    """Regenerate a derived table in full from ``df``, taking its schema."""
     spark = df.sparkSession
     refuse_view(spark, target)
     writer = df.write.mode("overwrite").format("parquet")
@@ -206,7 +206,7 @@ def guarded_refresh(
     load_step: str = "load",
     publish_step: str = "publish",
 ) -> DataFrame:
-    """Load ``df`` as a new version, check the written data, publish on success (S8).
+    """Load ``df`` as a new version, check the written data, publish on success.
 
     ``view`` is what readers query; it moves to the new version table only
     when the load and every check succeed. Returns one row per step (``seq,

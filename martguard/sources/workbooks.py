@@ -58,7 +58,7 @@ def candidate_files(files: DataFrame, folder: str, suffix: str = ".xlsx") -> Dat
 
 
 def discover_workbooks(files: DataFrame, folder: str, suffix: str = ".xlsx") -> DataFrame:
-    """Workbook candidates as ``path, file_name, length``, by name in binary order (S2).
+    """Workbook candidates as ``path, file_name, length``, by name in binary order.
 
     Contents are not opened, so corrupt files are still listed.
     """
@@ -129,7 +129,7 @@ def reject_reason() -> Column:
 
 
 def bind_rows(grid: DataFrame, declared: list[str]) -> DataFrame:
-    """Explode accepted grids into rows bound by header name (S3).
+    """Explode accepted grids into rows bound by header name.
 
     Output: the declared columns as text, ``source_file`` and ``row_no``.
     Rows whose declared cells are all absent are skipped.
@@ -152,7 +152,7 @@ def bind_rows(grid: DataFrame, declared: list[str]) -> DataFrame:
 def read_workbooks(
     files: DataFrame, columns: list[str], extra: tuple[str, ...] | list[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
-    """Decode the given workbook files into text rows bound by header name (S3).
+    """Decode the given workbook files into text rows bound by header name.
 
     ``files`` needs ``path``, ``file_name`` and ``content``. Returns ``(rows,
     quarantine)``: ``rows`` has ``columns`` then ``extra`` as text plus

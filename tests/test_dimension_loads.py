@@ -1,7 +1,7 @@
 """Dimension loads: accumulation from appends, detection, repair by full refresh, guarded publish.
 
-The rows are built here: 200 customers and 2,000 order lines, as in the
-original incident's reproduction, plus odd rows (NULL codes, trailing blanks).
+The rows are built here: 200 customers and 2,000 order lines, plus odd rows
+(NULL codes, trailing blanks).
 """
 
 from __future__ import annotations
