@@ -266,3 +266,22 @@ def trace_layers(profiles: list[tuple[str, DataFrame]]) -> DataFrame:
     marked = rows.withColumn("ok", ok)
     first = F.min(F.when(~F.col("ok"), F.col("position"))).over(Window.partitionBy())
     return marked.withColumn("first_bad", F.coalesce(F.col("position") == first, F.lit(False))).orderBy("position")
+
+
+def exact_copies(df: DataFrame, group_by: list[str], amount: str, columns: list[str] | None = None) -> DataFrame:
+    """Rows repeated as exact copies (all ``columns`` equal, NULLs equal), summed by ``group_by``.
+
+    Output per group holding repeats: ``repeated`` (distinct rows that occur
+    more than once), ``extra_rows`` (copies beyond the first) and
+    ``extra_amt`` (the ``amount`` those copies add; 0 when none). Whole rows
+    are grouped first, so one shuffle on the row identity does the work.
+    """
+    cols = columns or df.columns
+    per_row = df.groupBy(*cols).agg(F.count("*").alias("_copies")).where(F.col("_copies") > 1)
+    extra = F.col("_copies") - 1
+    out = per_row.groupBy(*group_by).agg(
+        F.count("*").alias("repeated"),
+        F.sum(extra).alias("extra_rows"),
+        F.coalesce(F.sum(F.col(amount) * extra), F.lit(0)).cast("bigint").alias("extra_amt"),
+    )
+    return out

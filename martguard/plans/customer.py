@@ -451,3 +451,20 @@ def order_no_fanout_check(spark: SparkSession, folder: str) -> DataFrame:
     """Gate: joining order lines to the dimension keeps exactly their row count."""
     lines, dim = _load(spark, folder, "order_lines", "cust_dim")
     return gates.check_no_fanout(lines, dim, KEY, "amt")
+
+
+RESENT_ORDER_LINES_SQL = """
+WITH r AS (SELECT order_no, line_no, cust_code, order_date, qty, amt, count(*) AS c
+           FROM order_lines GROUP BY ALL HAVING count(*) > 1)
+SELECT date_trunc('month', order_date)::DATE AS month, count(*)::BIGINT AS repeated,
+       sum(c - 1)::BIGINT AS extra_rows, coalesce(sum(amt * (c - 1)), 0)::BIGINT AS extra_amt
+FROM r GROUP BY 1 ORDER BY month NULLS LAST
+"""
+
+
+def resent_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines sent more than once as exact copies, by order month, with the money they add."""
+    (lines,) = _load(spark, folder, "order_lines")
+    dated = lines.withColumn("month", month_start("order_date"))
+    out = dg.exact_copies(dated, ["month"], "amt", columns=lines.columns + ["month"])
+    return out.orderBy(F.col("month").asc_nulls_last())

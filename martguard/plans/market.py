@@ -23,7 +23,7 @@ from martguard.functions import collapse_blanks, company_key, div_round_half_awa
 from martguard.operators import classify as cl
 from martguard.operators import gates
 from martguard.operators.conform import audit_conversions, cast_with_audit, conform_schema, profile_cell_types
-from martguard.operators.diagnose import duplicate_kinds
+from martguard.operators.diagnose import duplicate_kinds, exact_copies
 from martguard.session import read_table, scratch_database
 from martguard.sources import tables
 
@@ -625,3 +625,24 @@ def manufacturer_spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_table(spark, folder, "rx_sales_raw")
     out = cl.spelling_groups(raw, "manufacturer", company_key, "filled_amt")
     return out.orderBy(F.desc("variant_amt"), "manufacturer_key")
+
+
+REPEATED_MARKET_DELIVERIES_SQL = """
+WITH r AS (SELECT datekey, product, manufacturer, region, filled_qty, filled_amt, source_file, loaded_at,
+                  count(*) AS c
+           FROM rx_sales_raw GROUP BY ALL HAVING count(*) > 1)
+SELECT source_file, count(*)::BIGINT AS repeated, sum(c - 1)::BIGINT AS extra_rows,
+       coalesce(sum(filled_amt * (c - 1)), 0)::BIGINT AS extra_amt
+FROM r GROUP BY source_file ORDER BY extra_amt DESC, source_file NULLS LAST
+"""
+
+
+def repeated_market_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Market rows delivered more than once as exact copies, by delivery file.
+
+    Repeated deliveries double money silently; this lists, per file, how many
+    rows repeat and the rows and money the copies add.
+    """
+    raw = read_table(spark, folder, "rx_sales_raw")
+    out = exact_copies(raw, ["source_file"], "filled_amt")
+    return out.orderBy(F.desc("extra_amt"), F.col("source_file").asc_nulls_last())

@@ -121,3 +121,13 @@ def test_failed_empty_then_copy_and_summary(spark):
         assert summary[prid]["status"] == ("Succeeded" if empty_ok and copy_ok else "Failed")
     assert summary[500]["ended_at"] is None
     assert df.select(F.count_distinct("run_id")).first()[0] == 60
+
+
+def test_exact_copies_treat_nulls_as_equal(spark):
+    # Made-up rows: a row sent three times, a copy with a NULL amount, and a unique row.
+    df = spark.createDataFrame(
+        [("f1", "A", 10), ("f1", "A", 10), ("f1", "A", 10), ("f1", "B", None), ("f1", "B", None), ("f2", "C", 5)],
+        "source_file string, product string, filled_amt bigint",
+    )
+    got = [tuple(r) for r in dg.exact_copies(df, ["source_file"], "filled_amt").collect()]
+    assert got == [("f1", 2, 3, 20)]
