@@ -82,3 +82,27 @@ def build_session(
     for key, value in (conf or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+MIB = 1 << 20
+
+
+def scale_settings(input_bytes: int, shuffle_fraction: float = 0.1) -> dict[str, str]:
+    """Session settings sized for jobs that read about ``input_bytes``.
+
+    Scans are split into 256 MiB partitions. The jobs reduce rows per key
+    before they shuffle, so the shuffled volume is taken as ``shuffle_fraction``
+    of the input; AQE starts from one partition per 128 MiB of it, coalesces
+    small ones towards 256 MiB and splits skewed join partitions.
+    """
+    shuffled = max(int(input_bytes * shuffle_fraction), 1)
+    initial = max(200, shuffled // (128 * MIB))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(256 * MIB),
+        "spark.sql.shuffle.partitions": str(initial),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * MIB),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }

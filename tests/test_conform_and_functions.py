@@ -133,3 +133,13 @@ def test_cell_profile_counts_add_up(spark):
     prod = prof["product"]
     assert (prod["blank_cnt"], prod["numeric_cnt"], prod["text_cnt"], prod["mixed"]) == (0, 0, 7, False)
     assert df.select(F.count("*")).first()[0] == sum(ing[k] for k in ("blank_cnt", "numeric_cnt", "text_cnt"))
+
+
+def test_scale_settings_grow_with_input():
+    from martguard.session import scale_settings
+
+    small = scale_settings(10 << 30)
+    large = scale_settings(100 << 40)
+    assert int(small["spark.sql.shuffle.partitions"]) == 200
+    assert int(large["spark.sql.shuffle.partitions"]) == (100 << 40) // 10 // (128 << 20)
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
