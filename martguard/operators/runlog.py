@@ -80,8 +80,8 @@ def replay_copies(runs: DataFrame, pipeline: str) -> DataFrame:
     acts = distinct_activities(runs).where(F.col("pipeline") == F.lit(pipeline))
     per_run = acts.groupBy("pipeline", "pipeline_run_id").agg(
         F.min("started_at").alias("started_at"),
-        F.max(_is(EMPTY, SUCCEEDED)).alias("empty_ok"),
-        F.max(_is(COPY, SUCCEEDED)).alias("copy_ok"),
+        F.coalesce(F.max(_is(EMPTY, SUCCEEDED)), F.lit(False)).alias("empty_ok"),
+        F.coalesce(F.max(_is(COPY, SUCCEEDED)), F.lit(False)).alias("copy_ok"),
     )
     ordered = (
         Window.partitionBy("pipeline")

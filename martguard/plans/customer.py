@@ -48,15 +48,15 @@ CUSTOMER_DIM_FULL_REFRESH_SQL = "SELECT cust_code, cust_name, region FROM cust_s
 def customer_dim_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the customer dimension with staging in one idempotent refresh.
 
-    The target starts as a copy of the accumulated ``cust_dim``; the refresh
-    runs twice to show that a rerun leaves the same rows. Returns the target.
+    The target starts as a copy of the accumulated ``cust_dim``; one refresh
+    removes every accumulated copy, and running it again leaves the same rows.
+    An empty staging table or a view as target is refused. Returns the target.
     """
     stage, dim = _load(spark, folder, "cust_stage", "cust_dim")
     db = scratch_database(spark, "customer_dim_full_refresh")
     target = _copy_to_table(dim.select(*CUSTOMER_COLUMNS), f"{db}.dim_customer")
-    for _ in range(2):
-        written = tables.full_refresh(stage.select(*CUSTOMER_COLUMNS), target)
-        log.info("refreshed %s with %d rows", target, written)
+    written = tables.full_refresh(stage.select(*CUSTOMER_COLUMNS), target)
+    log.info("refreshed %s with %d rows", target, written)
     return spark.table(target)
 
 
