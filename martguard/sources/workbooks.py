@@ -33,13 +33,18 @@ def file_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_upload_folder(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
     """List a folder's files with their bytes: ``path, modified_at, length, content``.
 
-    Paths are written the way ``folder`` is: a folder given without a URI
-    scheme gets local paths without ``file:``.
+    ``pattern`` is an optional file-name glob applied while listing. Contents
+    are read only when a later step uses ``content``, so discovery costs a
+    listing. Paths are written the way ``folder`` is: a folder given without a
+    URI scheme gets local paths without ``file:``.
     """
-    df = spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(folder)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "false")
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    df = reader.load(folder)
     path = F.col("path") if ":" in folder.split("/")[0] else F.regexp_replace("path", "^file:", "")
     return df.select(path.alias("path"), F.col("modificationTime").alias("modified_at"), "length", "content")
 
@@ -57,17 +62,22 @@ def candidate_files(files: DataFrame, folder: str, suffix: str = ".xlsx") -> Dat
     return named.where(F.col("file_name").endswith(suffix) & ~F.col("file_name").startswith("~$"))
 
 
-def discover_workbooks(files: DataFrame, folder: str, suffix: str = ".xlsx") -> DataFrame:
+def discover_workbooks(
+    files: DataFrame, folder: str, suffix: str = ".xlsx", first_only: bool = False
+) -> DataFrame:
     """Workbook candidates as ``path, file_name, length``, by name in binary order.
 
-    Contents are not opened, so corrupt files are still listed.
+    Contents are not opened, so corrupt files are still listed. With
+    ``first_only`` only the first candidate by name is kept (no row when the
+    folder has none).
     """
-    return candidate_files(files, folder, suffix).select("path", "file_name", "length").orderBy("file_name")
+    found = candidate_files(files, folder, suffix).select("path", "file_name", "length").orderBy("file_name")
+    return found.limit(1) if first_only else found
 
 
 def first_workbook(files: DataFrame, folder: str) -> DataFrame:
     """The candidate with the smallest name, or no row when there is none."""
-    return discover_workbooks(files, folder).limit(1)
+    return discover_workbooks(files, folder, first_only=True)
 
 
 class NoWorkbookFound(RuntimeError):
@@ -79,13 +89,19 @@ def require_workbook(candidates: DataFrame, folder: str) -> None:
         raise NoWorkbookFound(f"no workbook to load in {folder}")
 
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
-    """Decode each file's first sheet into a grid (``GRID_SCHEMA``), one task per batch of files.
+def decode_workbooks(files: DataFrame, files_per_task: int = 1) -> DataFrame:
+    """Decode each file's first sheet into a grid (``GRID_SCHEMA``).
 
     The first row of the sheet is the header; ``rows`` holds the later rows.
-    Unreadable files get ``readable = false`` and an ``error``.
+    Unreadable files get ``readable = false`` and an ``error``. Decoding is
+    CPU-bound, so the files are spread by path over an explicit number of
+    tasks (about ``files_per_task`` files each, at most four tasks per core);
+    an explicit count is kept as is by AQE rather than coalesced by bytes.
     """
-    spread = files.select("path", "file_name", "content").repartition("path")
+    spark = files.sparkSession
+    count = files.select("path").count()
+    tasks = max(1, min(-(-count // files_per_task), 4 * spark.sparkContext.defaultParallelism))
+    spread = files.select("path", "file_name", "content").repartition(tasks, "path")
     return spread.mapInPandas(xlsx.decode_batches, GRID_SCHEMA)
 
 
