@@ -131,3 +131,19 @@ def test_exact_copies_treat_nulls_as_equal(spark):
     )
     got = [tuple(r) for r in dg.exact_copies(df, ["source_file"], "filled_amt").collect()]
     assert got == [("f1", 2, 3, 20)]
+
+
+def test_salted_join_spreads_the_hot_key_over_tasks(spark):
+    fact, dim = skewed(spark, 11)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = salted_join(fact, dim, ["key"], "inner")
+        parts = joined.where(F.col("key") == "HOT").select(F.spark_partition_id().alias("p")).distinct().count()
+        plain = fact.join(dim, ["key"], "inner")
+        plain_parts = plain.where(F.col("key") == "HOT").select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plain_parts == 1
+    assert parts >= 2
