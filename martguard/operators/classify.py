@@ -271,40 +271,6 @@ def patch_master(master: DataFrame, additions: DataFrame, keys: list[str]) -> Da
     return master.unionByName(new_rows)
 
 
-def stand_in_additions(
-    raw: DataFrame,
-    master: DataFrame,
-    create_date: int,
-    source_file: str = "patch",
-    product: str = "product",
-) -> DataFrame:
-    """Master rows for sold products missing from the master.
-
-    ``brand`` is the product text before its first blank; ``atc`` is the only
-    distinct non-NULL code among master rows of that brand (NULL if none or
-    several); manufacturer and ingredient stay NULL.
-    """
-    sold = raw.select(product).where(F.col(product).isNotNull()).distinct()
-    missing = sold.join(master.select(product).distinct(), [product], "left_anti")
-    with_brand = missing.withColumn("brand", F.substring_index(F.col(product), " ", 1))
-    brand_codes = (
-        master.where(F.col("atc").isNotNull())
-        .groupBy("brand")
-        .agg(F.count_distinct("atc").alias("_codes"), F.min("atc").alias("_atc"))
-        .select("brand", F.when(F.col("_codes") == 1, F.col("_atc")).alias("atc"))
-    )
-    out = with_brand.join(brand_codes, ["brand"], "left")
-    return out.select(
-        product,
-        "brand",
-        F.lit(None).cast("string").alias("manufacturer"),
-        "atc",
-        F.lit(None).cast("string").alias("ingredient"),
-        F.lit(create_date).cast("int").alias("create_date"),
-        F.lit(source_file).alias("source_file"),
-    )
-
-
 def hop_fanout(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Fan-out of joining grouped ``facts`` (``_n``, ``_a`` per key) to ``lookup`` on ``key``."""
     m = lookup.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_m"))

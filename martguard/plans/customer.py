@@ -21,7 +21,7 @@ from martguard.functions import month_start
 from martguard.operators import diagnose as dg
 from martguard.operators import gates
 from martguard.operators.joins import lookup_join
-from martguard.session import read_table, scratch_database
+from martguard.session import read_table
 from martguard.sources import tables
 
 log = logging.getLogger(__name__)
@@ -35,64 +35,44 @@ def _load(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, folder, n) for n in names]
 
 
-def _copy_to_table(df: DataFrame, name: str) -> str:
-    df.write.format("parquet").saveAsTable(name)
-    return name
-
-
 # --- loads -----------------------------------------------------------------
+#
+# The load jobs work on a dimension table the caller names: the warehouse's
+# own table, or a copy of it.
 
-CUSTOMER_DIM_FULL_REFRESH_SQL = "SELECT cust_code, cust_name, region FROM cust_stage"
 
+def refresh_dimension(stage: DataFrame, target: str) -> DataFrame:
+    """Replace the customer dimension ``target`` with staging in one idempotent refresh.
 
-def customer_dim_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the customer dimension with staging in one idempotent refresh.
-
-    The target starts as a copy of the accumulated ``cust_dim``; one refresh
-    removes every accumulated copy, and running it again leaves the same rows.
-    An empty staging table or a view as target is refused. Returns the target.
+    One refresh removes every accumulated copy, and running it again leaves
+    the same rows. An empty staging table or a view as target is refused.
+    Returns the target as read back.
     """
-    stage, dim = _load(spark, folder, "cust_stage", "cust_dim")
-    db = scratch_database(spark, "customer_dim_full_refresh")
-    target = _copy_to_table(dim.select(*CUSTOMER_COLUMNS), f"{db}.dim_customer")
     written = tables.full_refresh(stage.select(*CUSTOMER_COLUMNS), target)
     log.info("refreshed %s with %d rows", target, written)
-    return spark.table(target)
-
-
-CUSTOMER_DIM_APPEND_LOAD_SQL = """
-SELECT cust_code, cust_name, region FROM cust_dim
-UNION ALL SELECT cust_code, cust_name, region FROM cust_stage
-"""
+    return stage.sparkSession.table(target)
 
 
-def customer_dim_append_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Append staging to the dimension without emptying it first (one run).
+def append_to_dimension(stage: DataFrame, target: str) -> DataFrame:
+    """Append staging to the dimension ``target`` without emptying it first (one run).
 
     This is the load as it behaved while its emptying step failed; each run
-    adds another copy of staging. Returns the target as read back.
+    adds another copy of staging. The rows written are logged. Returns the
+    target as read back.
     """
-    stage, dim = _load(spark, folder, "cust_stage", "cust_dim")
-    db = scratch_database(spark, "customer_dim_append_load")
-    target = _copy_to_table(dim.select(*CUSTOMER_COLUMNS), f"{db}.dim_customer")
     written = tables.append_table(stage.select(*CUSTOMER_COLUMNS), target)
     log.info("appended %d rows to %s", written, target)
-    return spark.table(target)
+    return stage.sparkSession.table(target)
 
 
-def customer_dim_guarded_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Load staging as a new dimension version and publish it only if its checks pass.
+def guarded_dimension_refresh(stage: DataFrame, lines: DataFrame, view: str) -> DataFrame:
+    """Load staging as a new version of the dimension readers see through ``view``.
 
-    Readers query the view ``<db>.dim_customer``, which starts on a copy of
-    ``cust_dim``. Steps: load, key_unique (no NULL and no repeated code in the
-    written version), no_fanout (order lines keep their row count when joined
-    to it), publish. Returns one row per step.
+    Steps: load, key_unique (no NULL and no repeated code in the written
+    version), no_fanout (order lines keep their row count when joined to it),
+    publish. The view moves to the new version only when all pass. Returns
+    one row per step.
     """
-    stage, dim, lines = _load(spark, folder, "cust_stage", "cust_dim", "order_lines")
-    db = scratch_database(spark, "customer_dim_guarded_refresh")
-    first = _copy_to_table(dim.select(*CUSTOMER_COLUMNS), f"{db}.dim_customer__v0")
-    view = f"{db}.dim_customer"
-    tables.publish_view(spark, view, first)
     checks = [
         ("key_unique", lambda v: gates.check_key_unique(v, KEY, "dim_customer")),
         ("no_fanout", lambda v: gates.check_no_fanout(lines, v, KEY, "amt")),
@@ -100,26 +80,16 @@ def customer_dim_guarded_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return tables.guarded_refresh(stage.select(*CUSTOMER_COLUMNS), view, checks)
 
 
-EMPTY_TABLES_SQL = """
-SELECT 'cust_dim_copy' AS table_name, 0::BIGINT AS rows_after, true AS schema_kept
-UNION ALL SELECT 'product_master_copy', 0::BIGINT, true
-"""
-
-
-def empty_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Empty two managed tables (copies of cust_dim and product_master), keeping schemas.
+def empty_named_tables(spark: SparkSession, *names: str) -> DataFrame:
+    """Empty the named managed tables, keeping their schemas, and report on each.
 
-    Returns per table the name as given, its row count read back and whether
-    its column names and types are unchanged.
+    Every name is checked first, so an unknown name or a view changes
+    nothing. Returns ``table_name`` (as given, without its database),
+    ``rows_after`` (read back) and ``schema_kept``.
     """
-    dim, master = _load(spark, folder, "cust_dim", "product_master")
-    db = scratch_database(spark, "empty_tables")
-    names = [_copy_to_table(dim, f"{db}.cust_dim_copy"), _copy_to_table(master, f"{db}.product_master_copy")]
-    before = {n: spark.table(n).schema for n in names}
+    before = {n: spark.table(n).schema for n in names if spark.catalog.tableExists(n)}
     tables.truncate_tables(spark, *names)
-    rows = [
-        (n.split(".", 1)[1], spark.table(n).count(), spark.table(n).schema == before[n]) for n in names
-    ]
+    rows = [(n.split(".")[-1], spark.table(n).count(), spark.table(n).schema == before[n]) for n in names]
     return spark.createDataFrame(rows, "table_name string, rows_after bigint, schema_kept boolean")
 
 

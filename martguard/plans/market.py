@@ -38,10 +38,8 @@ MASTER_COLUMNS = ["product", "brand", "manufacturer", "atc", "ingredient", "crea
 
 # Parameters of the monthly brand check and slice.
 CHECK_MONTH = "20251201"
-REBUILD_MONTH = "20250601"
 BRAND_PATTERN = "Cenovoka"
 MAKER_PATTERN = "제약"
-PATCH_DATE = 260101
 
 CLASSIFIED_FACT_SQL = """
 SELECT r.datekey, r.product, m.brand, r.manufacturer, m.atc, m.ingredient, c.item_class_group, r.filled_amt
@@ -68,9 +66,7 @@ def market_fact_build(spark: SparkSession, folder: str) -> DataFrame:
     """Classify every raw row and rebuild the market fact in full, partitioned by datekey."""
     raw, master, mapping = _inputs(spark, folder)
     db = scratch_database(spark, "market_fact_build")
-    target = f"{db}.fct_market_sales"
-    tables.rebuild_table(cl.classify_fact(raw, master, mapping), target, ["datekey"])
-    return spark.table(target).select(*cl.FACT_COLUMNS)
+    return build_market_fact(raw, master, mapping, f"{db}.fct_market_sales")
 
 
 MARKET_FACT_INNER_BUILD_SQL = """
@@ -87,22 +83,23 @@ def market_fact_inner_build(spark: SparkSession, folder: str) -> DataFrame:
     return cl.classify_fact(raw, master, mapping, how="inner")
 
 
-MARKET_FACT_MONTH_REBUILD_SQL = f"SELECT * FROM ({CLASSIFIED_FACT_SQL}) WHERE datekey = '{REBUILD_MONTH}'"
+def build_market_fact(raw: DataFrame, master: DataFrame, mapping: DataFrame, target: str) -> DataFrame:
+    """Classify every raw row and write the fact to ``target``, partitioned by datekey."""
+    tables.rebuild_table(cl.classify_fact(raw, master, mapping), target, ["datekey"])
+    return raw.sparkSession.table(target).select(*cl.FACT_COLUMNS)
 
 
-def market_fact_month_rebuild(spark: SparkSession, folder: str) -> DataFrame:
-    """Rewrite one month's partition of the classified fact from current inputs.
+def rebuild_fact_month(raw: DataFrame, master: DataFrame, mapping: DataFrame, target: str, month: str) -> DataFrame:
+    """Rewrite one month's partition of the classified fact ``target`` from current inputs.
 
-    The fact is first built in full; then only ``datekey = 20250601`` is
-    overwritten (the raw scan reads only that month). Returns the partition.
+    Only ``datekey = month`` is overwritten; the raw scan reads only that
+    month, and other partitions, NULL and malformed keys included, keep their
+    contents. Returns the partition as written.
     """
-    raw, master, mapping = _inputs(spark, folder)
-    db = scratch_database(spark, "market_fact_month_rebuild")
-    target = f"{db}.fct_market_sales"
-    tables.rebuild_table(cl.classify_fact(raw, master, mapping), target, ["datekey"])
-    month = raw.where(F.col("datekey") == F.lit(REBUILD_MONTH))
-    tables.rebuild_partition(cl.classify_fact(month, master, mapping), target, "datekey", REBUILD_MONTH)
-    return spark.table(target).where(F.col("datekey") == F.lit(REBUILD_MONTH)).select(*cl.FACT_COLUMNS)
+    rows = raw.where(F.col("datekey") == F.lit(month))
+    tables.rebuild_partition(cl.classify_fact(rows, master, mapping), target, "datekey", month)
+    spark = raw.sparkSession
+    return spark.table(target).where(F.col("datekey") == F.lit(month)).select(*cl.FACT_COLUMNS)
 
 
 # --- orphans -------------------------------------------------------------------
@@ -418,60 +415,35 @@ def product_master_cell_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- patching and reconciliation ------------------------------------------------------
 
-PRODUCT_MASTER_PATCH_SQL = f"""
-WITH miss AS (SELECT DISTINCT product FROM rx_sales_raw r WHERE product IS NOT NULL
-              AND NOT EXISTS (SELECT 1 FROM product_master m WHERE m.product = r.product)),
-b AS (SELECT brand, CASE WHEN count(DISTINCT atc) = 1 THEN min(atc) END AS atc
-      FROM product_master WHERE atc IS NOT NULL GROUP BY brand)
-SELECT product, brand, manufacturer, atc, ingredient, create_date, source_file FROM product_master
-UNION ALL
-SELECT miss.product, split_part(miss.product, ' ', 1), NULL, b.atc, NULL, {PATCH_DATE}, 'patch'
-FROM miss LEFT JOIN b ON b.brand = split_part(miss.product, ' ', 1)
-"""
-
-
-def patched_master(raw: DataFrame, master: DataFrame) -> DataFrame:
-    """The master plus stand-in rows for sold products it lacks."""
-    additions = cl.stand_in_additions(raw, master, PATCH_DATE)
-    return cl.patch_master(master.select(*MASTER_COLUMNS), additions, PRODUCT)
 
+def patch_product_master(master: DataFrame, additions: DataFrame, target: str) -> DataFrame:
+    """Add the ``additions`` whose product is absent from the master and write the result.
 
-def product_master_patch(spark: SparkSession, folder: str) -> DataFrame:
-    """Add missing products to the master without duplicating existing ones; write it."""
-    raw, master, _ = _inputs(spark, folder)
-    db = scratch_database(spark, "product_master_patch")
-    target = f"{db}.product_master"
-    patched_master(raw, master).write.format("parquet").saveAsTable(target)
-    return spark.table(target)
-
-
-MASTER_PATCH_RECONCILE_SQL = f"""
-WITH patched AS ({PRODUCT_MASTER_PATCH_SQL}),
-b AS (SELECT c.item_class_group AS g, sum(r.filled_amt) AS a FROM rx_sales_raw r
-      LEFT JOIN product_master m ON r.product = m.product LEFT JOIN atc_class_map c ON m.atc = c.atc GROUP BY 1),
-a AS (SELECT c.item_class_group AS g, sum(r.filled_amt) AS a FROM rx_sales_raw r
-      LEFT JOIN patched m ON r.product = m.product LEFT JOIN atc_class_map c ON m.atc = c.atc GROUP BY 1),
-k AS (SELECT g FROM b UNION SELECT g FROM a)
-SELECT k.g AS item_class_group, coalesce(b.a, 0)::BIGINT AS before_amt, coalesce(a.a, 0)::BIGINT AS after_amt,
-       (coalesce(a.a, 0) - coalesce(b.a, 0))::BIGINT AS delta
-FROM k LEFT JOIN b ON k.g IS NOT DISTINCT FROM b.g LEFT JOIN a ON k.g IS NOT DISTINCT FROM a.g
-ORDER BY delta, item_class_group NULLS LAST
-"""
+    Additions repeating a product are rejected, and products already present
+    are left alone, so applying the same additions again changes nothing.
+    Returns ``target`` as written.
+    """
+    cl.patch_master(master.select(*MASTER_COLUMNS), additions.select(*MASTER_COLUMNS), PRODUCT).write.format(
+        "parquet"
+    ).saveAsTable(target)
+    return master.sparkSession.table(target)
 
 
-def master_patch_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_master_patch(
+    raw: DataFrame, master: DataFrame, mapping: DataFrame, additions: DataFrame, database: str
+) -> DataFrame:
     """Money by market class before and after patching the master and rebuilding the fact.
 
-    The patched master is written, the fact is rebuilt from it and the after
-    totals are read from the rebuilt table; the before totals come from the
-    unpatched classification, reduced per product.
+    The patched master is written to ``database``, the classified fact is
+    rebuilt from it there, and the after totals are read from the rebuilt
+    table; the before totals come from the unpatched classification, reduced
+    per product. Moved money shows as opposite deltas that sum to zero; lost
+    or multiplied money does not.
     """
-    raw, master, mapping = _inputs(spark, folder)
-    db = scratch_database(spark, "master_patch_reconcile")
-    patched = f"{db}.product_master"
-    patched_master(raw, master).write.format("parquet").saveAsTable(patched)
-    fact = f"{db}.fct_market_sales"
-    tables.rebuild_table(cl.classify_fact(raw, spark.table(patched), mapping), fact, ["datekey"])
+    spark = raw.sparkSession
+    patched = patch_product_master(master, additions, f"{database}.product_master")
+    fact = f"{database}.fct_market_sales"
+    tables.rebuild_table(cl.classify_fact(raw, patched, mapping), fact, ["datekey"])
     before = cl.classified_groups(raw, master, mapping, [])
     after = spark.table(fact).groupBy(CLASS).agg(F.sum("filled_amt").alias("_a"))
     out = cl.reconcile_totals(before, after, [CLASS])

@@ -8,6 +8,7 @@ Workbooks are decoded on executors; no column type is ever inferred.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,8 +58,8 @@ def workbook_header_check(spark: SparkSession, folder: str) -> DataFrame:
     return wb.header_check(grid, wb.PRODUCT_HEADERS).select(*wb.HEADER_REPORT_COLUMNS)
 
 
-def _ingest_products(spark: SparkSession, folder: str, db: str) -> str:
-    rows, quarantine = wb.ingest_workbooks(_files(spark, folder), PRODUCT_FOLDER, wb.PRODUCT_HEADERS, LOAD_DATE)
+def _ingest_products(files: DataFrame, db: str) -> str:
+    rows, quarantine = wb.ingest_workbooks(files, PRODUCT_FOLDER, wb.PRODUCT_HEADERS, LOAD_DATE)
     staging = f"{db}.stg_product_master"
     rows.write.format("parquet").saveAsTable(staging)
     quarantine.write.format("parquet").saveAsTable(f"{db}.quarantine_product_master")
@@ -72,7 +73,7 @@ def product_master_workbook_ingest(spark: SparkSession, folder: str) -> DataFram
     table with their reason. Returns the staging table as written.
     """
     db = scratch_database(spark, "product_master_workbook_ingest")
-    return spark.table(_ingest_products(spark, folder, db))
+    return spark.table(_ingest_products(_files(spark, folder), db))
 
 
 def manufacturer_master_workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,20 +107,15 @@ def workbook_master_diff(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("product", "workbook_rows", "files", F.coalesce("in_master", F.lit(False)).alias("in_master"))
 
 
-def product_master_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """From uploaded workbooks to a published product master, one reported step at a time.
+def refresh_product_master(files: DataFrame, view: str, database: str) -> DataFrame:
+    """From uploaded workbooks to the published product master, one reported step at a time.
 
-    Steps: discover, ingest, product_unique, publish. Readers query the view
-    ``<db>.product_master``, which starts on a copy of ``product_master`` and
-    moves to the ingested rows only when every step succeeds.
+    Steps: discover, ingest (staging and quarantine tables in ``database``),
+    product_unique, publish. Readers query ``view``, which moves to the
+    ingested rows only when every step succeeds; otherwise it keeps showing
+    the previous master. Returns one row per step.
     """
-    files = _files(spark, folder)
-    master = read_table(spark, folder, "product_master")
-    db = scratch_database(spark, "product_master_refresh")
-    first = f"{db}.product_master__v0"
-    master.write.format("parquet").saveAsTable(first)
-    view = f"{db}.product_master"
-    tables.publish_view(spark, view, first)
+    spark = files.sparkSession
     names = ["discover", "ingest", "product_unique", "publish"]
     steps: list[tables.Step] = []
 
@@ -129,10 +125,10 @@ def product_master_refresh(spark: SparkSession, folder: str) -> DataFrame:
         return tables.step_report(spark, steps, names)
     steps.append(tables.Step(1, "discover", "Succeeded", f"{found} workbooks"))
 
-    staging = _ingest_products(spark, folder, db)
+    staging = _ingest_products(files, database)
     ingested = spark.table(staging)
     loaded = ingested.count()
-    rejected = spark.table(f"{db}.quarantine_product_master").count()
+    rejected = spark.table(f"{database}.quarantine_product_master").count()
     if loaded == 0:
         steps.append(tables.Step(2, "ingest", "Failed", f"no data rows; {rejected} files quarantined"))
         return tables.step_report(spark, steps, names)
@@ -143,7 +139,7 @@ def product_master_refresh(spark: SparkSession, folder: str) -> DataFrame:
     if not check["passed"]:
         return tables.step_report(spark, steps, names)
 
-    version = f"{db}.product_master__v1"
+    version = f"{database}.product_master__v{uuid.uuid4().hex[:12]}"
     ingested.select(
         F.col("Product").alias("product"),
         F.col("Brand").alias("brand"),

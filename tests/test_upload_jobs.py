@@ -13,6 +13,8 @@ import tempfile
 import pytest
 
 from martguard.plans import customer, uploads
+from martguard.session import read_table, scratch_database
+from martguard.sources import tables
 from tests.conftest import data_folder
 from tests.test_workbooks import CORRUPT, HEADER, make_xlsx
 
@@ -97,13 +99,22 @@ def test_master_diff_finds_every_uploaded_product(spark, warehouse, master_rows)
     assert all(r["in_master"] and r["files"] in (1, 2) for r in diff.values())
 
 
+def _refresh(spark, folder):
+    """Publish the folder's product master through a view, then refresh it from the uploads."""
+    db = scratch_database(spark, "refresh_test")
+    read_table(spark, folder, "product_master").write.format("parquet").saveAsTable(f"{db}.pm__v0")
+    tables.publish_view(spark, f"{db}.pm", f"{db}.pm__v0")
+    report = uploads.refresh_product_master(read_table(spark, folder, "upload_files"), f"{db}.pm", db)
+    return report.orderBy("seq").collect(), spark.table(f"{db}.pm")
+
+
 def test_refresh_publishes_unique_upload(spark, master_rows):
     seen, unique = set(), []
     for r in master_rows:
         if r[0] not in seen:
             seen.add(r[0])
             unique.append(r)
-    report = uploads.product_master_refresh(spark, _warehouse(spark, unique)).orderBy("seq").collect()
+    report, published = _refresh(spark, _warehouse(spark, unique))
     assert [(r["step"], r["status"]) for r in report] == [
         ("discover", "Succeeded"),
         ("ingest", "Succeeded"),
@@ -111,12 +122,14 @@ def test_refresh_publishes_unique_upload(spark, master_rows):
         ("publish", "Succeeded"),
     ]
     assert "1 files quarantined" in report[1]["message"]
+    assert sorted(r["product"] for r in published.collect()) == sorted(r[0] for r in unique)
 
 
 def test_refresh_stops_on_a_repeated_product(spark, master_rows):
     folder = _warehouse(spark, master_rows, duplicate=True)
-    report = uploads.product_master_refresh(spark, folder).orderBy("seq").collect()
+    report, published = _refresh(spark, folder)
     assert [r["status"] for r in report] == ["Succeeded", "Succeeded", "Failed", "Skipped"]
+    assert published.count() == read_table(spark, folder, "product_master").count()
 
 
 def test_manufacturer_ingest_picks_the_first_workbook(spark, warehouse):
@@ -150,8 +163,17 @@ def test_key_assert_passes_clean_staging_and_stops_on_repeats(spark):
         customer.customer_key_assert(spark, data_folder("odd"))
 
 
-def test_guarded_refresh_job_keeps_accumulated_dimension_readable(spark):
-    report = customer.customer_dim_guarded_refresh(spark, data_folder("sf0.001")).orderBy("seq").collect()
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_guarded_dimension_refresh_keeps_accumulated_dimension_readable(spark, dataset):
+    folder = data_folder(dataset)
+    db = scratch_database(spark, "guarded_job")
+    read_table(spark, folder, "cust_dim").write.format("parquet").saveAsTable(f"{db}.dim__v0")
+    tables.publish_view(spark, f"{db}.dim", f"{db}.dim__v0")
+    stage, lines = read_table(spark, folder, "cust_stage"), read_table(spark, folder, "order_lines")
+    report = customer.guarded_dimension_refresh(stage, lines, f"{db}.dim").orderBy("seq").collect()
     assert [r["step"] for r in report] == ["load", "key_unique", "no_fanout", "publish"]
     assert report[0]["status"] == "Succeeded"
-    assert report[-1]["status"] in ("Succeeded", "Skipped")
+    has_null = stage.where("cust_code IS NULL").count() > 0
+    if has_null:
+        assert [r["status"] for r in report[1:]] == ["Failed", "Skipped", "Skipped"]
+        assert spark.table(f"{db}.dim").count() == read_table(spark, folder, "cust_dim").count()
