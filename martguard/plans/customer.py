@@ -411,9 +411,11 @@ def customer_key_assert(spark: SparkSession, folder: str) -> DataFrame:
 
 ORDER_NO_FANOUT_CHECK_SQL = """
 WITH v AS (SELECT count(*) AS n FROM order_lines o JOIN cust_dim d ON o.cust_code = d.cust_code),
-f AS (SELECT count(*) AS n FROM order_lines)
-SELECT 'no_fanout' AS "check", v.n = f.n AS passed, v.n::BIGINT AS observed, f.n::BIGINT AS expected
-FROM v, f
+f AS (SELECT count(*) AS n FROM order_lines),
+u AS (SELECT count(*) AS n FROM order_lines o WHERE NOT EXISTS (SELECT 1 FROM cust_dim d WHERE d.cust_code = o.cust_code))
+SELECT 'no_fanout' AS "check", v.n = f.n AS passed, v.n::BIGINT AS observed, f.n::BIGINT AS expected,
+       'join rows=' || v.n || ' fact rows=' || f.n || ' unmatched=' || u.n AS message
+FROM v, f, u
 """
 
 

@@ -168,7 +168,8 @@ def unclassified_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SALES_NO_ORPHANS_CHECK_SQL = """
-SELECT 'no_orphans' AS "check", count(*) = 0 AS passed, count(*)::BIGINT AS observed, 0::BIGINT AS expected
+SELECT 'no_orphans' AS "check", count(*) = 0 AS passed, count(*)::BIGINT AS observed, 0::BIGINT AS expected,
+       count(*) || ' keys missing from the master' AS message
 FROM (SELECT DISTINCT product FROM rx_sales_raw r WHERE product IS NOT NULL
       AND NOT EXISTS (SELECT 1 FROM product_master m WHERE m.product = r.product))
 """
@@ -509,17 +510,22 @@ def market_monthly_close(spark: SparkSession, folder: str) -> DataFrame:
 
 WAREHOUSE_LOAD_GATES_SQL = f"""
 SELECT 'dim_key_unique' AS "check", count(*) = count(DISTINCT cust_code) AS passed,
-       count(*)::BIGINT AS observed, count(DISTINCT cust_code)::BIGINT AS expected FROM cust_dim
+       count(*)::BIGINT AS observed, count(DISTINCT cust_code)::BIGINT AS expected,
+       'cust_dim total=' || count(*) || ' distinct=' || count(DISTINCT cust_code) AS message
+FROM cust_dim
 UNION ALL
-SELECT 'fact_no_fanout', v.n = f.n, v.n::BIGINT, f.n::BIGINT
+SELECT 'fact_no_fanout', v.n = f.n, v.n::BIGINT, f.n::BIGINT,
+       'join rows=' || v.n || ' fact rows=' || f.n || ' unmatched=' || u.n
 FROM (SELECT count(*) AS n FROM order_lines o JOIN cust_dim d ON o.cust_code = d.cust_code) v,
-     (SELECT count(*) AS n FROM order_lines) f
+     (SELECT count(*) AS n FROM order_lines) f,
+     (SELECT count(*) AS n FROM order_lines o WHERE NOT EXISTS (SELECT 1 FROM cust_dim d WHERE d.cust_code = o.cust_code)) u
 UNION ALL
-SELECT 'sales_no_orphans', count(*) = 0, count(*)::BIGINT, 0::BIGINT
+SELECT 'sales_no_orphans', count(*) = 0, count(*)::BIGINT, 0::BIGINT, count(*) || ' keys missing from the master'
 FROM (SELECT DISTINCT product FROM rx_sales_raw r WHERE product IS NOT NULL
       AND NOT EXISTS (SELECT 1 FROM product_master m WHERE m.product = r.product))
 UNION ALL
-SELECT 'sales_classified', coalesce(sum(filled_amt), 0) = 0, coalesce(sum(filled_amt), 0)::BIGINT, 0::BIGINT
+SELECT 'sales_classified', coalesce(sum(filled_amt), 0) = 0, coalesce(sum(filled_amt), 0)::BIGINT, 0::BIGINT,
+       'unclassified amount=' || coalesce(sum(filled_amt), 0)
 FROM ({CLASSIFIED_FACT_SQL}) f WHERE item_class_group IS NULL
 """
 
