@@ -6,6 +6,7 @@ from martguard.functions.columns import (
     collapse_blanks,
     company_key,
     div_round_half_away,
+    fold_case,
     is_decimal_text,
     month_start,
     parse_yyyymmdd,
@@ -19,6 +20,7 @@ __all__ = [
     "collapse_blanks",
     "company_key",
     "div_round_half_away",
+    "fold_case",
     "is_decimal_text",
     "month_start",
     "parse_yyyymmdd",

@@ -94,3 +94,16 @@ def company_key(c: Column | str) -> Column:
     """
     bare = F.regexp_replace(_col(c), COMPANY_PREFIX_PATTERN, "")
     return F.lower(F.regexp_replace(bare, r"\s+", ""))
+
+
+# Letters whose lower-case form differs from their simple case fold: final sigma and long s.
+LOWER_TO_FOLD_FROM = "ςſ"
+LOWER_TO_FOLD_TO = "σs"
+
+
+def fold_case(c: Column | str) -> Column:
+    """Text for case-insensitive matching: lower-cased, with final sigma and long s folded.
+
+    Close to Unicode simple case folding; Hangul and digits are unchanged.
+    """
+    return F.translate(F.lower(_col(c)), LOWER_TO_FOLD_FROM, LOWER_TO_FOLD_TO)

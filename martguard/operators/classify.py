@@ -20,7 +20,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martguard.functions import all_not_null, div_round_half_away, ratio_or_zero
+from martguard.functions import all_not_null, div_round_half_away, fold_case, ratio_or_zero
+from martguard.functions.columns import LOWER_TO_FOLD_FROM, LOWER_TO_FOLD_TO
 from martguard.operators.joins import lookup_join
 
 
@@ -109,21 +110,25 @@ def filter_slice(
     ``contains`` and ``startswith`` take plain text; ``like`` takes SQL LIKE
     patterns (``%`` and ``_``). Case-sensitive patterns become
     ``Contains``/``StartsWith`` predicates that reach the Parquet scan; with
-    ``ignore_case`` both sides are lower-cased. A NULL in a tested column
-    never matches.
+    ``ignore_case`` both sides are case-folded (:func:`fold_case`). A NULL in
+    a tested column never matches.
     """
     cond = F.lit(True)
     for c, v in (equals or {}).items():
         cond = cond & (F.col(c) == F.lit(v))
     for c, v in (contains or {}).items():
-        cond = cond & (F.lower(F.col(c)).contains(v.lower()) if ignore_case else F.col(c).contains(v))
+        cond = cond & (fold_case(c).contains(_fold(v)) if ignore_case else F.col(c).contains(v))
     for c, v in (startswith or {}).items():
-        cond = cond & (F.lower(F.col(c)).startswith(v.lower()) if ignore_case else F.col(c).startswith(v))
+        cond = cond & (fold_case(c).startswith(_fold(v)) if ignore_case else F.col(c).startswith(v))
     for c, v in (like or {}).items():
         cond = cond & (F.col(c).ilike(v) if ignore_case else F.col(c).like(v))
     return df.where(cond)
 
 
+def _fold(text: str) -> str:
+    return text.lower().translate(str.maketrans(LOWER_TO_FOLD_FROM, LOWER_TO_FOLD_TO))
+
+
 def lookup_master(master: DataFrame, column: str, pattern: str, order: list[str] | None = None) -> DataFrame:
     """Master rows whose ``column`` contains ``pattern`` (case-sensitive), in name order."""
     order = order or [column] + [c for c in master.columns if c != column]

@@ -143,3 +143,12 @@ def test_scale_settings_grow_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 200
     assert int(large["spark.sql.shuffle.partitions"]) == (100 << 40) // 10 // (128 << 20)
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_case_folding_for_slices(spark):
+    from martguard.functions import fold_case
+
+    # Made-up names: Latin capitals, Greek final sigma, long s, Hangul.
+    df = spark.createDataFrame([("CENOVOKA 정",), ("ΟΔΥΣΣΕΥΣ",), ("ſample",), ("제약",)], "v string")
+    got = [r[0] for r in df.select(fold_case("v")).collect()]
+    assert got == ["cenovoka 정", "οδυσσευσ", "sample", "제약"]

@@ -192,3 +192,26 @@ def test_read_workbooks_binds_extra_columns(files):
     rows, quarantine = wb.read_workbooks(chosen, ["Product", "Ingredient"], extra=["Remark"])
     assert [tuple(r) for r in rows.collect()] == [("Zeta 캡슐", "x", "r", "a reordered 파일.xlsx", 2)]
     assert quarantine.count() == 0
+
+
+def test_decoder_handles_rich_text_booleans_formulas_and_errors():
+    sheet = (
+        f'<worksheet xmlns="{MAIN}"><sheetData>'
+        '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="b"><v>1</v></c><c r="C1" t="str"><f>A1</f><v>calc</v></c>'
+        '<c r="D1" t="e"><v>#N/A</v></c><c r="F1"><v>45292</v></c></row>'
+        '<row><c t="inlineStr"><is><r><t>Ri</t></r><r><t xml:space="preserve">ch </t></r></is></c></row>'
+        "</sheetData></worksheet>"
+    )
+    sst = f'<sst xmlns="{MAIN}"><si><r><t>제</t></r><r><t>품</t></r><rPh><t>jepum</t></rPh></si></sst>'
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{RELS}"><sheets><sheet name="A" sheetId="1" r:id="rId7"/></sheets></workbook>')
+        z.writestr(
+            "xl/_rels/workbook.xml.rels",
+            '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+            '<Relationship Id="rId7" Type="worksheet" Target="/xl/worksheets/data.xml"/></Relationships>',
+        )
+        z.writestr("xl/worksheets/data.xml", sheet)
+        z.writestr("xl/sharedStrings.xml", sst)
+    rows = decode_first_sheet(buf.getvalue())
+    assert rows == [(1, ["제품", "TRUE", "calc", "#N/A", None, "45292"]), (2, ["Rich "])]
