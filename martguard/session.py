@@ -62,16 +62,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def build_session(
-    master: str = "local[*]", shuffle_partitions: int = 8, conf: dict[str, str] | None = None
+    master: str | None = "local[*]", shuffle_partitions: int = 8, conf: dict[str, str] | None = None
 ) -> SparkSession:
     """A session with the settings the jobs are written for.
 
-    AQE re-plans joins and coalesces partitions at run time and splits skewed
-    partitions; the UI stays off.
+    ``master=None`` leaves the master to the launcher (for example
+    ``spark-submit`` on a cluster). AQE re-plans joins and coalesces
+    partitions at run time and splits skewed partitions; the UI stays off.
     """
+    builder = SparkSession.builder
+    if master:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName("martguard")
+        builder.appName("martguard")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

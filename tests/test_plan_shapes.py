@@ -83,3 +83,16 @@ def test_fanout_never_joins_raw_rows_to_the_dimension(spark, folder):
     joins = [line for line in plan.splitlines() if "Join" in line and "(" in line]
     assert joins
     assert plan.count("HashAggregate") >= 4
+
+
+def test_command_line_lists_and_runs_jobs(spark, folder, capsys):
+    from martguard.__main__ import main
+
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out
+    assert "orphan_products" in listed and "class_month_sales" in listed
+    try:
+        assert main(["run", "orphan_products", folder, "--show", "0", "--partitions", "8"]) == 0
+        assert main(["run", "no_such_job", folder]) == 2
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
