@@ -21,17 +21,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     fresh temporary folder, which is also registered as its checkpoint dir.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
-    root = tempfile.mkdtemp(prefix="martguard-")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    try:
+        context = spark.sparkContext
+    except Exception as exc:  # sessions without a local SparkContext, such as Spark Connect
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors") from exc
+    root = context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="martguard-"))
+    return context.getCheckpointDir().rstrip("/")
+
+
+def parallelism(spark: SparkSession) -> int:
+    """Task slots of the cluster, or the shuffle partition count where that is unknown."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:  # sessions without a local SparkContext, such as Spark Connect
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:

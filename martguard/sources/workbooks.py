@@ -14,6 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martguard.session import parallelism
 from martguard.sources import xlsx
 
 # The decoder is shipped inside each task, so executors need not have this
@@ -100,7 +101,7 @@ def decode_workbooks(files: DataFrame, files_per_task: int = 1) -> DataFrame:
     """
     spark = files.sparkSession
     count = files.select("path").count()
-    tasks = max(1, min(-(-count // files_per_task), 4 * spark.sparkContext.defaultParallelism))
+    tasks = max(1, min(-(-count // files_per_task), 4 * parallelism(spark)))
     spread = files.select("path", "file_name", "content").repartition(tasks, "path")
     return spread.mapInPandas(xlsx.decode_batches, GRID_SCHEMA)
 
