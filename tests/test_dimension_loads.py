@@ -196,3 +196,39 @@ def test_guarded_refresh_write_failing_midway_keeps_old_rows(spark, stage):
     report = tables.guarded_refresh(broken, view, checks).orderBy("seq").collect()
     assert [(r["step"], r["status"]) for r in report] == [("load", "Failed"), ("key_unique", "Skipped"), ("publish", "Skipped")]
     assert sorted(spark.table(view).collect()) == sorted(stage.collect())
+
+
+def test_create_scan_and_count(spark, stage):
+    from pyspark.sql import types as T
+
+    db = scratch_database(spark, "create")
+    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in ("cust_code", "cust_name", "region")])
+    name = f"{db}.dim_new"
+    tables.create_table(spark, name, schema)
+    assert spark.table(name).count() == 0 and spark.table(name).schema == schema
+    tables.append_table(stage, name)
+    tables.create_table(spark, name, schema)
+    assert spark.table(name).count() == 0
+    tables.append_table(stage, name)
+    assert tables.scan_table(spark, name, ["cust_code"]).columns == ["cust_code"]
+    assert dg.row_count(tables.scan_table(spark, name)).first()["rows"] == CUSTOMERS
+    view = f"{db}.dim_view"
+    tables.publish_view(spark, view, name)
+    with pytest.raises(tables.TargetError):
+        tables.create_table(spark, view, schema)
+
+
+def test_partition_rebuild_leaves_other_months(spark):
+    db = scratch_database(spark, "partitions")
+    target = f"{db}.fact"
+    # Made-up fact rows over two months, a malformed month key and a NULL one.
+    rows = [("20250501", "A", 1), ("20250601", "A", 2), ("20250601", "B", 3), ("2025-06-01", "C", 4), (None, "D", 5)]
+    fact = spark.createDataFrame(rows, "datekey string, product string, filled_amt bigint")
+    tables.rebuild_table(fact, target, ["datekey"])
+    new = spark.createDataFrame([("20250601", "A", 20)], "datekey string, product string, filled_amt bigint")
+    tables.rebuild_partition(new, target, "datekey", "20250601")
+    got = sorted((r["datekey"] or "", r["product"], r["filled_amt"]) for r in spark.table(target).collect())
+    assert got == [("", "D", 5), ("2025-06-01", "C", 4), ("20250501", "A", 1), ("20250601", "A", 20)]
+    tables.rebuild_partition(new.limit(0), target, "datekey", "20250601")
+    assert spark.table(target).where("datekey = '20250601'").count() == 0
+    assert spark.table(target).count() == 3

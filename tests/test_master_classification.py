@@ -204,3 +204,17 @@ def test_left_classification_keeps_the_total_with_unique_lookups(spark, amounts,
     assert fact.agg(F.sum("filled_amt")).first()[0] == total
     share = cl.unclassified_share(cl.classified_groups(raw, master, mapping, [])).first()
     assert share["total_amt"] == total
+
+
+def test_share_by_period(spark, raw, master, mapping):
+    other = spark.createDataFrame(
+        [("20260201", "X정 D", "엠제약", 100), (None, "Y정", "엔제약", 50)],
+        "datekey string, product string, manufacturer string, filled_amt bigint",
+    )
+    groups = cl.classified_groups(raw.unionByName(other), master, mapping, ["datekey"])
+    rows = cl.unclassified_share_by_period(groups).collect()
+    assert [(r["datekey"], r["unclassified_amt"], r["ratio"]) for r in rows] == [
+        ("20260101", 260_000_000, 0.1012),
+        ("20260201", 100, 1.0),
+        (None, 0, 0.0),
+    ]
