@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from martguard.functions import parse_yyyymmdd
 from martguard.operators.joins import fits_broadcast, salted_join
+from martguard.session import parallelism
 
 
 @dataclass
@@ -163,13 +164,17 @@ def order_view_stream(stream: DataFrame, dim: DataFrame, paths: StreamPaths) ->
 
     Each micro-batch is joined as a batch and written to ``batch=<id>`` under
     the output folder with overwrite, so a replayed batch replaces its own
-    rows. A dimension too large to broadcast is joined with hot customer
-    codes salted across tasks.
+    rows. A micro-batch is often one delivery file in a few partitions while
+    the join multiplies its rows, so the lines are first spread by order line
+    over the cluster's task slots. A dimension too large to broadcast is
+    joined with hot customer codes salted across tasks.
     """
     customers = dim.select("cust_code", "cust_name", "region")
     small = fits_broadcast(customers)
+    slots = parallelism(stream.sparkSession)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.repartition(slots, "order_no", "line_no")
         if small:
             joined = batch.join(F.broadcast(customers), ["cust_code"], "inner")
         else:
