@@ -490,9 +490,9 @@ def month_close_checks(raw: DataFrame, master: DataFrame, mapping: DataFrame) ->
 def market_monthly_close(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly close: rebuild the fact, check every month, record the checks, block on failure.
 
-    The month rows are appended to a check history table; when any month
-    fails, the downstream refresh is not released (logged). Returns the
-    month rows as stored.
+    The month rows are appended to a check history table, and a control
+    table records whether the downstream refresh is released (only when
+    every month passed). Returns the month rows as stored.
     """
     raw, master, mapping = _inputs(spark, folder)
     db = scratch_database(spark, "market_monthly_close")
@@ -503,7 +503,7 @@ def market_monthly_close(spark: SparkSession, folder: str) -> DataFrame:
         history
     )
     stored = spark.table(history).where(F.col("run") == F.lit(run)).drop("run")
-    if not stored.where(~F.col("passed")).isEmpty():
+    if not gates.release_downstream(stored, f"{db}.refresh_control", run):
         log.warning("monthly close %s: a month failed; downstream refresh stays blocked", run)
     return stored.orderBy(F.col("datekey").asc_nulls_last())
 
@@ -545,14 +545,18 @@ def warehouse_gates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_load_gates(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the load gates together, store the check rows, and hold back refresh on failure."""
+    """Run the load gates together, store the check rows, and hold back refresh on failure.
+
+    The check rows are appended to a history table, and a control table
+    records for the run whether downstream refreshes are released.
+    """
     db = scratch_database(spark, "warehouse_load_gates")
-    stored = gates.store_checks(warehouse_gates(spark, folder), f"{db}.gate_history", uuid.uuid4().hex)
-    try:
-        gates.require_passed(stored)
+    run = uuid.uuid4().hex
+    stored = gates.store_checks(warehouse_gates(spark, folder), f"{db}.gate_history", run)
+    if gates.release_downstream(stored, f"{db}.refresh_control", run):
         log.info("all load gates passed; downstream refresh released")
-    except gates.GateFailed as exc:
-        log.warning("downstream refresh blocked: %s", exc)
+    else:
+        log.warning("load gates failed; downstream refresh blocked for run %s", run)
     return stored
 
 

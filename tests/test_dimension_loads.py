@@ -232,3 +232,15 @@ def test_partition_rebuild_leaves_other_months(spark):
     tables.rebuild_partition(new.limit(0), target, "datekey", "20250601")
     assert spark.table(target).where("datekey = '20250601'").count() == 0
     assert spark.table(target).count() == 3
+
+
+def test_release_row_blocks_downstream_on_any_failed_check(spark, stage):
+    db = scratch_database(spark, "release")
+    ok = gates.check_key_unique(stage, ["cust_code"], "stage")
+    bad = gates.check_key_unique(stage.unionByName(stage), ["cust_code"], "stage", "twice")
+    assert gates.release_downstream(ok, f"{db}.control", "run1")
+    assert not gates.release_downstream(gates.union_checks(ok, bad), f"{db}.control", "run2")
+    rows = {r["run"]: (r["released"], r["failed"]) for r in spark.table(f"{db}.control").collect()}
+    assert rows == {"run1": (True, 0), "run2": (False, 1)}
+    with pytest.raises(gates.GateFailed, match="twice"):
+        gates.require_passed(gates.union_checks(ok, bad))
