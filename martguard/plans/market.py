@@ -628,3 +628,37 @@ def repeated_market_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_table(spark, folder, "rx_sales_raw")
     out = exact_copies(raw, ["source_file"], "filled_amt")
     return out.orderBy(F.desc("extra_amt"), F.col("source_file").asc_nulls_last())
+
+
+ORPHAN_FIRST_SEEN_SQL = """
+WITH o AS (SELECT * FROM rx_sales_raw r WHERE product IS NOT NULL
+           AND NOT EXISTS (SELECT 1 FROM product_master m WHERE m.product = r.product))
+SELECT product, min(loaded_at) AS first_loaded_at,
+       arg_min(source_file, (loaded_at, source_file)) AS first_file,
+       min(datekey) FILTER (WHERE regexp_full_match(datekey, '[0-9]{8}') AND try_strptime(datekey, '%Y%m%d') IS NOT NULL)
+           AS first_month,
+       count(DISTINCT datekey)::BIGINT AS months, count(*)::BIGINT AS rows, sum(filled_amt)::BIGINT AS amt
+FROM o GROUP BY product ORDER BY first_loaded_at, product
+"""
+
+
+def orphan_first_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """When each orphan product first arrived, in which delivery, and for how many months it has sold.
+
+    A product first seen in the latest delivery is probably new and needs a
+    master row; one missing for many months is a long-standing gap. Columns:
+    ``product, first_loaded_at, first_file, first_month`` (earliest valid
+    month key), ``months`` (distinct month keys), ``rows`` and ``amt``.
+    """
+    raw, master, _ = _inputs(spark, folder)
+    known = master.where(F.col("product").isNotNull()).select("product").distinct()
+    orphans = raw.where(F.col("product").isNotNull()).join(known, ["product"], "left_anti")
+    out = orphans.groupBy("product").agg(
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.min_by("source_file", F.struct("loaded_at", "source_file")).alias("first_file"),
+        F.min(F.when(parse_yyyymmdd("datekey").isNotNull(), F.col("datekey"))).alias("first_month"),
+        F.count_distinct("datekey").alias("months"),
+        F.count("*").alias("rows"),
+        F.sum("filled_amt").alias("amt"),
+    )
+    return out.orderBy("first_loaded_at", "product")
