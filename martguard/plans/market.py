@@ -531,16 +531,41 @@ FROM ({CLASSIFIED_FACT_SQL}) f WHERE item_class_group IS NULL
 
 
 def warehouse_gates(spark: SparkSession, folder: str) -> DataFrame:
-    """The four load gates of a warehouse cycle as check rows (not stored)."""
+    """The four load gates of a warehouse cycle as check rows (not stored).
+
+    Each large table is read once: the dimension gates share one per-key
+    aggregate of ``cust_dim`` and ``order_lines``, and the sales gates share
+    one per-product reduction of ``rx_sales_raw`` classified through the
+    lookups.
+    """
     raw, master, mapping = _inputs(spark, folder)
     dim = read_table(spark, folder, "cust_dim")
     lines = read_table(spark, folder, "order_lines")
-    unclassified = cl.unclassified_share(cl.classified_groups(raw, master, mapping, []))
+    groups = cl.classified_groups(raw, master, mapping, [])
+    sales = groups.agg(
+        F.count_distinct(F.when(~F.col("_in_master") & F.col("product").isNotNull(), F.col("product"))).alias("orphans"),
+        F.coalesce(F.sum(F.when(F.col(CLASS).isNull(), F.col("_a"))), F.lit(0)).alias("unclassified_amt"),
+    )
+    sales_checks = gates.check_rows(
+        sales,
+        [
+            (
+                "sales_no_orphans",
+                F.col("orphans"),
+                F.lit(0),
+                F.format_string("%d keys missing from the master", F.col("orphans")),
+            ),
+            (
+                "sales_classified",
+                F.col("unclassified_amt"),
+                F.lit(0),
+                F.format_string("unclassified amount=%d", F.col("unclassified_amt")),
+            ),
+        ],
+    )
     return gates.union_checks(
-        gates.check_key_unique(dim.select("cust_code"), ["cust_code"], "cust_dim", "dim_key_unique"),
-        gates.check_no_fanout(lines, dim, ["cust_code"], "amt", "fact_no_fanout"),
-        gates.check_no_orphans(raw, master, PRODUCT, "sales_no_orphans"),
-        gates.check_zero(unclassified, "unclassified_amt", "sales_classified", "unclassified amount"),
+        gates.dimension_gates(lines, dim.select("cust_code"), ["cust_code"], "cust_dim", "dim_key_unique", "fact_no_fanout"),
+        sales_checks,
     )
 
 
