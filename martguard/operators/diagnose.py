@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martguard.functions import all_not_null, any_null, ratio_or_zero
+from martguard.operators.joins import lookup_join
 
 
 
@@ -232,8 +233,6 @@ def joined_key_profile(
     ``m``; each fact row then stands for ``m`` joined rows, so the exploded
     join is never built.
     """
-    from martguard.operators.joins import lookup_join
-
     cols = list(dict.fromkeys(join_keys + fact_keys))
     matched = lookup_join(fact.select(*cols), _dim_by_key(dim, join_keys), join_keys, "inner", size_of=dim)
     key = [F.col(k) for k in fact_keys]
@@ -249,8 +248,7 @@ def trace_layers(profiles: list[tuple[str, DataFrame]]) -> DataFrame:
 
     ``profiles`` pairs a layer name with its one-row :func:`key_profile`.
     Output: ``position, layer, total_cnt, distinct_cnt, null_key_cnt, ok,
-    first_bad``; ``ok`` means no non-NULL key occurs twice. The result has one
-    row per layer, so the closing window over it is tiny.
+    first_bad``; ``ok`` means no non-NULL key occurs twice.
     """
     rows = None
     for position, (name, profile) in enumerate(profiles, start=1):
@@ -262,12 +260,87 @@ def trace_layers(profiles: list[tuple[str, DataFrame]]) -> DataFrame:
             F.col("null_key_cnt").cast("bigint").alias("null_key_cnt"),
         )
         rows = p if rows is None else rows.unionByName(p)
+    return mark_first_bad(rows)
+
+
+def mark_first_bad(rows: DataFrame) -> DataFrame:
+    """Add ``ok`` and ``first_bad`` to layer profile rows (one row per layer, so the window is tiny)."""
     ok = F.col("distinct_cnt") == F.col("total_cnt") - F.col("null_key_cnt")
     marked = rows.withColumn("ok", ok)
     first = F.min(F.when(~F.col("ok"), F.col("position"))).over(Window.partitionBy())
     return marked.withColumn("first_bad", F.coalesce(F.col("position") == first, F.lit(False))).orderBy("position")
 
 
+def dimension_layer_trace(
+    stage: DataFrame,
+    dim: DataFrame,
+    fact: DataFrame,
+    keys: list[str],
+    fact_keys: list[str],
+    names: tuple[str, str, str, str] = ("stage", "dim", "fact", "view"),
+) -> DataFrame:
+    """Trace key uniqueness through staging, dimension, fact and the fact-to-dimension view.
+
+    Each table is read once. The dimension is reduced to its multiplicity
+    per key, which gives its own profile and, joined to the fact rows, the
+    number of view rows each fact row stands for; the fact is then reduced
+    per fact key (rows, view rows), which gives both the fact and the view
+    profiles in one aggregate. The view is never built.
+    """
+    stage_p = key_profile(stage.select(*keys), keys)
+    per_key = dim.groupBy(*keys).agg(F.count("*").alias("_m"))
+    keyed = all_not_null(keys)
+    dim_p = per_key.agg(
+        F.coalesce(F.sum("_m"), F.lit(0)).alias("total_cnt"),
+        F.count_if(keyed).alias("distinct_cnt"),
+        F.coalesce(F.sum(F.when(~keyed, F.col("_m"))), F.lit(0)).alias("null_key_cnt"),
+    )
+    cols = list(dict.fromkeys(keys + fact_keys))
+    matched = lookup_join(fact.select(*cols), per_key.where(keyed), keys, "left", size_of=dim)
+    per_line = matched.groupBy(*fact_keys).agg(
+        F.count("*").alias("_n"), F.coalesce(F.sum("_m"), F.lit(0)).alias("_v")
+    )
+    line_keyed = all_not_null(fact_keys)
+    both = per_line.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("t3"),
+        F.count_if(line_keyed).alias("d3"),
+        F.coalesce(F.sum(F.when(~line_keyed, F.col("_n"))), F.lit(0)).alias("n3"),
+        F.coalesce(F.sum("_v"), F.lit(0)).alias("t4"),
+        F.count_if(line_keyed & (F.col("_v") > 0)).alias("d4"),
+        F.coalesce(F.sum(F.when(~line_keyed, F.col("_v"))), F.lit(0)).alias("n4"),
+    )
+    fact_rows = both.select(
+        F.inline(
+            F.array(
+                F.struct(F.lit(3).alias("position"), F.lit(names[2]).alias("layer"), F.col("t3").alias("total_cnt"),
+                         F.col("d3").alias("distinct_cnt"), F.col("n3").alias("null_key_cnt")),
+                F.struct(F.lit(4).alias("position"), F.lit(names[3]).alias("layer"), F.col("t4").alias("total_cnt"),
+                         F.col("d4").alias("distinct_cnt"), F.col("n4").alias("null_key_cnt")),
+            )
+        )
+    )
+    first_rows = None
+    for position, (name, profile) in enumerate([(names[0], stage_p), (names[1], dim_p)], start=1):
+        p = profile.select(
+            F.lit(position).alias("position"),
+            F.lit(name).alias("layer"),
+            F.col("total_cnt").cast("bigint").alias("total_cnt"),
+            F.col("distinct_cnt").cast("bigint").alias("distinct_cnt"),
+            F.col("null_key_cnt").cast("bigint").alias("null_key_cnt"),
+        )
+        first_rows = p if first_rows is None else first_rows.unionByName(p)
+    rows = first_rows.unionByName(
+        fact_rows.select(
+            "position",
+            "layer",
+            F.col("total_cnt").cast("bigint").alias("total_cnt"),
+            F.col("distinct_cnt").cast("bigint").alias("distinct_cnt"),
+            F.col("null_key_cnt").cast("bigint").alias("null_key_cnt"),
+        )
+    )
+    return mark_first_bad(rows)
+
+
 def exact_copies(df: DataFrame, group_by: list[str], amount: str, columns: list[str] | None = None) -> DataFrame:
     """Rows repeated as exact copies (all ``columns`` equal, NULLs equal), summed by ``group_by``.
 

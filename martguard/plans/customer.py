@@ -355,14 +355,8 @@ FROM k ORDER BY position
 def customer_layer_trace(spark: SparkSession, folder: str) -> DataFrame:
     """Profile staging, dimension, order lines and order view; mark the first non-unique layer."""
     stage, dim, lines = _load(spark, folder, "cust_stage", "cust_dim", "order_lines")
-    line_key = ["order_no", "line_no"]
-    return dg.trace_layers(
-        [
-            ("cust_stage", dg.key_profile(stage, KEY)),
-            ("cust_dim", dg.key_profile(dim, KEY)),
-            ("order_lines", dg.key_profile(lines, line_key)),
-            ("order_view", dg.joined_key_profile(lines, dim, KEY, line_key)),
-        ]
+    return dg.dimension_layer_trace(
+        stage, dim, lines, KEY, ["order_no", "line_no"], ("cust_stage", "cust_dim", "order_lines", "order_view")
     )
 
 

@@ -244,3 +244,15 @@ def test_release_row_blocks_downstream_on_any_failed_check(spark, stage):
     assert rows == {"run1": (True, 0), "run2": (False, 1)}
     with pytest.raises(gates.GateFailed, match="twice"):
         gates.require_passed(gates.union_checks(ok, bad))
+
+
+def test_layer_trace_view_row_matches_the_joined_profile(spark, stage, lines):
+    dim = stage.unionByName(stage.where(F.col("cust_code") < "C00010"))
+    trace = {r["layer"]: r for r in dg.dimension_layer_trace(stage, dim, lines, ["cust_code"], ["order_no"]).collect()}
+    joined = dg.joined_key_profile(lines, dim, ["cust_code"], ["order_no"]).first()
+    view = trace["view"]
+    assert (view["total_cnt"], view["distinct_cnt"], view["null_key_cnt"]) == (
+        joined["total_cnt"], joined["distinct_cnt"], joined["null_key_cnt"]
+    )
+    assert [r["layer"] for r in sorted(trace.values(), key=lambda r: r["position"]) if r["first_bad"]] == ["dim"]
+    assert trace["fact"]["ok"] and not trace["view"]["ok"]
