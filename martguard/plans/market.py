@@ -474,8 +474,10 @@ def month_close_checks(raw: DataFrame, master: DataFrame, mapping: DataFrame) ->
     """Per month key: orphan products and money, unclassified money, total, ratio, passed."""
     groups = cl.classified_groups(raw, master, mapping, ["datekey"])
     orphan = ~F.col("_in_master")
+    # An orphan matches no master row, so it stays one group row per month:
+    # counting those rows equals a distinct count, without its extra shuffle.
     out = groups.groupBy("datekey").agg(
-        F.count_distinct(F.when(orphan, F.col("product"))).alias("orphan_products"),
+        F.count_if(orphan & F.col("product").isNotNull()).alias("orphan_products"),
         F.coalesce(F.sum(F.when(orphan, F.col("_a"))), F.lit(0)).cast("bigint").alias("orphan_amt"),
         F.coalesce(F.sum(F.when(F.col(CLASS).isNull(), F.col("_a"))), F.lit(0)).cast("bigint").alias("unclassified_amt"),
         F.sum("_a").alias("total_amt"),
@@ -542,8 +544,9 @@ def warehouse_gates(spark: SparkSession, folder: str) -> DataFrame:
     dim = read_table(spark, folder, "cust_dim")
     lines = read_table(spark, folder, "order_lines")
     groups = cl.classified_groups(raw, master, mapping, [])
+    # An orphan matches no master row, so it is exactly one group row.
     sales = groups.agg(
-        F.count_distinct(F.when(~F.col("_in_master") & F.col("product").isNotNull(), F.col("product"))).alias("orphans"),
+        F.count_if(~F.col("_in_master") & F.col("product").isNotNull()).alias("orphans"),
         F.coalesce(F.sum(F.when(F.col(CLASS).isNull(), F.col("_a"))), F.lit(0)).alias("unclassified_amt"),
     )
     sales_checks = gates.check_rows(
