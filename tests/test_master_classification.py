@@ -218,3 +218,30 @@ def test_share_by_period(spark, raw, master, mapping):
         ("20260201", 100, 1.0),
         (None, 0, 0.0),
     ]
+
+
+def test_month_close_counts_each_orphan_once_per_month(spark, master, mapping):
+    """Orphans are counted as group rows; compare with a distinct count of the raw rows."""
+    from martguard.plans.market import month_close_checks
+
+    rows = [
+        ("20260101", "X정 D", "엠제약", 10),
+        ("20260101", "X정 D", "엠제약", 20),  # same orphan twice in one month
+        ("20260101", None, "엠제약", 5),  # a NULL product is unclassified but not a named orphan
+        ("20260101", "X정 A", "엠제약", 7),
+        ("20260201", "X정 D", "엠제약", None),
+        ("20260201", "W정", "엔제약", 3),
+        (None, "W정", "엔제약", 4),
+    ]
+    raw = spark.createDataFrame(rows, "datekey string, product string, manufacturer string, filled_amt bigint")
+    doubled = master.unionByName(master.where(F.col("product") == "X정 A"))  # a repeated master key
+    checks = month_close_checks(raw, doubled, mapping).collect()
+    got = {r["datekey"]: (r["orphan_products"], r["orphan_amt"], r["passed"]) for r in checks}
+    known = doubled.select("product").distinct()
+    orphans = raw.join(known, "product", "left_anti")
+    want = {
+        r["datekey"]: r["n"]
+        for r in orphans.groupBy("datekey").agg(F.count_distinct("product").alias("n")).collect()
+    }
+    assert {k: v[0] for k, v in got.items()} == want
+    assert got == {"20260101": (1, 35, False), "20260201": (2, 3, False), None: (1, 4, False)}
