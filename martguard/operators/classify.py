@@ -280,6 +280,12 @@ def hop_fanout(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Fan-out of joining grouped ``facts`` (``_n``, ``_a`` per key) to ``lookup`` on ``key``."""
     m = lookup.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_m"))
     per_key = facts.groupBy(key).agg(F.sum("_n").alias("_n"), F.sum("_a").alias("_a")).join(m, [key], "left")
+    return fanout_totals(per_key)
+
+
+def fanout_totals(per_key: DataFrame) -> DataFrame:
+    """Fan-out totals from one row per join key: fact rows ``_n``, amount ``_a``
+    and lookup matches ``_m`` (NULL when the key has none)."""
     totals = per_key.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("fact_rows"),
         F.coalesce(F.sum(F.col("_n") * F.col("_m")), F.lit(0)).cast("bigint").alias("view_rows"),
@@ -306,10 +312,25 @@ def classification_fanout(
 
     Hop ``product``: raw rows against the master. Hop ``atc``: the rows of the
     inner product join against the class map.
+
+    Both hops read one left join of the per-product reduction with the master.
+    The second hop keeps the matched rows by conditional sums rather than a
+    filter: a filter would let the optimizer push a NULL test into its copy of
+    the reduction, and the raw fact would then be scanned and shuffled twice
+    instead of the exchange being reused.
     """
     by_product = raw.groupBy(product).agg(F.count("*").alias("_n"), F.sum(amount).alias("_a"))
-    first = hop_fanout(by_product, master.select(product), product)
-    matched = lookup_join(by_product, master.select(product, atc), [product], "inner", size_of=master)
+    hits = master.select(product, atc, F.lit(True).alias("_hit"))
+    joined = lookup_join(by_product, hits, [product], "left", size_of=master)
+    per_product = joined.groupBy(product).agg(
+        F.max("_n").alias("_n"),
+        F.max("_a").alias("_a"),
+        F.when(F.count("_hit") > 0, F.count("_hit")).alias("_m"),
+    )
+    first = fanout_totals(per_product)
+    matched = joined.select(
+        atc, F.when(F.col("_hit"), F.col("_n")).alias("_n"), F.when(F.col("_hit"), F.col("_a")).alias("_a")
+    )
     second = hop_fanout(matched, mapping.select(atc), atc)
     return first.select(F.lit("product").alias("hop"), "*").unionByName(second.select(F.lit("atc").alias("hop"), "*"))
 
