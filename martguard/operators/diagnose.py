@@ -89,10 +89,14 @@ def conflict_versions(df: DataFrame, keys: list[str]) -> DataFrame:
     """Each distinct version of the non-NULL keys whose rows are not all identical.
 
     Returns the whole row with ``copies``, the number of rows equal to it.
+    The versions are counted per key over a window rather than joined back, so
+    the table is scanned once; a window holds one key's distinct versions,
+    however many identical copies the key has.
     """
     versions = df.where(all_not_null(keys)).groupBy(*df.columns).agg(F.count("*").alias("copies"))
-    conflicted = versions.groupBy(*keys).agg(F.count("*").alias("_versions")).where(F.col("_versions") > 1)
-    return versions.join(conflicted.select(*keys), keys, "left_semi")
+    per_key = Window.partitionBy(*keys)
+    counted = versions.withColumn("_versions", F.count(F.lit(1)).over(per_key))
+    return counted.where(F.col("_versions") > 1).drop("_versions")
 
 
 def _fact_by_key(fact: DataFrame, keys: list[str], amount: str | None) -> DataFrame:
