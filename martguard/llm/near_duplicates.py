@@ -6,8 +6,8 @@
    In every band bucket each document is paired with the bucket's leader, and
    each document keeps the leader that it shares most buckets with.
 3. Confirmed pairs give components. Only buckets that still hold more than one
-   component are searched pair by pair, between components, where one-bit
-   signatures must agree well enough for the pair to be possible.
+   component are searched pair by pair, between components, where two bits of
+   every minimum must agree often enough for the pair to be possible.
 
 A bucket whose members all belong together, however large, so costs one pair a
 member, and no link between different components is left out.
@@ -31,14 +31,12 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 BANDS = 32
 BAND_ROWS = 5
-SKETCH_BITS = 256
-#: One-bit signatures of two documents at the threshold differ in an eighth of the bits (32) on average, with a standard deviation of 5.3.
-SKETCH_DIFFERENCE = 60
+MINIMA = 512
+#: Two documents at the threshold differ in 96 of their 512 two-bit minima on average, with a
+#: standard deviation of 8.8; pairs beyond 3.7 deviations are not compared.
+SKETCH_DIFFERENCE = 129
 
-SIGNATURE = (
-    "doc_id long, n_shingles long, set_high long, set_low long, bands array<long>, "
-    "sketch_0 long, sketch_1 long, sketch_2 long, sketch_3 long"
-)
+SIGNATURE = "doc_id long, n_shingles long, set_high long, set_low long, bands array<long>, sketch array<long>"
 
 
 def document_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,8 +54,8 @@ def hash_family(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(batches: Iterator[pa.RecordBatch], words: int = SHINGLE_WORDS) -> Iterator[pa.RecordBatch]:
-    """Shingle counts, set fingerprints, band hashes and one-bit signatures of whole texts."""
-    factors, terms = hash_family(max(BANDS * BAND_ROWS, SKETCH_BITS))
+    """Shingle counts, set fingerprints, band hashes and two bits of each minimum, for whole texts."""
+    factors, terms = hash_family(MINIMA)
     for batch in batches:
         for block in blocks(batch):
             sets, at = document_sets(block.column("text"), words)
@@ -65,7 +63,7 @@ def signatures(batches: Iterator[pa.RecordBatch], words: int = SHINGLE_WORDS) ->
             some = np.flatnonzero(size)
             n = len(block)
             high, low = np.zeros(n, U64), np.zeros(n, U64)
-            bands, sketch = np.zeros((n, BANDS), U64), np.zeros((n, 4), U64)
+            bands, sketch = np.zeros((n, BANDS), U64), np.zeros((n, MINIMA // 32), U64)
             if len(some):
                 begin = at[:-1][some]
                 high[some] = np.add.reduceat(mix(sets), begin)
@@ -79,21 +77,25 @@ def signatures(batches: Iterator[pa.RecordBatch], words: int = SHINGLE_WORDS) ->
                     for row in range(band * BAND_ROWS, (band + 1) * BAND_ROWS):
                         value = mix(value ^ least[row])
                     bands[some, band] = value
-                # A bit of a mixed minimum: equal minima agree, others agree half the time.
-                bits = (mix(least[:SKETCH_BITS].astype(U64) + U64(1)) & U64(1)).astype(np.uint8)
-                sketch[some] = np.ascontiguousarray(np.packbits(bits, axis=0).T).view(U64)
+                # Two mixed bits of a minimum: equal minima agree, others agree in a quarter of the cases.
+                two = mix(least.astype(U64) + U64(1)) & U64(3)
+                for k in range(MINIMA):
+                    sketch[some, k // 32] |= two[k] << U64(k % 32 * 2)
             yield pa.RecordBatch.from_arrays(
                 [
                     block.column("doc_id").cast(pa.int64()),
                     pa.array(size.astype(np.int64)),
                     pa.array(high.view(np.int64)),
                     pa.array(low.view(np.int64)),
-                    pa.ListArray.from_arrays(
-                        np.arange(0, (n + 1) * BANDS, BANDS, dtype=np.int32), pa.array(bands.reshape(-1).view(np.int64))
+                    *(
+                        pa.ListArray.from_arrays(
+                            np.arange(0, table.size + 1, table.shape[1], dtype=np.int32),
+                            pa.array(table.reshape(-1).view(np.int64)),
+                        )
+                        for table in (bands, sketch)
                     ),
-                    *(pa.array(sketch[:, k].copy().view(np.int64)) for k in range(4)),
                 ],
-                ["doc_id", "n_shingles", "set_high", "set_low", "bands", "sketch_0", "sketch_1", "sketch_2", "sketch_3"],
+                ["doc_id", "n_shingles", "set_high", "set_low", "bands", "sketch"],
             )
 
 
@@ -111,6 +113,12 @@ def similar_pairs(batches: Iterator[pa.RecordBatch], words: int, percent: int) -
             yield block.select(["a", "b"]).filter(pa.array(same))
 
 
+def sketch_difference(a: str, b: str) -> str:
+    """SQL for the number of two-bit minima in which two signatures differ."""
+    differ = (f"({a}[{k}] ^ {b}[{k}])" for k in range(MINIMA // 32))
+    return " + ".join(f"bit_count(({x} | shiftrightunsigned({x}, 1)) & {0x5555555555555555})" for x in differ)
+
+
 def confirm(documents: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs ``a, b`` of document ids whose texts reach the similarity."""
     texts = documents.select("doc_id", "text")
@@ -158,20 +166,21 @@ def near_duplicates(
 
     placed = shared.select("band", "node").join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
     mixed = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    sketches = [f"sketch_{k}" for k in range(4)]
     open_rows = scratch.keep(
         placed.join(mixed.select("band"), "band")
         .select("band", "node", "part")
-        .join(signed.select(F.col("doc_id").alias("node"), *sketches), "node")
+        .join(nodes.select("node", "bands", "sketch"), "node")
     )
-    left = open_rows.select("band", *(F.col(c).alias(f"{c}_a") for c in ("node", "part", *sketches)))
-    right = open_rows.select("band", *(F.col(c).alias(f"{c}_b") for c in ("node", "part", *sketches)))
-    difference = " + ".join(f"bit_count({c}_a ^ {c}_b)" for c in sketches)
-    across = left.join(
-        right,
-        (left.band == right.band) & F.expr("part_a < part_b") & F.expr(f"{difference} <= {SKETCH_DIFFERENCE}"),
+    left, right = (open_rows.select(*(F.col(c).alias(f"{c}_{side}") for c in open_rows.columns)) for side in "ab")
+    # A pair is taken in the first bucket that it shares.
+    rest = scratch.keep(
+        left.join(
+            right,
+            F.expr("band_a = band_b and part_a < part_b")
+            & F.expr(f"{sketch_difference('sketch_a', 'sketch_b')} <= {SKETCH_DIFFERENCE}")
+            & F.expr("array_intersect(bands_a, bands_b)[0] = band_a"),
+        ).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
     )
-    rest = scratch.keep(across.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
     more = scratch.keep(confirm(documents, rest, words, percent))
     whole = connected_components(links.unionByName(more), scratch) if more.head(1) else parts
 

@@ -83,11 +83,11 @@ class FollowTheRegularisedLeader:
         self.n[at] = n + slope**2
 
 
-def fit_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The weights learned from the labelled texts of one task, and how many there were."""
+def fit_shard(table: pa.Table) -> pa.Table:
+    """The weights learned from one shard of labelled texts, and how many there were."""
     size = 1 << FEATURE_BITS
     rows = []
-    for batch in batches:
+    for batch in table.to_batches():
         for block in blocks(batch):
             numbers, at, count = features(block.column("text"))
             for i, label in enumerate(block.column("label").to_pylist()):
@@ -105,8 +105,7 @@ def fit_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _ in range(PASSES):
         for _, places, value, label in rows:
             model.learn(places, value, label)
-    if rows:
-        yield pa.RecordBatch.from_pydict({"n": [len(rows)], "weights": [model.weights().astype(np.float32).tobytes()]})
+    return pa.table({"n": [len(rows)], "weights": [model.weights().astype(np.float32).tobytes()]})
 
 
 def fit(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> np.ndarray:
@@ -118,8 +117,9 @@ def fit(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) ->
         F.pmod(place, F.lit(1_000_000)) < int(share * 1_000_000)
     )
     # The chosen labels are about ``limit`` rows of three numbers, whatever the size of the corpus.
-    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").repartition(SHARDS, "place")
-    parts = sample.select("text", "label", "place").mapInArrow(fit_shard, "n long, weights binary").collect()
+    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label", "place")
+    shards = sample.groupBy(F.pmod("place", F.lit(SHARDS)))
+    parts = shards.applyInArrow(fit_shard, "n long, weights binary").collect()
     if not parts:
         return np.zeros((1 << FEATURE_BITS) + 1, np.float32)
     return np.average([np.frombuffer(p.weights, np.float32) for p in parts], axis=0, weights=[p.n for p in parts]).astype(

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from martguard.llm.scratch import Scratch
 from martguard.llm.textbytes import Words, blocks
 from martguard.session import read_table
 
@@ -48,9 +49,8 @@ def encode_words(definition: str, words: list[str]) -> tuple[np.ndarray, np.ndar
 
 def frequent_words(documents: DataFrame, limit: int) -> DataFrame:
     """``word, count``: as many of the most frequent words as ``limit`` allows, ties all in or all out."""
-    counts = (
-        documents.select(F.explode(F.split("text", WHITE_SPACE)).alias("word")).where("word <> ''").groupBy("word").count()
-    )
+    words = documents.select(F.explode(F.split("text", WHITE_SPACE)).alias("word")).where("word <> ''")
+    counts = Scratch(documents.sparkSession, "word_counts").keep(words.groupBy("word").count())
     levels = counts.groupBy(F.least("count", F.lit(10_000)).alias("times")).count().orderBy(F.desc("times")).collect()
     total, least = 0, None
     for level in levels:
@@ -98,6 +98,56 @@ def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
 
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def encode_texts(batches: Batches, definition: str, table: tuple[np.ndarray, ...]) -> Batches:
+    """``doc_id, ids`` of batches with ``doc_id, text``."""
+    hashes, starts, sizes, ids = table
+    for batch in batches:
+        for block in blocks(batch):
+            words = Words.of(block.column("text"))
+            own, example, word = np.unique(words.hashes(), return_index=True, return_inverse=True)
+            place = np.minimum(np.searchsorted(hashes, own), max(len(hashes) - 1, 0))
+            known = hashes[place] == own if len(hashes) else np.zeros(len(own), bool)
+            begin, size = np.zeros(len(own), np.int64), np.zeros(len(own), np.int64)
+            begin[known], size[known] = starts[place[known]], sizes[place[known]]
+            rare = np.flatnonzero(~known)
+            raw = words.data.tobytes()
+            spans = zip(words.starts[example[rare]], words.ends[example[rare]], strict=True)
+            more, size[rare] = encode_words(definition, [raw[a:b].decode("utf-8", "replace") for a, b in spans])
+            begin[rare] = len(ids) + np.cumsum(size[rare]) - size[rare]
+            # Ids of table words and of this block's rare words, by the position of each word.
+            at = spread(begin[word], size[word])
+            inside = at < len(ids)
+            stream = np.empty(len(at), np.int32)
+            stream[inside] = ids[at[inside]]
+            stream[~inside] = more[at[~inside] - len(ids)]
+            ends = np.concatenate([[0], np.cumsum(size[word])])[words.first]
+            lists = pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(stream))
+            yield pa.RecordBatch.from_arrays([block.column("doc_id").cast(pa.int64()), lists], ["doc_id", "ids"])
+
+
+def decode_ids(batches: Batches, definition: str) -> Batches:
+    """``doc_id, n_tokens, ids_sha256, text`` of batches with ``doc_id, ids``."""
+    tokenizer = load_tokenizer(definition)
+    pieces = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
+    for batch in batches:
+        sizes, digests, texts = [], [], []
+        for own in batch.column("ids"):
+            ids = own.values.to_numpy(zero_copy_only=False).astype("<u4")
+            sizes.append(len(ids))
+            digests.append(hashlib.sha256(ids.tobytes()).hexdigest())
+            texts.append(" ".join([pieces[i] for i in ids.tolist()]))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), pa.array(texts, pa.string())],
+            ["doc_id", "n_tokens", "ids_sha256", "text"],
+        )
+
+
+DECODED = "doc_id long, n_tokens long, ids_sha256 string, text string"
+
+
 def encode(documents: DataFrame, definition: str, limit: int = TABLE_WORDS) -> DataFrame:
     """``doc_id, ids``: the token ids of every whole text, without special tokens added.
 
@@ -105,39 +155,9 @@ def encode(documents: DataFrame, definition: str, limit: int = TABLE_WORDS) -> D
     empty texts have no ids. Repeated rows are encoded alike.
     """
     table = documents.sparkSession.sparkContext.broadcast(word_table(documents, definition, limit))
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, starts, sizes, ids = table.value
-        for batch in batches:
-            for block in blocks(batch):
-                words = Words.of(block.column("text"))
-                own, example, word = np.unique(words.hashes(), return_index=True, return_inverse=True)
-                place = np.minimum(np.searchsorted(hashes, own), max(len(hashes) - 1, 0))
-                known = hashes[place] == own if len(hashes) else np.zeros(len(own), bool)
-                begin, size = np.zeros(len(own), np.int64), np.zeros(len(own), np.int64)
-                begin[known], size[known] = starts[place[known]], sizes[place[known]]
-                rare = np.flatnonzero(~known)
-                raw = words.data.tobytes()
-                spans = zip(words.starts[example[rare]], words.ends[example[rare]], strict=True)
-                more, size[rare] = encode_words(definition, [raw[a:b].decode("utf-8", "replace") for a, b in spans])
-                begin[rare] = len(ids) + np.cumsum(size[rare]) - size[rare]
-                # Ids of table words and of this block's rare words, by the position of each word.
-                at = spread(begin[word], size[word])
-                inside = at < len(ids)
-                stream = np.empty(len(at), np.int32)
-                stream[inside] = ids[at[inside]]
-                stream[~inside] = more[at[~inside] - len(ids)]
-                ends = np.concatenate([[0], np.cumsum(size[word])])[words.first]
-                lists = pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(stream))
-                yield pa.RecordBatch.from_arrays([block.column("doc_id").cast(pa.int64()), lists], ["doc_id", "ids"])
-
-    return documents.select("doc_id", "text").mapInArrow(encoded, "doc_id long, ids array<int>")
-
-
-def pieces(definition: str) -> list[str]:
-    """The piece of every id."""
-    tokenizer = load_tokenizer(definition)
-    return [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
+    return documents.select("doc_id", "text").mapInArrow(
+        lambda batches: encode_texts(batches, definition, table.value), "doc_id long, ids array<int>"
+    )
 
 
 def decode(encoded: DataFrame, definition: str) -> DataFrame:
@@ -145,27 +165,15 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
 
     ``ids_sha256`` is the digest of the ids as little-endian 32-bit integers, to compare stored copies.
     """
+    return encoded.mapInArrow(lambda batches: decode_ids(batches, definition), DECODED)
 
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pieces(definition)
-        for batch in batches:
-            sizes, digests, texts, ids = [], [], [], batch.column("ids")
-            for row in range(len(batch)):
-                own = ids[row].values.to_numpy(zero_copy_only=False).astype("<u4")
-                sizes.append(len(own))
-                digests.append(hashlib.sha256(own.tobytes()).hexdigest())
-                texts.append(" ".join([table[i] for i in own.tolist()]))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(digests, pa.string()),
-                    pa.array(texts, pa.string()),
-                ],
-                ["doc_id", "n_tokens", "ids_sha256", "text"],
-            )
 
-    return encoded.mapInArrow(decoded, "doc_id long, n_tokens long, ids_sha256 string, text string")
+def round_trip(documents: DataFrame, definition: str, limit: int = TABLE_WORDS) -> DataFrame:
+    """``decode(encode(documents))`` in one pass, without storing the ids."""
+    table = documents.sparkSession.sparkContext.broadcast(word_table(documents, definition, limit))
+    return documents.select("doc_id", "text").mapInArrow(
+        lambda batches: decode_ids(encode_texts(batches, definition, table.value), definition), DECODED
+    )
 
 
 def tokenizer_definition(folder: str | None = None) -> str:
@@ -176,9 +184,7 @@ def tokenizer_definition(folder: str | None = None) -> str:
 
 def token_digests(documents: DataFrame, folder: str | None = None) -> DataFrame:
     """Number of tokens of every document, with digests of its ids and of the text decoded from them."""
-    definition = tokenizer_definition(folder)
-    encoded = encode(documents, definition)
-    return decode(encoded, definition).select(
+    return round_trip(documents, tokenizer_definition(folder)).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")
     )
 
