@@ -82,8 +82,10 @@ def drop_templates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """``documents`` without the lines of recurring templates, with ``n_lines`` and the numbers of the ``dropped`` lines.
 
     Lines are numbered from 0. A NULL text stays NULL with no lines, an empty one has one line. Lines that
-    recur only inside one document stay. Repeated rows lose the same lines.
+    recur only inside one document stay. Repeated rows lose the same lines. Columns named like the new
+    ones are replaced.
     """
+    documents = documents.drop("n_lines", "dropped")
     scratch = Scratch(spark, "line_templates")
     lines = lines_of(documents).where(F.col("n_words") >= LEAST_WORDS)
     leaves = scratch.keep(recurring(lines.select("doc_id", "leaf", "context"), "leaf"))

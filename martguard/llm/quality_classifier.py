@@ -128,7 +128,11 @@ def fit(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) ->
 
 
 def score(documents: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``documents`` with ``score``, from 0 to 1, for every whole text; NULL counts as an empty text."""
+    """``documents`` with ``score``, from 0 to 1, for every whole text; NULL counts as an empty text.
+
+    A column of that name is replaced.
+    """
+    documents = documents.drop("score")
     model = documents.sparkSession.sparkContext.broadcast(weights)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -182,6 +182,11 @@ def tokenizer_definition(folder: str | None = None) -> str:
         return file.read()
 
 
+def tokenized(documents: DataFrame, folder: str | None = None) -> DataFrame:
+    """``doc_id, ids`` of every document in the vocabulary of ``folder`` (default: TOKENIZER_DIR)."""
+    return encode(documents, tokenizer_definition(folder))
+
+
 def token_digests(documents: DataFrame, folder: str | None = None) -> DataFrame:
     """Number of tokens of every document, with digests of its ids and of the text decoded from them."""
     return round_trip(documents, tokenizer_definition(folder)).select(
