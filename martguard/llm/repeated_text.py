@@ -1,7 +1,7 @@
 """Byte strings that a corpus repeats, found by sorting suffixes, and removed from all but their first place.
 
 Not every suffix is sorted. A repeated string of ``LENGTH`` bytes holds the same smallest
-32-byte gram wherever it stands, so every possible string start belongs to one gram, its leading
+24-byte gram wherever it stands, so every possible string start belongs to one gram, its leading
 token, and strings can only be equal if their tokens are. Only starts whose token
 occurs more than once go on. Sampled splitters range-partition them by leading token;
 each bucket sorts its suffixes by token, then by the fingerprint of the rest, and equal
@@ -23,10 +23,10 @@ from martguard.llm.textbytes import BLOCK_BYTES, BYTE_CODES, U64, blocks, mix, p
 from martguard.session import read_table
 
 LENGTH = 100
-GRAM = 32
+GRAM = 24
 PLACE_BITS = 30
 #: Bytes of suffixes that are sorted at once, but never less than all that share a token.
-SORTED_BYTES = 16 << 20
+SORTED_BYTES = 4 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -94,12 +94,18 @@ def repeats_among(table: pa.Table) -> pa.RecordBatch:
     ids, starts = table["doc_id"].to_numpy(), table["start"].to_numpy()
     order = np.lexsort((starts, ids))
     ids, starts, tokens = ids[order], starts[order], table["token"].to_numpy()[order].view(U64)
-    data, at = text_buffers_of_bytes(table["suffix"].take(pa.array(order)).combine_chunks())
-    count = np.diff(at) - LENGTH + 1
-    ends = np.cumsum(count)
-    row = np.repeat(np.arange(len(count)), count)
-    offset = np.arange(ends[-1]) - np.repeat(ends - count, count)
-    prints = string_hashes(data, LENGTH)[at[row] + offset] ^ mix(tokens)[row]
+    suffixes = table["suffix"].take(pa.array(order)).combine_chunks()
+    sizes = suffix_sizes(suffixes)
+    ends = np.cumsum(sizes - LENGTH + 1)
+    prints = np.empty(ends[-1], U64)
+    # Hashed in slices, so that a token with very many suffixes needs little more than its hashes.
+    step = max(1, BLOCK_BYTES // int(sizes.max()))
+    for low in range(0, len(sizes), step):
+        data, at = text_buffers_of_bytes(suffixes.slice(low, step))
+        count = np.diff(at) - LENGTH + 1
+        begin = ends[low] - count[0]
+        place = np.arange(count.sum()) + np.repeat(at[:-1] - np.cumsum(count) + count, count)
+        prints[begin : begin + len(place)] = string_hashes(data, LENGTH)[place] ^ np.repeat(mix(tokens[low : low + step]), count)
     # Rows stand in the order of their places, and a stable sort keeps it among equal strings.
     ranked = np.argsort(prints, kind="stable")
     again = np.zeros(len(prints), bool)
@@ -107,14 +113,21 @@ def repeats_among(table: pa.Table) -> pa.RecordBatch:
     found = np.flatnonzero(again)
     if not len(found):
         return pa.RecordBatch.from_pydict({c: pa.array([], pa.int64()) for c in ("doc_id", "start", "stop")})
-    breaks = (np.diff(found) != 1) | (np.diff(row[found]) != 0)
-    first, last = found[np.append(True, breaks)], found[np.append(breaks, True)]
+    row = np.searchsorted(ends, found, "right")
+    start = starts[row] + found - (ends - sizes + LENGTH - 1)[row]
+    breaks = (np.diff(found) != 1) | (np.diff(row) != 0)
+    first, last = np.append(True, breaks), np.append(breaks, True)
     return pa.RecordBatch.from_arrays(
-        [pa.array(ids[row[first]]), pa.array(starts[row[first]] + offset[first]), pa.array(starts[row[last]] + offset[last] + LENGTH)],
+        [pa.array(ids[row[first]]), pa.array(start[first]), pa.array(start[last] + LENGTH)],
         ["doc_id", "start", "stop"],
     )
 
 
+def suffix_sizes(column: pa.Array) -> np.ndarray:
+    """The number of bytes of each binary value."""
+    return np.diff(text_buffers_of_bytes(column)[1])
+
+
 def text_buffers_of_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a binary column and where each value begins."""
     return text_buffers(column.cast(pa.large_binary()).view(pa.large_string()))
@@ -165,8 +178,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     a smaller ``doc_id`` or before it in the same one. NULL is an empty text. ``doc_id`` must not
     be repeated; rows without one keep their whole text.
     """
-    texts = documents.select("doc_id", "text")
-    tokens = texts.where("doc_id is not null").mapInArrow(leading_tokens, "token long, doc_id long, span long")
+    texts = documents.select("doc_id", "text").where("doc_id is not null")
+    tokens = texts.mapInArrow(leading_tokens, "token long, doc_id long, span long")
     often = tokens.groupBy("token").count().where("count > 1").select("token")
     tied = tokens.join(often, "token").groupBy(F.col("doc_id").alias("tied_id"))
     tied = tied.agg(F.collect_list(F.struct("span", "token")).alias("tied"))
@@ -178,10 +191,10 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     buckets = suffixes.repartitionByRange("token").sortWithinPartitions("token")
     found = buckets.mapInArrow(sort_bucket, "doc_id long, start long, stop long")
     repeats = found.groupBy(F.col("doc_id").alias("own_id")).agg(F.collect_list(F.struct("start", "stop")).alias("repeats"))
-    return (
-        texts.join(repeats, F.col("doc_id") == F.col("own_id"), "left")
-        .select("doc_id", "text", "repeats")
-        .mapInArrow(cut_repeats, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    marked = texts.join(repeats, F.col("doc_id") == F.col("own_id"), "left").select("doc_id", "text", "repeats")
+    others = documents.where("doc_id is null").select("doc_id", "text")
+    return marked.unionByName(others, allowMissingColumns=True).mapInArrow(
+        cut_repeats, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )
 
 
