@@ -64,8 +64,8 @@ def classify_fact(
     from the raw row, so ``manufacturer`` is the vendor's spelling.
     """
     lookup = _master_lookup(master, list(master_columns), product).drop("_in_master")
-    step1 = lookup_join(raw, lookup, [product], how, size_of=master)
-    step2 = lookup_join(step1, _class_lookup(mapping, atc, label), [atc], how, size_of=mapping)
+    step1 = lookup_join(raw, lookup, [product], how)
+    step2 = lookup_join(step1, _class_lookup(mapping, atc, label), [atc], how)
     return step2.select(*(columns or FACT_COLUMNS))
 
 
@@ -92,8 +92,8 @@ def classified_groups(
     keys = list(dict.fromkeys(group_by + [product]))
     reduced = raw.groupBy(*keys).agg(F.count("*").alias("_n"), F.sum(amount).alias("_a"))
     cols = list(dict.fromkeys(list(master_columns) + [atc]))
-    step1 = lookup_join(reduced, _master_lookup(master, cols, product), [product], how, size_of=master)
-    step2 = lookup_join(step1, _class_lookup(mapping, atc, label), [atc], how, size_of=mapping)
+    step1 = lookup_join(reduced, _master_lookup(master, cols, product), [product], how)
+    step2 = lookup_join(step1, _class_lookup(mapping, atc, label), [atc], how)
     return step2.withColumn("_in_master", F.coalesce(F.col("_in_master"), F.lit(False)))
 
 
@@ -172,7 +172,7 @@ def orphan_codes(
     never matches), grouped by code with NULL as its own group.
     """
     reduced = raw.groupBy(product).agg(F.sum(amount).alias("_a"))
-    matched = lookup_join(reduced, master.select(product, atc), [product], "inner", size_of=master)
+    matched = lookup_join(reduced, master.select(product, atc), [product], "inner")
     mapped = mapping.where(F.col(atc).isNotNull()).select(atc).distinct()
     unmapped = matched.join(mapped, [atc], "left_anti")
     out = unmapped.groupBy(atc).agg(F.count_distinct(product).alias("products"), F.sum("_a").alias("amt"))
@@ -251,7 +251,7 @@ def enrich_fact(
     without a match, NULL keys included, drop. The dimension is broadcast only
     after a count bounds it; otherwise hot keys are salted.
     """
-    out = lookup_join(fact, dim.select(*keys, *columns), keys, "inner", size_of=dim)
+    out = lookup_join(fact, dim.select(*keys, *columns), keys, "inner")
     if view:
         out.createOrReplaceTempView(view)
         return fact.sparkSession.table(view)
@@ -321,7 +321,7 @@ def classification_fanout(
     """
     by_product = raw.groupBy(product).agg(F.count("*").alias("_n"), F.sum(amount).alias("_a"))
     hits = master.select(product, atc, F.lit(True).alias("_hit"))
-    joined = lookup_join(by_product, hits, [product], "left", size_of=master)
+    joined = lookup_join(by_product, hits, [product], "left")
     per_product = joined.groupBy(product).agg(
         F.max("_n").alias("_n"),
         F.max("_a").alias("_a"),
@@ -355,7 +355,7 @@ def spelling_matches(
     known = master.where(F.col(product).isNotNull()).select(product).distinct()
     orphans = reduced.join(known, [product], "left_anti").withColumn("_key", key(F.col(product)))
     keyed_master = known.select(F.col(product).alias("master_product"), key(F.col(product)).alias("_key"))
-    matched = lookup_join(orphans, keyed_master, ["_key"], "inner", size_of=master)
+    matched = lookup_join(orphans, keyed_master, ["_key"], "inner")
     return matched.select(product, "master_product", "rows", "amt")
 
 

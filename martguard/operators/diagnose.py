@@ -228,45 +228,6 @@ def key_diff(left: DataFrame, right: DataFrame, keys: list[str], left_name: str,
     )
 
 
-def joined_key_profile(
-    fact: DataFrame, dim: DataFrame, join_keys: list[str], fact_keys: list[str]
-) -> DataFrame:
-    """:func:`key_profile` of the inner join of ``fact`` with ``dim``, keyed by ``fact_keys``.
-
-    The dimension is reduced to one row per join key with its multiplicity
-    ``m``; each fact row then stands for ``m`` joined rows, so the exploded
-    join is never built.
-    """
-    cols = list(dict.fromkeys(join_keys + fact_keys))
-    matched = lookup_join(fact.select(*cols), _dim_by_key(dim, join_keys), join_keys, "inner", size_of=dim)
-    key = [F.col(k) for k in fact_keys]
-    return matched.agg(
-        F.coalesce(F.sum("_m"), F.lit(0)).alias("total_cnt"),
-        F.count_distinct(*key).alias("distinct_cnt"),
-        F.coalesce(F.sum(F.when(any_null(fact_keys), F.col("_m"))), F.lit(0)).alias("null_key_cnt"),
-    )
-
-
-def trace_layers(profiles: list[tuple[str, DataFrame]]) -> DataFrame:
-    """Mark the first of ordered layers whose key stops being unique.
-
-    ``profiles`` pairs a layer name with its one-row :func:`key_profile`.
-    Output: ``position, layer, total_cnt, distinct_cnt, null_key_cnt, ok,
-    first_bad``; ``ok`` means no non-NULL key occurs twice.
-    """
-    rows = None
-    for position, (name, profile) in enumerate(profiles, start=1):
-        p = profile.select(
-            F.lit(position).alias("position"),
-            F.lit(name).alias("layer"),
-            F.col("total_cnt").cast("bigint").alias("total_cnt"),
-            F.col("distinct_cnt").cast("bigint").alias("distinct_cnt"),
-            F.col("null_key_cnt").cast("bigint").alias("null_key_cnt"),
-        )
-        rows = p if rows is None else rows.unionByName(p)
-    return mark_first_bad(rows)
-
-
 def mark_first_bad(rows: DataFrame) -> DataFrame:
     """Add ``ok`` and ``first_bad`` to layer profile rows (one row per layer, so the window is tiny)."""
     ok = F.col("distinct_cnt") == F.col("total_cnt") - F.col("null_key_cnt")
@@ -300,7 +261,7 @@ def dimension_layer_trace(
         F.coalesce(F.sum(F.when(~keyed, F.col("_m"))), F.lit(0)).alias("null_key_cnt"),
     )
     cols = list(dict.fromkeys(keys + fact_keys))
-    matched = lookup_join(fact.select(*cols), per_key.where(keyed), keys, "left", size_of=dim)
+    matched = lookup_join(fact.select(*cols), per_key.where(keyed), keys, "left")
     per_line = matched.groupBy(*fact_keys).agg(
         F.count("*").alias("_n"), F.coalesce(F.sum("_m"), F.lit(0)).alias("_v")
     )
@@ -350,15 +311,19 @@ def exact_copies(df: DataFrame, group_by: list[str], amount: str, columns: list[
 
     Output per group holding repeats: ``repeated`` (distinct rows that occur
     more than once), ``extra_rows`` (copies beyond the first) and
-    ``extra_amt`` (the ``amount`` those copies add; 0 when none). Whole rows
-    are grouped first, so one shuffle on the row identity does the work.
+    ``extra_amt`` (the ``amount`` those copies add; 0 when none). Rows are
+    told apart by two 64-bit hashes of all columns, so only these, the
+    grouping columns and the amount are shuffled.
     """
     cols = columns or df.columns
-    per_row = df.groupBy(*cols).agg(F.count("*").alias("_copies")).where(F.col("_copies") > 1)
+    # Hashing skips NULLs, so their positions are hashed as well.
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in cols])
+    marked = df.select(*group_by, F.col(amount).alias("_amount"), F.xxhash64(nulls, *cols).alias("_h1"), F.xxhash64(F.lit(1), nulls, *cols).alias("_h2"))
+    per_row = marked.groupBy("_h1", "_h2", *group_by, "_amount").agg(F.count("*").alias("_copies")).where("_copies > 1")
     extra = F.col("_copies") - 1
     out = per_row.groupBy(*group_by).agg(
         F.count("*").alias("repeated"),
         F.sum(extra).alias("extra_rows"),
-        F.coalesce(F.sum(F.col(amount) * extra), F.lit(0)).cast("bigint").alias("extra_amt"),
+        F.coalesce(F.sum(F.col("_amount") * extra), F.lit(0)).cast("bigint").alias("extra_amt"),
     )
     return out

@@ -11,26 +11,32 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martguard.functions import all_not_null, any_null
 
-# Lookup sides up to this many rows are broadcast (a narrow lookup row takes
-# well under 100 bytes, so the broadcast stays below about 100 MB); override
-# per session with the setting martguard.broadcast.maxRows.
+# Lookup sides up to this many rows and bytes are broadcast; override per session with
+# the settings martguard.broadcast.maxRows and martguard.broadcast.maxBytes.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 100_000_000
 
-def broadcast_limit(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get("martguard.broadcast.maxRows", None)
-    return int(value) if value else DEFAULT_BROADCAST_ROWS
+
+def _limit(df: DataFrame, name: str, default: int) -> int:
+    value = df.sparkSession.conf.get(f"martguard.broadcast.{name}", None)
+    return int(value) if value else default
 
 
 def fits_broadcast(small: DataFrame, max_rows: int | None = None) -> bool:
-    """Count at most ``max_rows + 1`` rows of ``small``; True when it fits."""
-    limit = broadcast_limit(small) if max_rows is None else max_rows
-    return small.limit(limit + 1).count() <= limit
+    """Whether ``small`` is within the row and byte limits, from one aggregate over it."""
+    width = F.lit(0)
+    for field in small.schema:
+        text = isinstance(field.dataType, (T.StringType, T.BinaryType))
+        width = width + (F.coalesce(F.octet_length(field.name), F.lit(0)) + 8 if text else F.lit(8))
+    size = small.agg(F.count("*").alias("rows"), F.coalesce(F.sum(width), F.lit(0)).alias("bytes")).first()
+    rows = _limit(small, "maxRows", DEFAULT_BROADCAST_ROWS) if max_rows is None else max_rows
+    return size["rows"] <= rows and size["bytes"] <= _limit(small, "maxBytes", DEFAULT_BROADCAST_BYTES)
 
 
 def hot_keys(big: DataFrame, keys: list[str], partitions: int | None = None) -> DataFrame:
@@ -39,16 +45,17 @@ def hot_keys(big: DataFrame, keys: list[str], partitions: int | None = None) ->
     ``_salts`` is the number of average-sized partitions the key's rows fill
     (at least 2, at most ``partitions``), so each salted slice of a hot key is
     about one partition's worth of rows however large the key. At most
-    ``partitions`` keys can pass the bar, so the list has a proven size bound:
-    it is collected once and returned as a small DataFrame to broadcast.
+    ``partitions`` keys can pass the bar, so only as many of the largest are
+    collected; the total comes from the same pass.
     """
     spark = big.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = big.where(all_not_null(keys))
-    share = keyed.count() / parts
-    counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = counts.where(F.col("_rows") > F.lit(share)).collect()
+    total = Observation("keyed_rows")
+    counts = big.where(all_not_null(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    largest = counts.observe(total, F.sum("_rows").alias("rows")).orderBy(F.desc("_rows")).limit(parts).collect()
+    share = (total.get["rows"] or 0) / parts
     schema = T.StructType([big.schema[k] for k in keys] + [T.StructField("_salts", T.LongType(), False)])
+    hot = [r for r in largest if r["_rows"] > share]
     rows = [tuple(r[k] for k in keys) + (min(parts, max(2, math.ceil(r["_rows"] / share))),) for r in hot]
     return spark.createDataFrame(rows, schema)
 
@@ -101,16 +108,12 @@ def lookup_join(
     keys: list[str],
     how: str = "inner",
     max_rows: int | None = None,
-    size_of: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``small`` on equal ``keys`` (NULL never matches).
 
-    ``small`` is broadcast when a count proves it has at most ``max_rows``
-    rows; otherwise the skew-safe shuffle path of :func:`salted_join` is used.
-    When ``small`` is derived from a table with no more rows than the table
-    (a projection or a per-key aggregate), pass the table as ``size_of``: its
-    row count bounds ``small`` and costs only a metadata read for Parquet.
+    ``small`` is broadcast when its own rows and bytes are within the limits;
+    otherwise the skew-safe shuffle path of :func:`salted_join` is used.
     """
-    if fits_broadcast(size_of if size_of is not None else small, max_rows):
+    if fits_broadcast(small, max_rows):
         return big.join(F.broadcast(small), keys, how)
     return salted_join(big, small, keys, how)

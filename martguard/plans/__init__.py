@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every job of the plan modules whose arguments are ``(spark, folder)``, by name."""
+    """Every job of the plan modules that needs only ``(spark, folder)``, by name."""
     from martguard.plans import customer, market, runs, streams, uploads
 
     found: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
@@ -17,6 +17,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            if list(inspect.signature(fn).parameters) == ["spark", "folder"]:
+            needed = [n for n, p in inspect.signature(fn).parameters.items() if p.default is p.empty]
+            if needed == ["spark", "folder"]:
                 found[name] = fn
     return dict(sorted(found.items()))

@@ -84,12 +84,12 @@ def empty_named_tables(spark: SparkSession, *names: str) -> DataFrame:
     """Empty the named managed tables, keeping their schemas, and report on each.
 
     Every name is checked first, so an unknown name or a view changes
-    nothing. Returns ``table_name`` (as given, without its database),
-    ``rows_after`` (read back) and ``schema_kept``.
+    nothing. Returns ``table_name`` as given, ``rows_after`` (read back) and
+    ``schema_kept``.
     """
     before = {n: spark.table(n).schema for n in names if spark.catalog.tableExists(n)}
     tables.truncate_tables(spark, *names)
-    rows = [(n.split(".")[-1], spark.table(n).count(), spark.table(n).schema == before[n]) for n in names]
+    rows = [(n, spark.table(n).count(), spark.table(n).schema == before[n]) for n in names]
     return spark.createDataFrame(rows, "table_name string, rows_after bigint, schema_kept boolean")
 
 
@@ -103,7 +103,7 @@ FROM order_lines o JOIN cust_dim d ON o.cust_code = d.cust_code
 
 def order_view(lines: DataFrame, dim: DataFrame) -> DataFrame:
     """Every order line joined to each of its customer's dimension rows."""
-    joined = lookup_join(lines, dim.select(*CUSTOMER_COLUMNS), KEY, "inner", size_of=dim)
+    joined = lookup_join(lines, dim.select(*CUSTOMER_COLUMNS), KEY, "inner")
     return joined.select(*ORDER_VIEW_COLUMNS)
 
 

@@ -62,10 +62,13 @@ def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, Dat
 MARKET_FACT_BUILD_SQL = CLASSIFIED_FACT_SQL
 
 
-def market_fact_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Classify every raw row and rebuild the market fact in full, partitioned by datekey."""
+def market_fact_build(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Classify every raw row and rebuild the market fact in full, partitioned by datekey.
+
+    The fact of ``database`` is replaced; without one the result goes to a new scratch database.
+    """
     raw, master, mapping = _inputs(spark, folder)
-    db = scratch_database(spark, "market_fact_build")
+    db = database or scratch_database(spark, "market_fact_build")
     return build_market_fact(raw, master, mapping, f"{db}.fct_market_sales")
 
 
@@ -194,13 +197,13 @@ ORDER BY amt_m DESC NULLS LAST, product NULLS LAST, brand NULLS LAST, manufactur
 """
 
 
-def brand_month_summary(spark: SparkSession, folder: str) -> DataFrame:
+def brand_month_summary(
+    spark: SparkSession, folder: str, month: str = CHECK_MONTH, brand: str = BRAND_PATTERN, maker: str = MAKER_PATTERN
+) -> DataFrame:
     """One brand's classified sales in one month, by product, maker, code and class, in millions."""
     raw, master, mapping = _inputs(spark, folder)
-    month = cl.filter_slice(
-        raw, equals={"datekey": CHECK_MONTH}, contains={"product": BRAND_PATTERN, "manufacturer": MAKER_PATTERN}
-    )
-    groups = cl.classified_groups(month, master, mapping, ["manufacturer"], master_columns=("brand", "atc"))
+    rows = cl.filter_slice(raw, equals={"datekey": month}, contains={"product": brand, "manufacturer": maker})
+    groups = cl.classified_groups(rows, master, mapping, ["manufacturer"], master_columns=("brand", "atc"))
     return cl.sales_summary(groups, ["product", "brand", "manufacturer", "atc", CLASS])
 
 
@@ -308,14 +311,16 @@ WHERE datekey = '{CHECK_MONTH}' AND contains(lower(product), 'cenovoka') AND sta
 """
 
 
-def sales_month_slice(spark: SparkSession, folder: str) -> DataFrame:
+def sales_month_slice(
+    spark: SparkSession, folder: str, month: str = CHECK_MONTH, brand: str = "cenovoka", maker: str = "vopiko"
+) -> DataFrame:
     """One month of raw rows for a brand and maker, patterns matched ignoring case."""
     raw = read_table(spark, folder, "rx_sales_raw")
     return cl.filter_slice(
         raw,
-        equals={"datekey": CHECK_MONTH},
-        contains={"product": "cenovoka"},
-        startswith={"manufacturer": "vopiko"},
+        equals={"datekey": month},
+        contains={"product": brand},
+        startswith={"manufacturer": maker},
         ignore_case=True,
     ).select(*RAW_COLUMNS)
 
@@ -327,11 +332,11 @@ ORDER BY product, create_date NULLS LAST, brand NULLS LAST, manufacturer NULLS L
 """
 
 
-def master_brand_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def master_brand_lookup(spark: SparkSession, folder: str, brand: str = BRAND_PATTERN) -> DataFrame:
     """The master rows of one brand in name order, so a missing variant stands out."""
     master = read_table(spark, folder, "product_master")
     order = ["product", "create_date", "brand", "manufacturer", "atc", "ingredient", "source_file"]
-    return cl.lookup_master(master, "product", BRAND_PATTERN, order).select(*MASTER_COLUMNS)
+    return cl.lookup_master(master, "product", brand, order).select(*MASTER_COLUMNS)
 
 
 MASTER_DUPLICATE_KINDS_SQL = """
@@ -470,11 +475,13 @@ ORDER BY t.datekey NULLS LAST
 """
 
 
-def month_close_checks(raw: DataFrame, master: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Per month key: orphan products and money, unclassified money, total, ratio, passed."""
-    groups = cl.classified_groups(raw, master, mapping, ["datekey"])
-    orphan = ~F.col("_in_master")
-    # An orphan matches no master row, so it stays one group row per month:
+def month_close_checks(fact: DataFrame, master: DataFrame) -> DataFrame:
+    """Per month key of a written fact: orphan products and money, unclassified money, total, ratio, passed."""
+    amounts = fact.groupBy("datekey", "product", CLASS).agg(F.sum("filled_amt").alias("_a"))
+    known = master.where(F.col("product").isNotNull()).select("product").distinct().withColumn("_known", F.lit(True))
+    groups = amounts.join(known, ["product"], "left")
+    orphan = F.col("_known").isNull()
+    # An orphan has no class, so it is one group row per month:
     # counting those rows equals a distinct count, without its extra shuffle.
     out = groups.groupBy("datekey").agg(
         F.count_if(orphan & F.col("product").isNotNull()).alias("orphan_products"),
@@ -489,19 +496,22 @@ def month_close_checks(raw: DataFrame, master: DataFrame, mapping: DataFrame) ->
     )
 
 
-def market_monthly_close(spark: SparkSession, folder: str) -> DataFrame:
+def market_monthly_close(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Monthly close: rebuild the fact, check every month, record the checks, block on failure.
 
     The month rows are appended to a check history table, and a control
     table records whether the downstream refresh is released (only when
-    every month passed). Returns the month rows as stored.
+    every month passed; see :func:`martguard.operators.gates.require_released`).
+    The checks read the fact as written. Fact, history and control table
+    live in ``database`` and last from run to run; without one they go to a new
+    scratch database. Returns the month rows as stored.
     """
     raw, master, mapping = _inputs(spark, folder)
-    db = scratch_database(spark, "market_monthly_close")
+    db = database or scratch_database(spark, "market_monthly_close")
     tables.rebuild_table(cl.classify_fact(raw, master, mapping), f"{db}.fct_market_sales", ["datekey"])
     run = uuid.uuid4().hex
     history = f"{db}.month_close_history"
-    month_close_checks(raw, master, mapping).select(F.lit(run).alias("run"), "*").write.mode("append").saveAsTable(
+    month_close_checks(spark.table(f"{db}.fct_market_sales"), master).select(F.lit(run).alias("run"), "*").write.mode("append").saveAsTable(
         history
     )
     stored = spark.table(history).where(F.col("run") == F.lit(run)).drop("run")
@@ -572,13 +582,14 @@ def warehouse_gates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def warehouse_load_gates(spark: SparkSession, folder: str) -> DataFrame:
+def warehouse_load_gates(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Run the load gates together, store the check rows, and hold back refresh on failure.
 
     The check rows are appended to a history table, and a control table
-    records for the run whether downstream refreshes are released.
+    records for the run whether downstream refreshes are released. Both live in
+    ``database``, or in a new scratch database.
     """
-    db = scratch_database(spark, "warehouse_load_gates")
+    db = database or scratch_database(spark, "warehouse_load_gates")
     run = uuid.uuid4().hex
     stored = gates.store_checks(warehouse_gates(spark, folder), f"{db}.gate_history", run)
     if gates.release_downstream(stored, f"{db}.refresh_control", run):
@@ -680,13 +691,19 @@ def orphan_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     """
     raw, master, _ = _inputs(spark, folder)
     known = master.where(F.col("product").isNotNull()).select("product").distinct()
-    orphans = raw.where(F.col("product").isNotNull()).join(known, ["product"], "left_anti")
-    out = orphans.groupBy("product").agg(
+    # One row per product and month before the join, so the hot product is one row a month.
+    by_month = raw.where(F.col("product").isNotNull()).groupBy("product", "datekey").agg(
+        F.min("loaded_at").alias("loaded_at"),
+        F.min_by("source_file", F.struct("loaded_at", "source_file")).alias("source_file"),
+        F.count("*").alias("rows"),
+        F.sum("filled_amt").alias("amt"),
+    )
+    out = by_month.join(known, ["product"], "left_anti").groupBy("product").agg(
         F.min("loaded_at").alias("first_loaded_at"),
         F.min_by("source_file", F.struct("loaded_at", "source_file")).alias("first_file"),
         F.min(F.when(parse_yyyymmdd("datekey").isNotNull(), F.col("datekey"))).alias("first_month"),
-        F.count_distinct("datekey").alias("months"),
-        F.count("*").alias("rows"),
-        F.sum("filled_amt").alias("amt"),
+        F.count("datekey").alias("months"),
+        F.sum("rows").alias("rows"),
+        F.sum("amt").alias("amt"),
     )
     return out.orderBy("first_loaded_at", "product")

@@ -24,7 +24,12 @@ RAW_COLUMNS = [
 
 
 def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table as a stream: a table stored as a folder by its part files, a single file by its name."""
     schema = read_table(spark, folder, name).schema
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory():
+        return st.read_stream(spark, path, None, schema)
     return st.read_stream(spark, folder, f"{name}.parquet", schema)
 
 

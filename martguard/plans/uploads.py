@@ -59,6 +59,7 @@ def workbook_header_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ingest_products(files: DataFrame, db: str) -> str:
+    wb.require_workbook(wb.discover_workbooks(files, PRODUCT_FOLDER), PRODUCT_FOLDER)
     rows, quarantine = wb.ingest_workbooks(files, PRODUCT_FOLDER, wb.PRODUCT_HEADERS, LOAD_DATE)
     staging = f"{db}.stg_product_master"
     rows.write.format("parquet").saveAsTable(staging)

@@ -67,13 +67,15 @@ def truncate_tables(spark: SparkSession, *names: str) -> None:
     """Empty each named table, keeping its schema.
 
     Names are bound as identifiers, never spliced into SQL. Every name is
-    checked before anything is emptied, so an unknown name or a view changes
-    nothing.
+    checked before anything is emptied, so an unknown name, a view or a table
+    whose files Spark does not manage changes nothing.
     """
     if not names:
         raise TargetError("no table named")
     for name in names:
         require_table(spark, name)
+        if spark.catalog.getTable(name).tableType != "MANAGED":
+            raise TargetError(f"{name}: is an external table")
     for name in names:
         spark.sql("TRUNCATE TABLE IDENTIFIER(:t)", args={"t": name})
 
@@ -228,6 +230,7 @@ def guarded_refresh(
         steps.append(Step(1, load_step, "Failed", f"write failed: {type(exc).__name__}"))
         return step_report(spark, steps, names)
     if not _run_checks(checks, spark.table(version), steps):
+        spark.sql("DROP TABLE IDENTIFIER(:t)", args={"t": version})
         return step_report(spark, steps, names)
     publish_view(spark, view, version)
     steps.append(Step(len(steps) + 1, publish_step, "Succeeded", f"{view} now reads {version}"))

@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martguard.session import parallelism
+from martguard.session import parallelism, scratch_dir
 from martguard.sources import xlsx
 
 # The decoder is shipped inside each task, so executors need not have this
@@ -115,7 +115,7 @@ def header_check(grid: DataFrame, declared: list[str]) -> DataFrame:
     """
     names = F.array(*[F.lit(n) for n in declared])
     header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
-    missing = F.filter(names, lambda n: ~F.array_contains(header, n))
+    missing = F.filter(names, lambda n: ~F.exists(header, lambda h: h.eqNullSafe(n)))
     repeated = F.filter(names, lambda n: F.size(F.filter(header, lambda h: h == n)) > 1)
     extra = F.array_sort(
         F.array_distinct(F.filter(header, lambda h: h.isNotNull() & ~F.array_contains(names, h)))
@@ -154,7 +154,7 @@ def bind_rows(grid: DataFrame, declared: list[str]) -> DataFrame:
     rows = grid.select("file_name", "header", F.explode("rows").alias("r"))
     bound = rows.select(
         *[
-            F.try_element_at(F.col("r.cells"), F.array_position(F.col("header"), F.lit(n)).cast("int")).alias(n)
+            F.try_element_at(F.col("r.cells"), F.nullif(F.array_position(F.col("header"), F.lit(n)), F.lit(0)).cast("int")).alias(n)
             for n in declared
         ],
         F.col("file_name").alias("source_file"),
@@ -178,6 +178,10 @@ def read_workbooks(
     """
     wanted = list(columns) + list(extra)
     checked = header_check(decode_workbooks(files), wanted).withColumn("reason", reject_reason())
+    # Written once, so that rows and quarantine don't decode every file again.
+    decoded = scratch_dir(files.sparkSession, "decoded_workbooks")
+    checked.write.parquet(decoded)
+    checked = files.sparkSession.read.schema(checked.schema).parquet(decoded)
     rows = bind_rows(checked.where("accepted"), wanted)
     return rows, checked.where(~F.col("accepted")).select("path", "file_name", "reason")
 

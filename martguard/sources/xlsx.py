@@ -21,6 +21,10 @@ REL_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}i
 STRICT_REL_ID = "{http://purl.oclc.org/ooxml/officeDocument/relationships}id"
 
 
+#: Columns that the file format allows.
+MAX_COLUMNS = 16_384
+
+
 class NotAWorkbook(ValueError):
     """The bytes are not a readable workbook with at least one sheet."""
 
@@ -119,10 +123,14 @@ def decode_first_sheet(content: bytes) -> list[tuple[int, list[str | None]]]:
         sheet_path = _first_sheet_path(z)
         strings = _shared_strings(z)
         sheet = ET.fromstring(z.read(sheet_path))
+        return _sheet_rows(sheet, strings)
     except NotAWorkbook:
         raise
-    except (zipfile.BadZipFile, ET.ParseError, KeyError, ValueError, EOFError, OSError) as exc:
+    except Exception as exc:  # a damaged file can fail at any step; it must not stop the files beside it
         raise NotAWorkbook(f"{type(exc).__name__}: {exc}") from exc
+
+
+def _sheet_rows(sheet: ET.Element, strings: list[str]) -> list[tuple[int, list[str | None]]]:
     rows: dict[int, list[str | None]] = {}
     last_row = 0
     for data in (d for d in sheet if _local(d.tag) == "sheetData"):
@@ -135,6 +143,8 @@ def decode_first_sheet(content: bytes) -> list[tuple[int, list[str | None]]]:
             for c in _children(row, "c"):
                 ref = c.get("r")
                 col = _column_index(ref) if ref else col + 1
+                if not 1 <= col <= MAX_COLUMNS:
+                    raise NotAWorkbook(f"bad cell {ref}")
                 try:
                     value = _cell_value(c, strings)
                 except (IndexError, ValueError) as exc:

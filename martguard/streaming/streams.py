@@ -36,20 +36,31 @@ class StreamPaths:
     checkpoint: str
 
 
-def read_stream(spark: SparkSession, source: str, pattern: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files named like ``pattern`` in ``source``, in arrival order, one or more per batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+def read_stream(
+    spark: SparkSession, source: str, pattern: str | None, schema: T.StructType, bytes_per_batch: str | None = None
+) -> DataFrame:
+    """Parquet files in ``source`` in arrival order, all of them or those named like ``pattern``.
+
+    A batch takes every file that has arrived, or about ``bytes_per_batch`` (such as ``"50g"``).
+    """
+    reader = spark.readStream.schema(schema)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(source)
+
+
+#: Tasks over which the rows of one key are spread when a lookup is too large to broadcast.
+STREAM_SALTS = 16
 
 
 def _lookup(stream: DataFrame, static: DataFrame, keys: list[str], how: str) -> DataFrame:
     if fits_broadcast(static):
         return stream.join(F.broadcast(static), keys, how)
-    return stream.join(static, keys, how)
+    row = F.pmod(F.xxhash64(*stream.columns), F.lit(STREAM_SALTS)).cast("int")
+    copies = static.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
+    return stream.withColumn("_salt", row).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def _run(queries: list) -> None:

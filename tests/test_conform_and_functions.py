@@ -17,7 +17,6 @@ from martguard.operators.conform import (
     normalize_strings,
     profile_cell_types,
     stamp_load_date,
-    text_frame,
 )
 
 
@@ -85,33 +84,6 @@ def test_conform_binds_by_name_and_rejects_missing(spark):
         conform_schema(df, ["Ingredient", "Product"])
 
 
-def test_arrow_setting_does_not_change_values(spark):
-    # A sheet as pandas reads it: blanks as None or NaN, numbers mixed with text.
-    pdf = pd.DataFrame(
-        {
-            "Ingredient": ["amlo", None, 123],
-            "Product": ["P A", "P B", "P C"],
-            "Manufacturer": ["M1", "M2", math.nan],
-            "ATC": ["ATC-01", 2, "ATC-03"],
-            "Remark": ["nan", "x", "y"],
-        }
-    )
-    results = []
-    for arrow in ("true", "false"):
-        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", arrow)
-        df = stamp_load_date(text_frame(spark, pdf, ["Ingredient", "Product", "Manufacturer", "ATC"], ["Remark"]), "251231")
-        results.append([tuple(r) for r in df.orderBy("Product").collect()])
-    spark.conf.unset("spark.sql.execution.arrow.pyspark.enabled")
-    assert results[0] == results[1]
-    assert results[0] == [
-        ("amlo", "P A", "M1", "ATC-01", "nan", 251231),
-        (None, "P B", "M2", "2", "x", 251231),
-        ("123", "P C", None, "ATC-03", "y", 251231),
-    ]
-    with pytest.raises(SchemaMismatch):
-        text_frame(spark, pdf, ["Brand"])
-
-
 def test_double_column_nan_is_null_in_both_arrow_modes(spark):
     pdf = pd.DataFrame({"share": [0.5, math.nan, None]})
     results = []

@@ -1,8 +1,4 @@
-"""Dimension loads: accumulation from appends, detection, repair by full refresh, guarded publish.
-
-The rows are built here: 200 customers and 2,000 order lines, plus odd rows
-(NULL codes, trailing blanks).
-"""
+"""Dimension loads: accumulation from appends, detection, repair by full refresh, guarded publish."""
 
 from __future__ import annotations
 
@@ -14,22 +10,24 @@ from martguard.operators import gates
 from martguard.session import scratch_database
 from martguard.sources import tables
 
-CUSTOMERS = 200
-LINES = 2_000
+# Made-up pharmacies, each visited twelve times; the price depends on the visit.
+CODES = [f"K{number:03d}" for number in range(120)]
+DISTRICTS = ["Jung-gu", "Mapo", "Yeonje"]
+PRICES = [4_500, 12_000, 700, 28_900, 3_150]
+CUSTOMERS = len(CODES)
+LINES = 12 * CUSTOMERS
 
 
 @pytest.fixture(scope="module")
 def stage(spark):
-    rows = [(f"C{i:05d}", f"CUSTOMER-{i:05d}", f"R{i % 4 + 1}") for i in range(1, CUSTOMERS + 1)]
+    rows = [(code, f"{DISTRICTS[i % 3]} 약국 {i // 3}", DISTRICTS[i % 3]) for i, code in enumerate(CODES)]
     return spark.createDataFrame(rows, "cust_code string, cust_name string, region string")
 
 
 @pytest.fixture(scope="module")
 def lines(spark):
-    rows = []
-    for i in range(1, LINES + 1):
-        qty = i % 20 + 1
-        rows.append((f"O{i:07d}", f"C{i % CUSTOMERS + 1:05d}", qty, qty * (1000 + i % 49 * 1000)))
+    visits = [(code, visit, 1 + (visit + i) % 7) for i, code in enumerate(CODES) for visit in range(12)]
+    rows = [(f"{code}-{visit}", code, packs, packs * PRICES[visit % 5]) for code, visit, packs in visits]
     return spark.createDataFrame(rows, "order_no string, cust_code string, qty bigint, amt bigint")
 
 
@@ -190,7 +188,7 @@ def test_guarded_refresh_write_failing_midway_keeps_old_rows(spark, stage):
     tables.publish_view(spark, view, v0)
     # The last customer's row makes the write fail after other rows were already written.
     broken = stage.withColumn(
-        "cust_name", F.when(F.col("cust_code") == f"C{CUSTOMERS:05d}", F.raise_error("disk lost")).otherwise(F.col("cust_name"))
+        "cust_name", F.when(F.col("cust_code") == CODES[-1], F.raise_error("disk lost")).otherwise(F.col("cust_name"))
     )
     checks = [("key_unique", lambda v: gates.check_key_unique(v, ["cust_code"], "dim"))]
     report = tables.guarded_refresh(broken, view, checks).orderBy("seq").collect()
@@ -246,13 +244,19 @@ def test_release_row_blocks_downstream_on_any_failed_check(spark, stage):
         gates.require_passed(gates.union_checks(ok, bad))
 
 
-def test_layer_trace_view_row_matches_the_joined_profile(spark, stage, lines):
-    dim = stage.unionByName(stage.where(F.col("cust_code") < "C00010"))
+def test_layer_trace_marks_the_layer_that_repeats_keys(spark, stage, lines):
+    dim = stage.unionByName(stage.where(F.col("cust_code") < "K009"))
     trace = {r["layer"]: r for r in dg.dimension_layer_trace(stage, dim, lines, ["cust_code"], ["order_no"]).collect()}
-    joined = dg.joined_key_profile(lines, dim, ["cust_code"], ["order_no"]).first()
-    view = trace["view"]
-    assert (view["total_cnt"], view["distinct_cnt"], view["null_key_cnt"]) == (
-        joined["total_cnt"], joined["distinct_cnt"], joined["null_key_cnt"]
-    )
+    view = lines.join(dim, "cust_code").agg(F.count("*"), F.count_distinct("order_no")).first()
+    assert (trace["view"]["total_cnt"], trace["view"]["distinct_cnt"], trace["view"]["null_key_cnt"]) == (*view, 0)
     assert [r["layer"] for r in sorted(trace.values(), key=lambda r: r["position"]) if r["first_bad"]] == ["dim"]
     assert trace["fact"]["ok"] and not trace["view"]["ok"]
+
+
+def test_an_external_table_stops_emptying_before_it_starts(spark, stage, target, tmp_path):
+    tables.append_table(stage, target)
+    outside = target + "_outside"
+    stage.write.option("path", str(tmp_path / "outside")).saveAsTable(outside)
+    with pytest.raises(tables.TargetError, match="external"):
+        tables.truncate_tables(spark, target, outside)
+    assert spark.table(target).count() == CUSTOMERS

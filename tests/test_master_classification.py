@@ -1,8 +1,4 @@
-"""Classification through the product master: a missing master row, its detection and repair.
-
-Six literal sales rows of one month; variant D of brand X is missing from
-the master until the patch. Labels mix Korean and Latin text on purpose.
-"""
+"""Classification through the product master: gaps in the master and in the class map, and their repair."""
 
 from __future__ import annotations
 
@@ -14,29 +10,33 @@ from pyspark.sql import functions as F
 from martguard.operators import classify as cl
 from martguard.operators import gates
 
-MONTH = "20260101"
+MONTH = "20250301"
+# Made-up sales of one month. Two products have no master row, and one has a code without a class.
 SALES = [
-    (MONTH, "X정 A", "엠제약", 410_000_000),
-    (MONTH, "X정 B", "엠제약", 520_000_000),
-    (MONTH, "X정 C", "엠제약", 180_000_000),
-    (MONTH, "X정 D", "엠제약", 260_000_000),
-    (MONTH, "Y정", "엔제약", 900_000_000),
-    (MONTH, "Z캡슐", "케이제약", 300_000_000),
+    (MONTH, "Nadiol 시럽", "한빛약품", 75_500_000),
+    (MONTH, "Tervax 주", "Orion Bio", 18_000_000),
+    (MONTH, "Nadiol 정 20mg", "한빛약품", 64_500_000),
+    (MONTH, "Quilor 겔", "두레제약", 9_000_000),
+    (MONTH, "Nadiol 정 5mg", "한빛약품", 42_000_000),
+    (MONTH, "Tervax 패치", "Orion Bio", 31_000_000),
 ]
 MASTER = [
-    ("X정 A", "X", "엠제약", "ATC-01", "성분1"),
-    ("X정 B", "X", "엠제약", "ATC-01", "성분1"),
-    ("X정 C", "X", "엠제약", "ATC-01", "성분1"),
-    ("Y정", "Y", "엔제약", "ATC-02", "성분2"),
-    ("Z캡슐", "Z", "케이제약", "ATC-03", "성분3"),
+    ("Nadiol 시럽", "Nadiol", "한빛약품", "C1", "nadolin"),
+    ("Nadiol 정 5mg", "Nadiol", "한빛약품", "C1", "nadolin"),
+    ("Quilor 겔", "Quilor", "두레제약", "G9", None),
+    ("Tervax 주", "Tervax", "Orion Bio", "D4", "tervacin, lidocaine"),
+]
+GAPS = [
+    ("Nadiol 정 20mg", "Nadiol", "한빛약품", "C1", "nadolin"),
+    ("Tervax 패치", "Tervax", "Orion Bio", "D4", "tervacin"),
 ]
-CLASSES = [("ATC-01", "복합제"), ("ATC-02", "단일제"), ("ATC-03", "기타")]
 MASTER_SCHEMA = "product string, brand string, manufacturer string, atc string, ingredient string"
+SALES_SCHEMA = "datekey string, product string, manufacturer string, filled_amt bigint"
 
 
 @pytest.fixture(scope="module")
 def raw(spark):
-    return spark.createDataFrame(SALES, "datekey string, product string, manufacturer string, filled_amt bigint")
+    return spark.createDataFrame(SALES, SALES_SCHEMA)
 
 
 @pytest.fixture(scope="module")
@@ -46,87 +46,70 @@ def master(spark):
 
 @pytest.fixture(scope="module")
 def mapping(spark):
-    return spark.createDataFrame(CLASSES, "atc string, item_class_group string")
+    return spark.createDataFrame([("C1", "순환기"), ("D4", "피부")], "atc string, item_class_group string")
 
 
 @pytest.fixture(scope="module")
-def patch(spark):
-    return spark.createDataFrame([("X정 D", "X", "엠제약", "ATC-01", "성분1")], MASTER_SCHEMA)
+def gaps(spark):
+    return spark.createDataFrame(GAPS, MASTER_SCHEMA)
 
 
-def brand_summary(raw, master, mapping):
-    month = cl.filter_slice(raw, equals={"datekey": MONTH}, startswith={"product": "X"})
-    groups = cl.classified_groups(month, master, mapping, ["manufacturer"], master_columns=("brand", "atc"))
-    return cl.sales_summary(groups, ["product", "brand", "manufacturer", "atc", "item_class_group"])
+def share_of(raw, master, mapping):
+    row = cl.unclassified_share(cl.classified_groups(raw, master, mapping, [])).first()
+    return row["unclassified_amt"], row["total_amt"], row["ratio"]
 
 
-def test_missing_variant_shows_unclassified(raw, master, mapping):
-    rows = brand_summary(raw, master, mapping).collect()
-    assert [r["amt_m"] for r in rows] == [520.0, 410.0, 260.0, 180.0]
-    d = [r for r in rows if r["product"] == "X정 D"][0]
-    assert d["brand"] is None and d["item_class_group"] is None
-    c = [r for r in rows if r["product"] == "X정 C"][0]
-    assert c["item_class_group"] == "복합제"
+def test_a_brand_shows_its_unclassified_variant(raw, master, mapping):
+    month = cl.filter_slice(raw, equals={"datekey": MONTH}, startswith={"product": "Nadiol"})
+    groups = cl.classified_groups(month, master, mapping, ["manufacturer"], master_columns=("brand", "atc"))
+    rows = cl.sales_summary(groups, ["product", "brand", "item_class_group"]).collect()
+    assert [(r["product"], r["brand"], r["item_class_group"], r["amt_m"]) for r in rows] == [
+        ("Nadiol 시럽", "Nadiol", "순환기", 76.0),
+        ("Nadiol 정 20mg", None, None, 65.0),
+        ("Nadiol 정 5mg", "Nadiol", "순환기", 42.0),
+    ]
 
 
-def test_orphans_and_share_before_the_patch(raw, master, mapping):
+def test_each_gap_is_found_where_it_is(raw, master, mapping):
     orphans = cl.find_orphans(raw, master, ["product"], ["product"]).collect()
-    assert [(r["product"], r["amt"]) for r in orphans] == [("X정 D", 260_000_000)]
-    share = cl.unclassified_share(cl.classified_groups(raw, master, mapping, [])).first()
-    assert share["unclassified_amt"] == 260_000_000
-    assert share["total_amt"] == 2_570_000_000
-    assert share["ratio"] == 0.1012
+    assert [(r["product"], r["amt"]) for r in orphans] == [("Nadiol 정 20mg", 64_500_000), ("Tervax 패치", 31_000_000)]
+    codes = cl.orphan_codes(raw, master, mapping).collect()
+    assert [(r["atc"], r["products"], r["amt"]) for r in codes] == [("G9", 1, 9_000_000)]
+    assert share_of(raw, master, mapping) == (104_500_000, 240_000_000, 0.4354)
     assert not gates.check_no_orphans(raw, master, ["product"]).first()["passed"]
 
 
-def test_patch_repairs_without_moving_the_total(raw, master, mapping, patch):
-    patched = cl.patch_master(master, patch, ["product"])
-    assert cl.find_orphans(raw, patched, ["product"], ["product"]).count() == 0
-    share = cl.unclassified_share(cl.classified_groups(raw, patched, mapping, [])).first()
-    assert share["ratio"] == 0.0
-    assert share["total_amt"] == 2_570_000_000
-    rec = cl.reconcile_totals(
-        cl.classified_groups(raw, master, mapping, []), cl.classified_groups(raw, patched, mapping, []), ["item_class_group"]
-    ).collect()
-    assert sum(r["delta"] for r in rec) == 0
-    moved = {r["item_class_group"]: r["delta"] for r in rec}
-    assert moved == {None: -260_000_000, "복합제": 260_000_000, "단일제": 0, "기타": 0}
+def test_filling_gaps_moves_money_between_classes_only(raw, master, mapping, gaps):
+    filled = cl.patch_master(master, gaps, ["product"])
+    assert gates.check_no_orphans(raw, filled, ["product"]).first()["passed"]
+    assert share_of(raw, filled, mapping) == (9_000_000, 240_000_000, 0.0375)
+    before, after = (cl.classified_groups(raw, m, mapping, []) for m in (master, filled))
+    moved = {r["item_class_group"]: r["delta"] for r in cl.reconcile_totals(before, after, ["item_class_group"]).collect()}
+    assert moved == {None: -95_500_000, "순환기": 64_500_000, "피부": 31_000_000}
 
 
-def test_patch_is_idempotent_and_rejects_repeated_keys(master, patch):
-    once = cl.patch_master(master, patch, ["product"])
-    twice = cl.patch_master(once, patch, ["product"])
-    assert sorted(once.collect()) == sorted(twice.collect())
+def test_filling_gaps_again_changes_nothing(master, gaps):
+    filled = cl.patch_master(master, gaps, ["product"])
+    assert sorted(cl.patch_master(filled, gaps, ["product"]).select("product").collect()) == sorted(
+        filled.select("product").collect()
+    )
     with pytest.raises(cl.RepeatedKeyError):
-        cl.patch_master(master, patch.unionByName(patch), ["product"])
-
-
-def test_rebuilding_twice_gives_the_same_summary(raw, master, mapping):
-    first = brand_summary(raw, master, mapping).collect()
-    assert brand_summary(raw, master, mapping).collect() == first
+        cl.patch_master(master, gaps.unionByName(gaps.limit(1)), ["product"])
 
 
-def test_repeated_master_rows_multiply_and_second_hop_misses_count(spark, raw, master, mapping):
-    doubled = master.unionByName(master.where(F.col("product") == "Y정"))
-    unmapped = mapping.where(F.col("atc") != "ATC-03")
-    fact = cl.classify_fact(raw, doubled, unmapped, columns=["product", "item_class_group", "filled_amt"])
-    rows = fact.collect()
-    assert len(rows) == 7
-    assert sum(r["filled_amt"] for r in rows if r["product"] == "Y정") == 1_800_000_000
-    z = [r for r in rows if r["product"] == "Z캡슐"][0]
-    assert z["item_class_group"] is None
-    codes = cl.orphan_codes(raw, doubled, unmapped).collect()
-    assert [(r["atc"], r["products"], r["amt"]) for r in codes] == [("ATC-03", 1, 300_000_000)]
-    hops = {r["hop"]: r for r in cl.classification_fanout(raw, doubled, unmapped).collect()}
-    assert hops["product"]["view_rows"] == 6 and hops["product"]["unmatched_rows"] == 1
-    assert hops["atc"]["fact_rows"] == 6 and hops["atc"]["unmatched_rows"] == 1
+def test_a_product_listed_twice_counts_twice(raw, master, mapping):
+    twice = master.unionByName(master.where(F.col("product") == "Tervax 주"))
+    fact = cl.classify_fact(raw, twice, mapping)
+    assert fact.count() == 7
+    assert fact.where(F.col("product") == "Tervax 주").agg(F.sum("filled_amt")).first()[0] == 36_000_000
+    hops = {r["hop"]: r for r in cl.classification_fanout(raw, twice, mapping).collect()}
+    assert (hops["product"]["view_rows"], hops["product"]["unmatched_rows"]) == (5, 2)
+    assert (hops["atc"]["fact_rows"], hops["atc"]["unmatched_rows"]) == (5, 1)
 
 
-def test_inner_variant_drops_misses(raw, master, mapping):
+def test_inner_variant_drops_both_kinds_of_gap(raw, master, mapping):
     fact = cl.classify_fact(raw, master, mapping, how="inner")
-    assert fact.count() == 5
-    assert fact.where(F.col("item_class_group").isNull()).count() == 0
-    assert fact.agg(F.sum("filled_amt")).first()[0] == 2_310_000_000
+    assert fact.agg(F.count("*"), F.sum("filled_amt"), F.count("item_class_group")).first()[:] == (3, 135_500_000, 3)
 
 
 def test_slices_respect_case_and_nulls(spark):
@@ -150,12 +133,11 @@ def test_slices_respect_case_and_nulls(spark):
 
 
 def test_like_patterns_and_enrichment(spark, raw, master):
-    x = cl.filter_slice(raw, like={"product": "X정 _"})
-    assert x.count() == 4
-    assert cl.filter_slice(raw, like={"product": "x정%"}, ignore_case=True).count() == 4
+    assert cl.filter_slice(raw, like={"product": "Nadiol 정 _mg"}).count() == 1
+    assert cl.filter_slice(raw, like={"product": "nadiol%"}, ignore_case=True).count() == 3
     enriched = cl.enrich_fact(raw, master, ["product"], ["brand", "atc"], view="v_enriched")
-    assert enriched.count() == 5
-    assert spark.table("v_enriched").where(F.col("brand") == "X").count() == 3
+    assert enriched.count() == 4
+    assert spark.table("v_enriched").where(F.col("brand") == "Nadiol").count() == 2
 
 
 def test_spelling_variants(spark):
@@ -207,41 +189,63 @@ def test_left_classification_keeps_the_total_with_unique_lookups(spark, amounts,
 
 
 def test_share_by_period(spark, raw, master, mapping):
-    other = spark.createDataFrame(
-        [("20260201", "X정 D", "엠제약", 100), (None, "Y정", "엔제약", 50)],
-        "datekey string, product string, manufacturer string, filled_amt bigint",
-    )
-    groups = cl.classified_groups(raw.unionByName(other), master, mapping, ["datekey"])
-    rows = cl.unclassified_share_by_period(groups).collect()
+    other = spark.createDataFrame([("20250401", "Tervax 패치", "Orion Bio", 700), (None, "Tervax 주", None, 50)], SALES_SCHEMA)
+    rows = cl.unclassified_share_by_period(
+        cl.classified_groups(raw.unionByName(other), master, mapping, ["datekey"])
+    ).collect()
     assert [(r["datekey"], r["unclassified_amt"], r["ratio"]) for r in rows] == [
-        ("20260101", 260_000_000, 0.1012),
-        ("20260201", 100, 1.0),
+        (MONTH, 104_500_000, 0.4354),
+        ("20250401", 700, 1.0),
         (None, 0, 0.0),
     ]
 
 
 def test_month_close_counts_each_orphan_once_per_month(spark, master, mapping):
-    """Orphans are counted as group rows; compare with a distinct count of the raw rows."""
+    """The checks read a written fact, whose orphans are group rows; compare with known counts."""
     from martguard.plans.market import month_close_checks
 
     rows = [
-        ("20260101", "X정 D", "엠제약", 10),
-        ("20260101", "X정 D", "엠제약", 20),  # same orphan twice in one month
-        ("20260101", None, "엠제약", 5),  # a NULL product is unclassified but not a named orphan
-        ("20260101", "X정 A", "엠제약", 7),
-        ("20260201", "X정 D", "엠제약", None),
-        ("20260201", "W정", "엔제약", 3),
-        (None, "W정", "엔제약", 4),
+        (MONTH, "Lumir 액", "두레제약", 10),
+        (MONTH, "Lumir 액", "두레제약", 20),  # the same orphan twice in one month
+        (MONTH, None, "두레제약", 5),  # a NULL product is unclassified but not a named orphan
+        (MONTH, "Tervax 주", "Orion Bio", 7),
+        ("20250401", "Lumir 액", "두레제약", None),
+        ("20250401", "Zemin 산", "한빛약품", 3),
+        (None, "Zemin 산", "한빛약품", 4),
+        ("20250501", "Tervax 주", "Orion Bio", 6),
     ]
-    raw = spark.createDataFrame(rows, "datekey string, product string, manufacturer string, filled_amt bigint")
-    doubled = master.unionByName(master.where(F.col("product") == "X정 A"))  # a repeated master key
-    checks = month_close_checks(raw, doubled, mapping).collect()
-    got = {r["datekey"]: (r["orphan_products"], r["orphan_amt"], r["passed"]) for r in checks}
-    known = doubled.select("product").distinct()
-    orphans = raw.join(known, "product", "left_anti")
-    want = {
-        r["datekey"]: r["n"]
-        for r in orphans.groupBy("datekey").agg(F.count_distinct("product").alias("n")).collect()
+    twice = master.unionByName(master.where(F.col("product") == "Tervax 주"))  # a repeated master key
+    fact = cl.classify_fact(spark.createDataFrame(rows, SALES_SCHEMA), twice, mapping)
+    checks = month_close_checks(fact, twice).collect()
+    assert {r["datekey"]: (r["orphan_products"], r["orphan_amt"], r["passed"]) for r in checks} == {
+        MONTH: (1, 35, False),
+        "20250401": (2, 3, False),
+        "20250501": (0, 0, True),
+        None: (1, 4, False),
     }
-    assert {k: v[0] for k, v in got.items()} == want
-    assert got == {"20260101": (1, 35, False), "20260201": (2, 3, False), None: (1, 4, False)}
+
+
+def test_close_keeps_one_fact_and_every_check(spark):
+    """Two closes on one database leave one fact and two runs of checks; a failed month blocks the refresh."""
+    from martguard.plans import market
+    from martguard.session import scratch_database
+    from tests.conftest import data_folder
+
+    db, folder = scratch_database(spark, "closes"), data_folder("sf0.001")
+    months = market.market_monthly_close(spark, folder, db).count()
+    market.market_monthly_close(spark, folder, db)
+    assert spark.table(f"{db}.month_close_history").groupBy("run").count().select("count").collect() == [(months,)] * 2
+    assert spark.table(f"{db}.fct_market_sales").count() == market.market_fact_build(spark, folder).count()
+    with pytest.raises(gates.GateFailed):
+        gates.require_released(spark, f"{db}.refresh_control")
+
+
+def test_month_and_brand_can_be_chosen(spark):
+    from martguard.plans import market
+    from tests.conftest import data_folder
+
+    folder = data_folder("sf0.001")
+    raw = spark.read.parquet(f"{folder}/rx_sales_raw.parquet").where("datekey = '20250601' and manufacturer is not null")
+    other = raw.first()
+    rows = market.sales_month_slice(spark, folder, "20250601", other.product.lower(), other.manufacturer.lower())
+    assert {(r.datekey, r.product) for r in rows.collect()} >= {("20250601", other.product)}

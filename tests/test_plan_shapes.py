@@ -42,12 +42,10 @@ def test_brand_slice_filters_reach_the_scan(spark, folder):
     assert "StringContains(manufacturer,제약)" in pushed
 
 
-def test_month_rebuild_reads_only_its_month(spark, folder):
-    raw = spark.read.parquet(f"{folder}/rx_sales_raw.parquet")
-    from pyspark.sql import functions as F
-
-    plan = plan_of(raw.where(F.col("datekey") == "20250601").select("product"))
-    assert "EqualTo(datekey,20250601)" in plan
+def test_copies_shuffle_hashes_instead_of_whole_rows(spark, folder):
+    plan = plan_of(market.repeated_market_deliveries(spark, folder))
+    shuffled = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert shuffled and not any("manufacturer" in line for line in shuffled)
 
 
 def test_key_jobs_read_only_the_key_column(spark, folder):

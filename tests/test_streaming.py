@@ -158,3 +158,15 @@ def test_order_view_stream_replays_a_batch_in_place(spark):
     got = sorted((r["order_no"], r["line_no"], r["cust_name"]) for r in spark.read.parquet(paths.output).collect())
     assert got == [("O1", 1, "n1"), ("O1", 1, "n1"), ("O2", 1, "n2"), ("O2", 1, "n2")]
     assert spark.read.parquet(paths.output).where(F.col("cust_code").isNull()).count() == 0
+
+
+def test_streams_read_tables_stored_as_part_files(spark, tmp_path):
+    from martguard.plans import streams
+    from tests.conftest import data_folder
+
+    for name in ("rx_sales_raw", "order_lines", "product_master", "atc_class_map", "cust_dim"):
+        table = spark.read.parquet(f"{data_folder('sf0.001')}/{name}.parquet")
+        table.repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (streams.rx_sales_stream_ingest, streams.orphan_watch_stream, streams.order_view_stream, streams.unclassified_share_stream):
+        whole = job(spark, data_folder("sf0.001"))
+        assert sorted(map(repr, job(spark, str(tmp_path)).collect())) == sorted(map(repr, whole.collect())), job.__name__

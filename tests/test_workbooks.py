@@ -215,3 +215,50 @@ def test_decoder_handles_rich_text_booleans_formulas_and_errors():
         z.writestr("xl/sharedStrings.xml", sst)
     rows = decode_first_sheet(buf.getvalue())
     assert rows == [(1, ["제품", "TRUE", "calc", "#N/A", None, "45292"]), (2, ["Rich "])]
+
+
+def damage(content: bytes, part: str, change) -> bytes:
+    """The workbook with one part changed."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as old, zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as new:
+        for name in old.namelist():
+            data = old.read(name)
+            new.writestr(name, change(data) if name.endswith(part) else data)
+    return out.getvalue()
+
+
+def test_a_damaged_workbook_does_not_stop_the_others(spark):
+    # Deliberately damaged copies of one made-up workbook, and one whose header has a blank cell instead of a name.
+    header = ["Ingredient", "Product", "Brand", "Manufacturer", "ATC"]
+    good = make_xlsx([[header, ["a", "P1", "B", "M", "X1"]]])
+    packed = bytearray(damage(good, "-", bytes))
+    entry = packed.index(b"sheet1.xml") + len("sheet1.xml")
+    packed[entry + 4 : entry + 24] = b"\xff" * 20
+    locked = bytearray(good)
+    with zipfile.ZipFile(io.BytesIO(good)) as z:
+        for info in z.infolist():
+            locked[info.header_offset + 6] |= 1
+    at = locked.find(b"PK\x01\x02")
+    while at >= 0:
+        locked[at + 8] |= 1
+        at = locked.find(b"PK\x01\x02", at + 4)
+    contents = {
+        "blank.xlsx": make_xlsx([[[None, *header[1:]], ["a", "P2", "B", "M", "X1"]]]),
+        "cell.xlsx": damage(good, "sheet1.xml", lambda data: data.replace(b'r="A1"', b'r="11"')),
+        "good.xlsx": good,
+        "locked.xlsx": bytes(locked),
+        "packed.xlsx": bytes(packed),
+    }
+    files = spark.createDataFrame(
+        [(f"/in/{name}", name, bytearray(data)) for name, data in contents.items()],
+        "path string, file_name string, content binary",
+    )
+    rows, quarantine = wb.read_workbooks(files, header)
+    assert [r["Product"] for r in rows.collect()] == ["P1"]
+    reasons = {r["file_name"]: r["reason"] for r in quarantine.collect()}
+    assert reasons == {
+        "blank.xlsx": "missing headers: Ingredient",
+        "cell.xlsx": "unreadable",
+        "locked.xlsx": "unreadable",
+        "packed.xlsx": "unreadable",
+    }
