@@ -7,6 +7,9 @@ occurs more than once go on. Sampled splitters range-partition them by leading t
 each bucket sorts its suffixes by token, then by the fingerprint of the rest, and equal
 neighbours are repeats. A splitter never parts equal tokens, so buckets need no
 comparison with each other.
+
+Of exact copies of a text only the one with the smallest id is cut into suffixes: every string
+of the others starts earlier in it, and it holds all that later texts can repeat.
 """
 
 from __future__ import annotations
@@ -80,8 +83,10 @@ def cut_suffixes(batches: Batches) -> Batches:
             rows: dict[str, list] = {"token": [], "doc_id": [], "start": [], "suffix": []}
             for doc_id, text, spans, tokens in zip(*(block.column(c) for c in ("doc_id", "text", "spans", "tokens")), strict=True):
                 raw = text.as_buffer().to_pybytes()
-                own = spans.values.to_numpy()
-                rows["token"].append(tokens.values.to_numpy())
+                own, leading = spans.values.to_numpy(), tokens.values.to_numpy()
+                fits = (own >> 8) + (own & 255) + LENGTH <= len(raw)
+                own = own[fits]
+                rows["token"].append(leading[fits])
                 rows["doc_id"].append(np.full(len(own), doc_id.as_py()))
                 rows["start"].append(own >> 8)
                 rows["suffix"] += [raw[s >> 8 : (s >> 8) + (s & 255) + LENGTH] for s in own.tolist()]
@@ -93,6 +98,8 @@ def repeats_among(table: pa.Table) -> pa.RecordBatch:
     """``doc_id, start, stop``: the stretches covered by strings that also start earlier, among suffixes of some tokens."""
     ids, starts = table["doc_id"].to_numpy(), table["start"].to_numpy()
     order = np.lexsort((starts, ids))
+    # Rows that repeat a document bring the same places again.
+    order = order[np.append(True, (np.diff(ids[order]) != 0) | (np.diff(starts[order]) != 0))]
     ids, starts, tokens = ids[order], starts[order], table["token"].to_numpy()[order].view(U64)
     suffixes = table["suffix"].take(pa.array(order)).combine_chunks()
     sizes = suffix_sizes(suffixes)
@@ -175,14 +182,18 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept`` for every row of ``documents`` (``doc_id, text``).
 
     A byte is removed if a string of 100 bytes that covers it also starts earlier: in a document with
-    a smaller ``doc_id`` or before it in the same one. NULL is an empty text. ``doc_id`` must not
-    be repeated; rows without one keep their whole text.
+    a smaller ``doc_id`` or before it in the same one. NULL is an empty text. Rows that repeat a
+    document, id and text, all get its result; an id must not stand for different texts. Rows
+    without an id keep their whole text.
     """
     texts = documents.select("doc_id", "text").where("doc_id is not null")
-    tokens = texts.mapInArrow(leading_tokens, "token long, doc_id long, span long")
+    originals = texts.groupBy(F.sha2("text", 256)).agg(F.min("doc_id").alias("own_id")).select("own_id")
+    tokens = texts.join(originals, F.col("doc_id") == F.col("own_id"), "left_semi").mapInArrow(
+        leading_tokens, "token long, doc_id long, span long"
+    )
     often = tokens.groupBy("token").count().where("count > 1").select("token")
     tied = tokens.join(often, "token").groupBy(F.col("doc_id").alias("tied_id"))
-    tied = tied.agg(F.collect_list(F.struct("span", "token")).alias("tied"))
+    tied = tied.agg(F.collect_set(F.struct("span", "token")).alias("tied"))
     suffixes = (
         texts.join(tied, F.col("doc_id") == F.col("tied_id"))
         .select("doc_id", "text", F.col("tied.span").alias("spans"), F.col("tied.token").alias("tokens"))
@@ -191,7 +202,12 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     buckets = suffixes.repartitionByRange("token").sortWithinPartitions("token")
     found = buckets.mapInArrow(sort_bucket, "doc_id long, start long, stop long")
     repeats = found.groupBy(F.col("doc_id").alias("own_id")).agg(F.collect_list(F.struct("start", "stop")).alias("repeats"))
-    marked = texts.join(repeats, F.col("doc_id") == F.col("own_id"), "left").select("doc_id", "text", "repeats")
+    known = originals.join(repeats, "own_id", "left")
+    n_bytes = F.octet_length("text").cast("long")
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), n_bytes.alias("stop")))
+    marked = texts.join(known, F.col("doc_id") == F.col("own_id"), "left").select(
+        "doc_id", "text", F.when(F.col("own_id").isNull() & (n_bytes >= LENGTH), whole).otherwise(F.col("repeats")).alias("repeats")
+    )
     others = documents.where("doc_id is null").select("doc_id", "text")
     return marked.unionByName(others, allowMissingColumns=True).mapInArrow(
         cut_repeats, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"

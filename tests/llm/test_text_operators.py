@@ -85,6 +85,16 @@ def test_repeated_strings_equal_a_scan_in_order(corpus, empty):
     assert repeated_text.remove_repeats(empty).count() == 0
 
 
+def test_repeated_rows_and_copies_keep_one_text(spark):
+    text = " ".join(prose(4, 80))
+    rows = [(3, text), (3, text), (5, text), (6, "short"), (7, "short"), (None, text)]
+    found = repeated_text.remove_repeats(spark.createDataFrame(rows, TEXTS)).collect()
+    size = len(text.encode())
+    assert sorted((r.doc_id or 0, r.n_removed, r.n_spans) for r in found) == [
+        (0, 0, 0), (3, 0, 0), (3, 0, 0), (5, size, 1), (6, 0, 0), (7, 0, 0)
+    ]
+
+
 @pytest.mark.parametrize("limit", [word_bpe.TABLE_WORDS, 5, 0])
 def test_word_ids_equal_the_library(corpus, limit):
     definition = word_bpe.tokenizer_definition(os.environ["TOKENIZER_DIR"])
