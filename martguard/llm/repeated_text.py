@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martguard.llm.textbytes import BLOCK_BYTES, BYTE_CODES, U64, blocks, mix, powers, text_buffers
@@ -191,8 +191,10 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     tokens = texts.join(originals, F.col("doc_id") == F.col("own_id"), "left_semi").mapInArrow(
         leading_tokens, "token long, doc_id long, span long"
     )
-    often = tokens.groupBy("token").count().where("count > 1").select("token")
-    tied = tokens.join(often, "token").groupBy(F.col("doc_id").alias("tied_id"))
+    # A token occurs more than once if it has a neighbour among its own rows.
+    own = Window.partitionBy("token").orderBy("doc_id")
+    often = F.coalesce(F.lag("token").over(own), F.lead("token").over(own)).isNotNull()
+    tied = tokens.withColumn("often", often).where("often").groupBy(F.col("doc_id").alias("tied_id"))
     tied = tied.agg(F.collect_set(F.struct("span", "token")).alias("tied"))
     suffixes = (
         texts.join(tied, F.col("doc_id") == F.col("tied_id"))
