@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martguard.functions import ratio_or_zero
+
 EMPTY = "EmptyTarget"
 COPY = "CopyRows"
+REBUILD = "RebuildFact"
 SUCCEEDED = "Succeeded"
 FAILED = "Failed"
 
@@ -98,3 +101,54 @@ def replay_copies(runs: DataFrame, pipeline: str) -> DataFrame:
     return out.select("pipeline_run_id", "started_at", "empty_ok", "copy_ok", "copies_after").orderBy(
         "started_at", "pipeline_run_id"
     )
+
+
+def latest_counts(counts: DataFrame) -> DataFrame:
+    """``pipeline_run_id, target, counted_rows``: the last row count taken of each target after each run."""
+    last = F.max_by("row_count", F.struct("counted_at", "row_count")).alias("counted_rows")
+    return counts.where("row_count is not null").groupBy("pipeline_run_id", "target").agg(last)
+
+
+def load_trend(runs: DataFrame, counts: DataFrame, pipeline: str, target: str) -> DataFrame:
+    """Per run of ``pipeline``: failed steps, rows copied, rows counted in ``target`` afterwards, and their ratio.
+
+    A ratio that grows from run to run shows that loads pile up. It is NULL
+    for runs that were never counted and 0 for runs that copied nothing.
+    """
+    acts = distinct_activities(runs.where(F.col("pipeline") == F.lit(pipeline)))
+    per_run = acts.groupBy("pipeline_run_id").agg(
+        F.min("started_at").alias("started_at"),
+        F.count_if(F.col("status") == F.lit(FAILED)).alias("failed_steps"),
+        F.sum(F.when(_is(COPY, SUCCEEDED), F.col("rows_copied"))).alias("rows_copied"),
+    )
+    own = latest_counts(counts.where(F.col("target") == F.lit(target))).drop("target")
+    out = per_run.join(own.withColumnRenamed("counted_rows", "dim_rows"), ["pipeline_run_id"], "left")
+    ratio = F.when(F.col("dim_rows").isNotNull(), ratio_or_zero("dim_rows", "rows_copied", 3))
+    return out.withColumn("ratio", ratio).orderBy("started_at", "pipeline_run_id")
+
+
+def reconcile_counts(runs: DataFrame, counts: DataFrame, targets: dict[str, str]) -> DataFrame:
+    """Rows each target should hold by the log after every run, against the rows counted in it.
+
+    ``targets`` maps a pipeline to the table it fills. Emptying or rebuilding
+    starts the count of a table anew and copies add to it, so the expected rows are a
+    running sum since the last such run. A difference means that the
+    table was changed outside its loads.
+    """
+    known = runs.sparkSession.createDataFrame(list(targets.items()), "pipeline string, target string")
+    acts = distinct_activities(runs).join(F.broadcast(known), ["pipeline"])
+    rebuilt = _is(REBUILD, SUCCEEDED)
+    per_run = acts.groupBy("pipeline", "target", "pipeline_run_id").agg(
+        F.min("started_at").alias("started_at"),
+        F.max(F.coalesce(_is(EMPTY, SUCCEEDED) | rebuilt, F.lit(False)).cast("int")).alias("_anew"),
+        F.coalesce(F.sum(F.when(rebuilt | _is(COPY, SUCCEEDED), F.col("rows_copied"))), F.lit(0)).alias("_added"),
+    )
+    # One pipeline's runs follow its schedule, not the data volume.
+    order = Window.partitionBy("pipeline").orderBy("started_at", "pipeline_run_id")
+    since = Window.partitionBy("pipeline", "_start").orderBy("started_at", "pipeline_run_id")
+    expected = per_run.withColumn("_start", F.sum("_anew").over(order)).withColumn("expected_rows", F.sum("_added").over(since))
+    out = expected.join(latest_counts(counts), ["pipeline_run_id", "target"], "left").select(
+        "pipeline", "pipeline_run_id", "started_at", "expected_rows", "counted_rows",
+        (F.col("counted_rows") - F.col("expected_rows")).alias("diff"),
+    )
+    return out.orderBy("pipeline", "started_at", "pipeline_run_id")

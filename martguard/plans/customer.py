@@ -434,3 +434,41 @@ def resent_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     dated = lines.withColumn("month", month_start("order_date"))
     out = dg.exact_copies(dated, ["month"], "amt", columns=lines.columns + ["month"])
     return out.orderBy(F.col("month").asc_nulls_last())
+
+
+# --- the nightly sales load ------------------------------------------------------
+
+def load_sales_orders(stage: DataFrame, lines: DataFrame, dimension: str, fact: str) -> DataFrame:
+    """Replace the customer dimension, stop if its keys repeat, and only then rebuild the order fact.
+
+    ``dimension`` and ``fact`` are views that readers query. A step writes a new
+    table beside its view and then points the view at it, so a failure at any
+    moment leaves the former rows readable. Returns one row per step: ``seq, step,
+    status, rows, amt`` with what readers find after the job; steps after a failed one are
+    ``Skipped``.
+    """
+    spark = stage.sparkSession
+    status = ["Failed", "Skipped", "Skipped"]
+    customers = stage.select(*CUSTOMER_COLUMNS)
+    if not customers.isEmpty():
+        tables.publish_version(customers, dimension)
+        status[:2] = ["Succeeded", "Succeeded"]
+        written = spark.table(dimension)
+        try:
+            gates.assert_key_unique(written, KEY, dimension)
+        except gates.RepeatedKeyFound as repeat:
+            log.warning("%s keeps its former rows: %s", fact, repeat)
+            status[1] = "Failed"
+        else:
+            tables.publish_version(order_view(lines, written), fact)
+            status[2] = "Succeeded"
+    customers_now = spark.table(dimension).count()
+    orders = spark.table(fact).agg(F.count("*").alias("rows"), F.sum("amt").alias("amt")).first()
+    return spark.createDataFrame(
+        [
+            (1, "load_dimension", status[0], customers_now, None),
+            (2, "key_unique", status[1], customers_now, None),
+            (3, "build_fact", status[2], orders["rows"], orders["amt"]),
+        ],
+        "seq int, step string, status string, rows bigint, amt bigint",
+    )

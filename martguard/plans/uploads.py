@@ -108,6 +108,35 @@ def workbook_master_diff(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("product", "workbook_rows", "files", F.coalesce("in_master", F.lit(False)).alias("in_master"))
 
 
+def product_master_consolidate(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """One current row per product from overlapping monthly workbooks, the newest workbook winning.
+
+    A product's row is taken whole from the file modified last (ties: the
+    greatest name), there from its last line; ``versions`` counts its
+    different rows over all files. Rejected files go to a quarantine table. The
+    merged master is written to ``database``, or to a new scratch database.
+    """
+    db = database or scratch_database(spark, "product_master_consolidate")
+    files = _files(spark, folder)
+    staged = spark.table(_ingest_products(files, db))
+    modified = wb.candidate_files(files.select("path", "modified_at"), PRODUCT_FOLDER)
+    modified = modified.groupBy(F.col("file_name").alias("source_file")).agg(F.max("modified_at").alias("_modified"))
+    details = ["Ingredient", "Brand", "Manufacturer", "ATC"]
+    merged = (
+        staged.where(F.col("Product").isNotNull())
+        .join(modified, ["source_file"], "left")
+        .groupBy("Product")
+        .agg(
+            F.max_by(F.struct(*details, "source_file", "row_no"), F.struct("_modified", "source_file", "row_no")).alias("_row"),
+            F.count_distinct(F.struct(*details)).alias("versions"),
+        )
+        .select("_row.Ingredient", "Product", "_row.Brand", "_row.Manufacturer", "_row.ATC", "_row.source_file", "_row.row_no", "versions")
+    )
+    target = f"{db}.product_master_merged"
+    tables.rebuild_table(merged, target)
+    return spark.table(target)
+
+
 def refresh_product_master(files: DataFrame, view: str, database: str) -> DataFrame:
     """From uploaded workbooks to the published product master, one reported step at a time.
 

@@ -194,6 +194,14 @@ def publish_view(spark: SparkSession, view: str, table: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {_quote_name(view)} AS SELECT * FROM {_quote_name(table)}")
 
 
+def publish_version(df: DataFrame, view: str) -> str:
+    """Write ``df`` as a new table beside ``view``, then point the view at it. Returns the table's name."""
+    version = f"{view}__v{uuid.uuid4().hex[:12]}"
+    df.write.format("parquet").saveAsTable(version)
+    publish_view(df.sparkSession, view, version)
+    return version
+
+
 def _quote_name(name: str) -> str:
     parts = name.split(".")
     if not all(re.fullmatch(r"[A-Za-z0-9_]+", p) for p in parts):

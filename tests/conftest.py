@@ -21,6 +21,7 @@ TABLES = [
     "atc_class_map",
     "upload_files",
     "load_runs",
+    "target_counts",
 ]
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martguard.operators import diagnose as dg
 from martguard.operators import gates
+from martguard.plans import customer
 from martguard.session import scratch_database
 from martguard.sources import tables
 
@@ -260,3 +261,20 @@ def test_an_external_table_stops_emptying_before_it_starts(spark, stage, target,
     with pytest.raises(tables.TargetError, match="external"):
         tables.truncate_tables(spark, target, outside)
     assert spark.table(target).count() == CUSTOMERS
+
+
+def test_order_fact_is_rebuilt_only_from_unique_customers(spark, stage, lines):
+    db = scratch_database(spark, "nightly")
+    dimension, fact = f"{db}.customers", f"{db}.orders"
+    orders = lines.withColumn("line_no", F.lit(1)).withColumn("order_date", F.lit("20250301"))
+    tables.publish_version(stage.unionByName(stage), dimension)
+    tables.publish_version(customer.order_view(orders, spark.table(dimension)), fact)
+
+    def run(customers):
+        return [(r["status"], r["rows"]) for r in customer.load_sales_orders(customers, orders, dimension, fact).orderBy("seq").collect()]
+
+    assert run(stage.limit(0)) == [("Failed", 2 * CUSTOMERS), ("Skipped", 2 * CUSTOMERS), ("Skipped", 2 * LINES)]
+    repeated = stage.unionByName(stage.limit(1))
+    assert run(repeated) == [("Succeeded", CUSTOMERS + 1), ("Failed", CUSTOMERS + 1), ("Skipped", 2 * LINES)]
+    for _ in range(2):
+        assert run(stage) == [("Succeeded", CUSTOMERS), ("Succeeded", CUSTOMERS), ("Succeeded", LINES)]

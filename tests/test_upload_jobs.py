@@ -177,3 +177,20 @@ def test_guarded_dimension_refresh_keeps_accumulated_dimension_readable(spark, d
     if has_null:
         assert [r["status"] for r in report[1:]] == ["Failed", "Skipped", "Skipped"]
         assert spark.table(f"{db}.dim").count() == read_table(spark, folder, "cust_dim").count()
+
+
+def test_merged_master_keeps_the_newest_row_of_each_product(spark):
+    folder = data_folder("sf0.01")
+    rows = uploads.product_master_workbook_ingest(spark, folder).collect()
+    files = spark.read.parquet(f"{folder}/upload_files.parquet").select("path", "modified_at").collect()
+    modified = {f.path.rsplit("/", 1)[1]: f.modified_at for f in files if f.path.startswith(uploads.PRODUCT_FOLDER)}
+    newest, versions = {}, {}
+    for r in sorted(rows, key=lambda r: (modified[r.source_file], r.source_file.encode(), r.row_no)):
+        if r.Product is not None:
+            details = (r.Ingredient, r.Brand, r.Manufacturer, r.ATC)
+            newest[r.Product] = (*details, r.source_file, r.row_no)
+            versions.setdefault(r.Product, set()).add(details)
+    merged = uploads.product_master_consolidate(spark, folder).collect()
+    assert len(merged) == len(newest) > 0
+    assert {r.Product: (r.Ingredient, r.Brand, r.Manufacturer, r.ATC, r.source_file, r.row_no) for r in merged} == newest
+    assert {r.Product: r.versions for r in merged} == {p: len(v) for p, v in versions.items()}
