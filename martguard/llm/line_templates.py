@@ -101,7 +101,8 @@ def drop_templates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     )
     marks = scratch.keep(dropped.withColumnsRenamed({"doc_id": "marked_id", "text_hash": "marked_text"}))
     same = documents.doc_id.eqNullSafe(marks.marked_id) & (F.xxhash64(documents.text) == marks.marked_text)
-    joined = documents.join(marks, same, "left").drop("marked_id", "marked_text")
+    # The marks grow with the corpus, so they are merged and never broadcast.
+    joined = documents.join(marks.hint("merge"), same, "left").drop("marked_id", "marked_text")
     whole = F.split("text", "\n")
     kept = F.array_join(F.filter(whole, lambda line, i: ~F.array_contains("dropped", i)), "\n")
     return joined.select(
