@@ -1,16 +1,15 @@
 """Nearest neighbours by balanced posting lists.
 
 A bounded sample is halved again and again at the median, which gives clusters of equal size; their
-centroids stay in memory, joined by a graph of near centroids. Every vector is
-posted to its nearest centroid and, near a boundary, to the next ones as well. A query
-walks the graph to the centroids around it and reads the lists whose distance is
-within a ratio of the nearest one's. Long lists, and lists with many queries, are split
-over several tasks.
+centroids stay in memory. Every vector is posted to its nearest centroid and, near a
+boundary, to the next ones as well. A query reads a share of all lists, the nearest
+ones whose distance is within a ratio of the nearest one's. Long lists, and lists with
+many queries, are split over several tasks.
 """
 
 from __future__ import annotations
 
-import heapq
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,13 +23,15 @@ from martguard.session import read_table
 NEIGHBOURS = 5
 #: Vectors that the centroids are fitted on, and the number of centroids, at most.
 SAMPLE_VECTORS = 32_768
-MOST_LISTS = 4096
+MOST_LISTS = 512
 LIST_VECTORS = 256
 REPLICAS = 4
 BOUNDARY_RATIO = 1.15
 SEARCH_RATIO = 2.0
-GRAPH_LINKS = 16
-BEAM = 64
+#: A query reads this share of the lists, and at least ``LEAST_READ``. Recall
+#: depends on the share, so a fixed number of lists would find less the larger the table is.
+READ_SHARE = 1 / 6
+LEAST_READ = 64
 #: Vectors or queries of a list in one task.
 PART_ROWS = 20_000
 
@@ -66,35 +67,6 @@ def balanced_centroids(sample: np.ndarray, lists: int) -> np.ndarray:
     return unit(centres[np.abs(centres).max(axis=1) > 0])
 
 
-def centroid_graph(centroids: np.ndarray) -> np.ndarray:
-    """For each centroid the numbers of its nearest ones and of a few spread over all, so that the graph hangs together."""
-    near = np.argsort(-(centroids @ centroids.T), axis=1, kind="stable")[:, 1 : GRAPH_LINKS + 1]
-    n = len(centroids)
-    far = (np.arange(n)[:, None] + n // 4 * np.arange(1, 4) + 1) % n
-    return np.hstack([near, far])
-
-
-def walk(query: np.ndarray, centroids: np.ndarray, graph: np.ndarray) -> list[tuple[float, int]]:
-    """The centroids nearest to a query that a best-first walk over the graph finds: distance and number, nearest first."""
-    seen = {0}
-    first = (1 - float(centroids[0] @ query), 0)
-    todo, best = [first], [(-first[0], 0)]
-    while todo:
-        distance, at = heapq.heappop(todo)
-        if len(best) == BEAM and distance > -best[0][0]:
-            break
-        fresh = [int(i) for i in graph[at] if i not in seen]
-        fresh = list(dict.fromkeys(fresh))
-        seen.update(fresh)
-        for d, i in zip((1 - centroids[fresh] @ query).tolist() if fresh else [], fresh, strict=True):
-            if len(best) < BEAM or d < -best[0][0]:
-                heapq.heappush(todo, (d, i))
-                heapq.heappush(best, (-d, i))
-                if len(best) > BEAM:
-                    heapq.heappop(best)
-    return sorted((-d, i) for d, i in best)
-
-
 def post(batches: Iterator[pa.RecordBatch], centroids: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Each vector with the list of its nearest centroid and of others nearly as near."""
     for batch in batches:
@@ -109,15 +81,15 @@ def post(batches: Iterator[pa.RecordBatch], centroids: np.ndarray) -> Iterator[p
 
 def choose(batches: Iterator[pa.RecordBatch], centroids: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Each query with the lists that it has to read."""
-    graph = centroid_graph(centroids)
+    reads = max(LEAST_READ, math.ceil(READ_SHARE * len(centroids)))
     for batch in batches:
-        rows, lists = [], []
-        for row, query in enumerate(unit(vectors_of(batch.column("embedding")))):
-            found = walk(query, centroids, graph)
-            near = [i for d, i in found if d <= SEARCH_RATIO * max(found[0][0], 1e-12)]
-            rows += [row] * len(near)
-            lists += near
-        yield batch.take(pa.array(rows, pa.int64())).append_column("list", pa.array(lists, pa.int32()))
+        for start in range(0, len(batch), 4096):
+            part = batch.slice(start, 4096)
+            distance = 1 - unit(vectors_of(part.column("embedding"))) @ centroids.T
+            order = np.argsort(distance, axis=1, kind="stable")[:, :reads]
+            ranked = np.take_along_axis(distance, order, axis=1)
+            row, place = np.nonzero(ranked <= SEARCH_RATIO * np.maximum(ranked[:, :1], 1e-12))
+            yield part.take(pa.array(row)).append_column("list", pa.array(order[row, place], pa.int32()))
 
 
 def best_in_list(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:

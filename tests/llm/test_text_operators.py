@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -189,6 +190,18 @@ def test_nearest_vectors_and_ties(spark):
     assert vector_search.nearest(spark, vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_recall_holds_on_a_large_table(spark):
+    table = np.random.default_rng(6).normal(size=(150_000, 64)).astype(np.float32)
+    embedding = pa.FixedSizeListArray.from_arrays(table.ravel(), 64).cast(pa.list_(pa.float32()))
+    vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(len(table)), "embedding": embedding}))
+    found = {(r.query_id, r.vec_id) for r in vector_search.nearest(spark, vectors, F.col("vec_id") % 1000 == 0).collect()}
+    unit = table / np.linalg.norm(table, axis=1)[:, None]
+    score = unit[::1000] @ unit.T
+    score[np.arange(150), np.arange(150) * 1000] = -2
+    best = np.argpartition(-score, 5, axis=1)[:, :5]
+    assert np.mean([(1000 * i, j) in found for i, row in enumerate(best.tolist()) for j in row]) >= 0.9
+
+
 def test_chat_turns_and_loss_can_be_read_back(spark):
     # Made-up turns, some of them made of the template's own control strings.
     turns = [
