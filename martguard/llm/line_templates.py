@@ -3,9 +3,11 @@
 Lines go down a tree of fixed depth: first by their number of words, then by their leading
 words, where runs of digits count as one variable. At a leaf, the words that
 nearly all its lines share at a position are constant and the others are variable fields; a
-leaf with enough constants is a template. A template is dropped if it recurs in many
-documents between different neighbours. A line that keeps its neighbours
-belongs to a copied document or passage, which is left to deduplication by document.
+leaf with enough constants is a template. A template is dropped if it recurs in
+many documents.
+
+Copies of a document count once. So do near copies, which consist of recurring lines
+almost wholly: both are left to deduplication by document.
 """
 
 from __future__ import annotations
@@ -26,83 +28,101 @@ LEAST_DOCUMENTS = 10
 CONSTANT_SHARE = 0.9
 #: Share of a template's positions that are constant.
 TEMPLATE_SHARE = 0.6
+#: Share of its words in recurring lines from which a document counts as a near copy.
+COPIED_SHARE = 0.85
 
 
-def leaf_of(line: Column) -> Column:
-    """The leaf of a line and its number of words."""
-    return let(
-        words_of(line),
-        lambda words: F.struct(
-            F.xxhash64(F.size(words), *(F.get(words, F.lit(k)) for k in range(LEADING_WORDS))).alias("leaf"),
-            F.size(words).alias("n_words"),
-        ),
-    )
+def generalised(text: Column | str) -> Column:
+    """``text`` with every run of digits as one variable."""
+    return F.regexp_replace(text, "[0-9]+", "0")
 
 
 def lines_of(documents: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, line_no, leaf, n_words, context, line`` for every line; digits are generalised."""
-    lines = F.split(F.regexp_replace("text", "[0-9]+", "0"), "\n")
-    read = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), lines.alias("lines"))
-    placed = let(
-        F.transform("lines", leaf_of),
-        lambda leaves: F.transform(
-            leaves,
-            lambda own, i: F.struct(
-                own["leaf"].alias("leaf"),
-                own["n_words"].alias("n_words"),
-                F.xxhash64(F.get(leaves, i - 1)["leaf"], F.get(leaves, i + 1)["leaf"]).alias("context"),
+    """``text_hash, text_words, line_no, n_words, leaf, form`` for every line.
+
+    ``form`` stands for the words with digits generalised.
+    """
+
+    def described(general: Column) -> Column:
+        return let(
+            words_of(general),
+            lambda words: F.struct(
+                F.size(words).alias("n_words"),
+                F.xxhash64(F.size(words), *(F.get(words, F.lit(k)) for k in range(LEADING_WORDS))).alias("leaf"),
+                F.xxhash64(words).alias("form"),
             ),
-        ),
-    )
-    exploded = read.select("doc_id", "text_hash", "lines", F.posexplode(placed).alias("line_no", "own"))
-    return exploded.select("doc_id", "text_hash", "line_no", "own.*", F.get("lines", F.col("line_no")).alias("line"))
+        )
 
+    lines = F.transform(F.split(generalised("text"), "\n"), described)
+    read = documents.select(F.xxhash64("text").alias("text_hash"), lines.alias("lines"))
+    words = F.aggregate("lines", F.lit(0), lambda total, line: total + line["n_words"])
+    exploded = read.select("text_hash", words.alias("text_words"), F.posexplode("lines").alias("line_no", "own"))
+    return exploded.select("text_hash", "text_words", "line_no", "own.*").where(F.col("n_words") >= LEAST_WORDS)
 
-def recurring(lines: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that occur in many documents, mostly between different neighbours."""
-    contexts = lines.groupBy(key, "context").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("times"))
-    by_document = contexts.groupBy(key, "doc_id").agg(F.sum("times").alias("times"))
-    counts = by_document.groupBy(key).agg(F.count("*").alias("documents"), F.sum("times").alias("times"))
-    return counts.where((F.col("documents") >= LEAST_DOCUMENTS) & (2 * F.col("documents") >= F.col("times"))).select(key)
 
+def variable_templates(scratch: Scratch, documents: DataFrame, forms: DataFrame) -> DataFrame:
+    """``form, template`` for lines that differ from others of their template in some words.
 
-def templates(lines: DataFrame) -> DataFrame:
-    """``leaf, n_words, constants``: position and word of each constant, for leaves that are templates."""
-    words = lines.select("leaf", "n_words", F.posexplode(words_of("line")).alias("position", "word"))
-    counts = words.groupBy("leaf", "n_words", "position", "word").count()
-    top = counts.groupBy("leaf", "n_words", "position").agg(
-        F.max_by("word", F.struct("count", "word")).alias("word"), F.max("count").alias("most"), F.sum("count").alias("all")
+    ``forms`` has ``leaf, form, texts``: the number of different texts with each form.
+    """
+    leaves = forms.groupBy("leaf").agg(F.sum("texts").alias("leaf_texts"), F.count("*").alias("forms"))
+    leaves = scratch.keep(leaves.where((F.col("leaf_texts") >= LEAST_DOCUMENTS)).drop("forms"))
+    line = F.explode(F.split(generalised("text"), "\n")).alias("line")
+    words = documents.select(line).select(words_of("line").alias("words")).where(F.size("words") >= LEAST_WORDS)
+    leaf = F.xxhash64(F.size("words"), *(F.get("words", F.lit(k)) for k in range(LEADING_WORDS)))
+    members = words.select(leaf.alias("leaf"), F.xxhash64("words").alias("form"), "words").join(leaves, "leaf")
+    members = members.groupBy("leaf", "leaf_texts", "form").agg(F.first("words").alias("words")).join(forms, ["leaf", "form"])
+    size = F.size("words").alias("n_words")
+    placed = scratch.keep(members.select("leaf", "leaf_texts", "form", "texts", size, F.posexplode("words").alias("position", "word")))
+    counts = placed.groupBy("leaf", "position", "word").agg(F.sum("texts").alias("times")).where(F.col("times") >= LEAST_DOCUMENTS)
+    known = placed.join(counts, ["leaf", "position", "word"])
+    shared = F.col("times") >= CONSTANT_SHARE * F.col("leaf_texts")
+    place = F.xxhash64("position", "word")
+    found = known.groupBy("leaf", "form", "texts", "n_words").agg(
+        F.array(
+            F.struct(F.count_if(shared).alias("constants"), F.bit_xor(F.when(shared, place)).alias("words")),
+        ).alias("templates")
     )
-    constant = top.where(F.col("most") >= CONSTANT_SHARE * F.col("all"))
-    found = constant.groupBy("leaf", "n_words").agg(F.array_sort(F.collect_list(F.struct("position", "word"))).alias("constants"))
-    return found.where(F.size("constants") >= TEMPLATE_SHARE * F.col("n_words"))
+    each = found.select("leaf", "form", "texts", "n_words", F.explode(F.array_distinct("templates")).alias("own"))
+    each = each.where(F.col("own.constants") >= TEMPLATE_SHARE * F.col("n_words"))
+    each = scratch.keep(each.select("form", "texts", F.xxhash64("leaf", "own.constants", "own.words").alias("template")))
+    often = each.groupBy("template").agg(F.sum("texts").alias("times")).where(F.col("times") >= LEAST_DOCUMENTS)
+    return each.join(often, "template").select("form", "template")
+
+
+def recurring_lines(scratch: Scratch, documents: DataFrame) -> DataFrame:
+    """``text_hash, line_no`` of the lines to drop."""
+    lines = scratch.keep(lines_of(documents))
+    forms = scratch.keep(lines.select("leaf", "form", "text_hash").distinct().groupBy("leaf", "form").agg(F.count("*").alias("texts")))
+    known = variable_templates(scratch, documents, forms)
+    known = known.groupBy("form").agg(F.collect_set("template").alias("templates"))
+    found = lines.join(known, "form").groupBy("text_hash", "text_words", "line_no", "n_words", "templates")
+    found = scratch.keep(found.agg(F.count("*").alias("times")))
+    texts = found.groupBy("text_hash").agg(
+        F.sum("n_words").alias("recurring"), F.min(F.array_min("templates")).alias("least"), F.max("text_words").alias("text_words")
+    )
+    copied = F.col("recurring") >= COPIED_SHARE * F.col("text_words")
+    groups = texts.select("text_hash", F.when(copied, F.col("least")).otherwise(F.col("text_hash")).alias("group"))
+    keyed = scratch.keep(found.join(groups, "text_hash").select("text_hash", "line_no", "group", "times", F.explode("templates").alias("key")))
+    by_group = keyed.groupBy("key", "group").agg(F.sum("times").alias("times"))
+    counts = by_group.groupBy("key").agg(F.count("*").alias("documents"), F.sum("times").alias("times"))
+    many = counts.where((F.col("documents") >= LEAST_DOCUMENTS) & (2 * F.col("documents") >= F.col("times")))
+    return keyed.join(many.select("key"), "key").select("text_hash", "line_no")
 
 
 def drop_templates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """``documents`` without the lines of recurring templates, with ``n_lines`` and the numbers of the ``dropped`` lines.
 
     Lines are numbered from 0. A NULL text stays NULL with no lines, an empty one has one line. Lines that
-    recur only inside one document stay. Repeated rows lose the same lines. Columns named like the new
+    recur only inside one document stay. Equal texts lose the same lines. Columns named like the new
     ones are replaced.
     """
     documents = documents.drop("n_lines", "dropped")
     scratch = Scratch(spark, "line_templates")
-    lines = lines_of(documents).where(F.col("n_words") >= LEAST_WORDS)
-    leaves = scratch.keep(recurring(lines.select("doc_id", "leaf", "context"), "leaf"))
-    candidates = lines.join(leaves, "leaf")
-    known = scratch.keep(templates(candidates))
-    fits = F.expr("forall(constants, c -> get(words, c.position) = c.word)")
-    matching = candidates.withColumn("words", words_of("line")).join(known.drop("n_words"), "leaf").where(fits)
-    matched = scratch.keep(matching.select("doc_id", "text_hash", "line_no", "leaf", "context"))
-    dropped = (
-        matched.join(recurring(matched, "leaf"), "leaf")
-        .groupBy("doc_id", "text_hash")
-        .agg(F.array_sort(F.collect_set("line_no")).alias("dropped"))
-    )
-    marks = scratch.keep(dropped.withColumnsRenamed({"doc_id": "marked_id", "text_hash": "marked_text"}))
-    same = documents.doc_id.eqNullSafe(marks.marked_id) & (F.xxhash64(documents.text) == marks.marked_text)
+    dropped = recurring_lines(scratch, documents).groupBy("text_hash").agg(F.array_sort(F.collect_set("line_no")).alias("dropped"))
+    marks = scratch.keep(dropped.withColumnRenamed("text_hash", "marked_text"))
     # The marks grow with the corpus, so they are merged and never broadcast.
-    joined = documents.join(marks.hint("merge"), same, "left").drop("marked_id", "marked_text")
+    joined = documents.join(marks.hint("merge"), F.xxhash64(documents.text) == marks.marked_text, "left").drop("marked_text")
     whole = F.split("text", "\n")
     kept = F.array_join(F.filter(whole, lambda line, i: ~F.array_contains("dropped", i)), "\n")
     return joined.select(

@@ -163,6 +163,23 @@ def test_templates_with_variable_numbers_are_dropped(spark, empty):
     assert line_templates.drop_templates(spark, empty).count() == 0
 
 
+def lines_dropped(spark, texts: list[str]) -> list[list[int]]:
+    frame = spark.createDataFrame(list(enumerate(texts)), TEXTS)
+    return [r.dropped for r in line_templates.drop_templates(spark, frame).orderBy("doc_id").collect()]
+
+
+def test_whole_footers_are_dropped_between_blank_lines(spark):
+    footer = ["All rights to this text are reserved", "Write to the office for a copy"]
+    texts = ["\n\n".join([" ".join(prose(i, 20)), *footer, ""]) for i in range(30)]
+    assert lines_dropped(spark, texts) == [[2, 4]] * 30
+
+
+def test_near_copies_keep_their_text(spark):
+    shared = [" ".join(prose(700 + i, 12)) for i in range(12)]
+    texts = ["\n".join([*shared[: i % 12], " ".join(prose(i, 11)), *shared[i % 12 + 1 :]]) for i in range(36)]
+    assert lines_dropped(spark, texts) == [[]] * 36
+
+
 def test_licenses_are_found_inside_text(spark):
     texts = [f"{' '.join(prose(i, i))} {text} {' '.join(prose(i + 99, 30))}" for i, text in enumerate(license_scan.TEMPLATES.values())]
     documents = spark.createDataFrame([*enumerate(texts), (90, None), (91, "mit license"), (92, " ".join(prose(5, 300)))], TEXTS)
