@@ -103,11 +103,9 @@ def recurring_lines(scratch: Scratch, documents: DataFrame) -> DataFrame:
     )
     copied = F.col("recurring") >= COPIED_SHARE * F.col("text_words")
     groups = texts.select("text_hash", F.when(copied, F.col("least")).otherwise(F.col("text_hash")).alias("group"))
-    keyed = scratch.keep(found.join(groups, "text_hash").select("text_hash", "line_no", "group", "times", F.explode("templates").alias("key")))
-    by_group = keyed.groupBy("key", "group").agg(F.sum("times").alias("times"))
-    counts = by_group.groupBy("key").agg(F.count("*").alias("documents"), F.sum("times").alias("times"))
-    many = counts.where((F.col("documents") >= LEAST_DOCUMENTS) & (2 * F.col("documents") >= F.col("times")))
-    return keyed.join(many.select("key"), "key").select("text_hash", "line_no")
+    keyed = scratch.keep(found.join(groups, "text_hash").select("text_hash", "line_no", "group", F.explode("templates").alias("key")))
+    counts = keyed.select("key", "group").distinct().groupBy("key").agg(F.count("*").alias("documents"))
+    return keyed.join(counts.where(F.col("documents") >= LEAST_DOCUMENTS), "key").select("text_hash", "line_no")
 
 
 def drop_templates(spark: SparkSession, documents: DataFrame) -> DataFrame:

@@ -174,6 +174,12 @@ def test_whole_footers_are_dropped_between_blank_lines(spark):
     assert lines_dropped(spark, texts) == [[2, 4]] * 30
 
 
+def test_copies_do_not_protect_a_footer(spark):
+    footer = "All rights to this text are reserved"
+    texts = [f"{' '.join(prose(i, 20))}\n{footer}" for i in range(30)]
+    assert lines_dropped(spark, texts + texts[:1] * 100) == [[1]] * 130
+
+
 def test_near_copies_keep_their_text(spark):
     shared = [" ".join(prose(700 + i, 12)) for i in range(12)]
     texts = ["\n".join([*shared[: i % 12], " ".join(prose(i, 11)), *shared[i % 12 + 1 :]]) for i in range(36)]
