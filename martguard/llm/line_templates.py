@@ -1,9 +1,9 @@
 """Boilerplate lines: templates that recur across documents are found and dropped.
 
 Lines go down a tree of fixed depth: first by their number of words, then by their leading
-words, where runs of digits count as one variable. At a leaf, the words that
-nearly all its lines share at a position are constant and the others are variable fields; a
-leaf with enough constants is a template. A template is dropped if it recurs in
+words, where runs of digits count as one variable. A leaf can hold several templates. Identical lines
+are one; others are told apart by the words that are frequent at their position, or that nearly all lines of
+the leaf share there, while the remaining words are variable fields. A template is dropped if it recurs in
 many documents.
 
 Copies of a document count once. So do near copies, which consist of recurring lines
@@ -66,7 +66,7 @@ def variable_templates(scratch: Scratch, documents: DataFrame, forms: DataFrame)
     ``forms`` has ``leaf, form, texts``: the number of different texts with each form.
     """
     leaves = forms.groupBy("leaf").agg(F.sum("texts").alias("leaf_texts"), F.count("*").alias("forms"))
-    leaves = scratch.keep(leaves.where((F.col("leaf_texts") >= LEAST_DOCUMENTS)).drop("forms"))
+    leaves = scratch.keep(leaves.where((F.col("leaf_texts") >= LEAST_DOCUMENTS) & (F.col("forms") > 1)).drop("forms"))
     line = F.explode(F.split(generalised("text"), "\n")).alias("line")
     words = documents.select(line).select(words_of("line").alias("words")).where(F.size("words") >= LEAST_WORDS)
     leaf = F.xxhash64(F.size("words"), *(F.get("words", F.lit(k)) for k in range(LEADING_WORDS)))
@@ -80,6 +80,7 @@ def variable_templates(scratch: Scratch, documents: DataFrame, forms: DataFrame)
     place = F.xxhash64("position", "word")
     found = known.groupBy("leaf", "form", "texts", "n_words").agg(
         F.array(
+            F.struct(F.count("*").alias("constants"), F.bit_xor(place).alias("words")),
             F.struct(F.count_if(shared).alias("constants"), F.bit_xor(F.when(shared, place)).alias("words")),
         ).alias("templates")
     )
@@ -94,7 +95,8 @@ def recurring_lines(scratch: Scratch, documents: DataFrame) -> DataFrame:
     """``text_hash, line_no`` of the lines to drop."""
     lines = scratch.keep(lines_of(documents))
     forms = scratch.keep(lines.select("leaf", "form", "text_hash").distinct().groupBy("leaf", "form").agg(F.count("*").alias("texts")))
-    known = variable_templates(scratch, documents, forms)
+    same = forms.where("texts > 1").select("form", F.col("form").alias("template"))
+    known = same.unionByName(variable_templates(scratch, documents, forms))
     known = known.groupBy("form").agg(F.collect_set("template").alias("templates"))
     found = lines.join(known, "form").groupBy("text_hash", "text_words", "line_no", "n_words", "templates")
     found = scratch.keep(found.agg(F.count("*").alias("times")))

@@ -186,6 +186,14 @@ def test_near_copies_keep_their_text(spark):
     assert lines_dropped(spark, texts) == [[]] * 36
 
 
+def test_templates_that_share_a_leaf_are_told_apart(spark):
+    start = "This is the"
+    footers = [f"{start} end of our daily letter to {{}} readers", f"{start} place where all the news from {{}} stops"]
+    texts = [f"{' '.join(prose(i, 20))}\n{footers[i % 2].format(prose(i + 300, 1)[0])}" for i in range(40)]
+    others = [f"{' '.join(prose(i + 50, 20))}\n{start} {' '.join(prose(i + 400, 8))}" for i in range(40)]
+    assert lines_dropped(spark, texts + others) == [[1]] * 40 + [[]] * 40
+
+
 def test_licenses_are_found_inside_text(spark):
     texts = [f"{' '.join(prose(i, i))} {text} {' '.join(prose(i + 99, 30))}" for i, text in enumerate(license_scan.TEMPLATES.values())]
     documents = spark.createDataFrame([*enumerate(texts), (90, None), (91, "mit license"), (92, " ".join(prose(5, 300)))], TEXTS)
