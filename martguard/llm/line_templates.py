@@ -4,7 +4,7 @@ Lines go down a tree of fixed depth: first by their number of words, then by the
 words, where runs of digits count as one variable. A leaf can hold several templates. Identical lines
 are one; others are told apart by the words that are frequent at their position, or that nearly all lines of
 the leaf share there, while the remaining words are variable fields. A template is dropped if it recurs in
-many documents.
+many documents. Longer lines need fewer documents, but of those the first occurrence stays.
 
 Copies of a document count once. So do near copies, which consist of recurring lines
 almost wholly: both are left to deduplication by document.
@@ -24,6 +24,8 @@ from martguard.session import read_table
 LEAST_WORDS = 5
 LEADING_WORDS = 3
 LEAST_DOCUMENTS = 10
+#: From this length on, two documents are enough.
+PASSAGE_WORDS = 50
 #: Share of a leaf's lines that have the same word at a constant position.
 CONSTANT_SHARE = 0.9
 #: Share of a template's positions that are constant.
@@ -38,26 +40,27 @@ def generalised(text: Column | str) -> Column:
 
 
 def lines_of(documents: DataFrame) -> DataFrame:
-    """``text_hash, text_words, line_no, n_words, leaf, form`` for every line.
+    """``doc_id, text_hash, text_words, line_no, n_words, leaf, form, passage`` for every line.
 
-    ``form`` stands for the words with digits generalised.
+    ``form`` stands for the words with digits generalised, ``passage`` for the exact characters without blanks.
     """
 
-    def described(general: Column) -> Column:
+    def described(line: Column, general: Column) -> Column:
         return let(
             words_of(general),
             lambda words: F.struct(
                 F.size(words).alias("n_words"),
                 F.xxhash64(F.size(words), *(F.get(words, F.lit(k)) for k in range(LEADING_WORDS))).alias("leaf"),
                 F.xxhash64(words).alias("form"),
+                F.xxhash64(F.translate(line, " \t\v\f\r", "")).alias("passage"),
             ),
         )
 
-    lines = F.transform(F.split(generalised("text"), "\n"), described)
-    read = documents.select(F.xxhash64("text").alias("text_hash"), lines.alias("lines"))
+    lines = F.zip_with(F.split("text", "\n"), F.split(generalised("text"), "\n"), described)
+    read = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), lines.alias("lines"))
     words = F.aggregate("lines", F.lit(0), lambda total, line: total + line["n_words"])
-    exploded = read.select("text_hash", words.alias("text_words"), F.posexplode("lines").alias("line_no", "own"))
-    return exploded.select("text_hash", "text_words", "line_no", "own.*").where(F.col("n_words") >= LEAST_WORDS)
+    exploded = read.select("doc_id", "text_hash", words.alias("text_words"), F.posexplode("lines").alias("line_no", "own"))
+    return exploded.select("doc_id", "text_hash", "text_words", "line_no", "own.*").where(F.col("n_words") >= LEAST_WORDS)
 
 
 def variable_templates(scratch: Scratch, documents: DataFrame, forms: DataFrame) -> DataFrame:
@@ -98,16 +101,24 @@ def recurring_lines(scratch: Scratch, documents: DataFrame) -> DataFrame:
     same = forms.where("texts > 1").select("form", F.col("form").alias("template"))
     known = same.unionByName(variable_templates(scratch, documents, forms))
     known = known.groupBy("form").agg(F.collect_set("template").alias("templates"))
-    found = lines.join(known, "form").groupBy("text_hash", "text_words", "line_no", "n_words", "templates")
-    found = scratch.keep(found.agg(F.count("*").alias("times")))
+    found = lines.join(known, "form").groupBy("text_hash", "text_words", "line_no", "n_words", "passage", "templates")
+    found = scratch.keep(found.agg(F.min("doc_id").alias("doc_id")))
     texts = found.groupBy("text_hash").agg(
         F.sum("n_words").alias("recurring"), F.min(F.array_min("templates")).alias("least"), F.max("text_words").alias("text_words")
     )
     copied = F.col("recurring") >= COPIED_SHARE * F.col("text_words")
     groups = texts.select("text_hash", F.when(copied, F.col("least")).otherwise(F.col("text_hash")).alias("group"))
-    keyed = scratch.keep(found.join(groups, "text_hash").select("text_hash", "line_no", "group", F.explode("templates").alias("key")))
-    counts = keyed.select("key", "group").distinct().groupBy("key").agg(F.count("*").alias("documents"))
-    return keyed.join(counts.where(F.col("documents") >= LEAST_DOCUMENTS), "key").select("text_hash", "line_no")
+    # Longer lines need fewer documents: one less for each eighth of the length of a passage.
+    fewer = F.greatest(F.lit(2), LEAST_DOCUMENTS - F.floor(F.col("n_words") * (LEAST_DOCUMENTS - 2) / PASSAGE_WORDS)).cast("int")
+    general = F.transform("templates", lambda t: F.struct(t.alias("key"), F.lit(LEAST_DOCUMENTS).alias("needed")))
+    keys = F.array_append(general, F.struct(F.col("passage").alias("key"), fewer.alias("needed")))
+    place = F.struct("doc_id", "text_hash", "line_no").alias("place")
+    keyed = scratch.keep(found.join(groups, "text_hash").select(place, "group", F.inline(keys)))
+    by_group = keyed.groupBy("key", "needed", "group").agg(F.min("place").alias("first"))
+    counts = by_group.groupBy("key", "needed").agg(F.count("*").alias("documents"), F.min("first").alias("first"))
+    dropped = keyed.join(counts.where("documents >= needed"), ["key", "needed"])
+    dropped = dropped.where((F.col("needed") == LEAST_DOCUMENTS) | ~F.col("place").eqNullSafe(F.col("first")))
+    return dropped.select("place.text_hash", "place.line_no")
 
 
 def drop_templates(spark: SparkSession, documents: DataFrame) -> DataFrame:

@@ -194,6 +194,12 @@ def test_templates_that_share_a_leaf_are_told_apart(spark):
     assert lines_dropped(spark, texts + others) == [[1]] * 40 + [[]] * 40
 
 
+def test_long_passages_stay_once(spark):
+    passage, short = " ".join(prose(800, 50)), " ".join(prose(801, 9))
+    texts = ["\n".join([" ".join(prose(i, 40)), passage, short, " ".join(prose(i + 60, 40))]) for i in range(3)]
+    assert lines_dropped(spark, texts) == [[], [1], [1]]
+
+
 def test_licenses_are_found_inside_text(spark):
     texts = [f"{' '.join(prose(i, i))} {text} {' '.join(prose(i + 99, 30))}" for i, text in enumerate(license_scan.TEMPLATES.values())]
     documents = spark.createDataFrame([*enumerate(texts), (90, None), (91, "mit license"), (92, " ".join(prose(5, 300)))], TEXTS)
