@@ -9,6 +9,8 @@ costs one row, and a dimension copied 13 times costs nothing extra.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -236,6 +238,26 @@ def mark_first_bad(rows: DataFrame) -> DataFrame:
     return marked.withColumn("first_bad", F.coalesce(F.col("position") == first, F.lit(False))).orderBy("position")
 
 
+def layer_rows(profiles: list[tuple[str, DataFrame]]) -> DataFrame:
+    """Key profiles of named layers as numbered rows, in the order given."""
+    counts = ("total_cnt", "distinct_cnt", "null_key_cnt")
+    rows = [
+        profile.select(F.lit(position).alias("position"), F.lit(name).alias("layer"), *(F.col(c).cast("bigint").alias(c) for c in counts))
+        for position, (name, profile) in enumerate(profiles, start=1)
+    ]
+    return reduce(DataFrame.unionByName, rows)
+
+
+def trace_layers(layers: list[tuple[str, DataFrame, list[str]]]) -> DataFrame:
+    """Profile any layers in load order and mark the first whose key is not unique.
+
+    ``layers`` holds ``(name, rows, keys)``, as a key may be named or built
+    differently in each. Output: ``position, layer, total_cnt, distinct_cnt,
+    null_key_cnt, ok, first_bad``. Rows without a key don't make a layer fail.
+    """
+    return mark_first_bad(layer_rows([(name, key_profile(rows.select(*keys), keys)) for name, rows, keys in layers]))
+
+
 def dimension_layer_trace(
     stage: DataFrame,
     dim: DataFrame,
@@ -284,16 +306,7 @@ def dimension_layer_trace(
             )
         )
     )
-    first_rows = None
-    for position, (name, profile) in enumerate([(names[0], stage_p), (names[1], dim_p)], start=1):
-        p = profile.select(
-            F.lit(position).alias("position"),
-            F.lit(name).alias("layer"),
-            F.col("total_cnt").cast("bigint").alias("total_cnt"),
-            F.col("distinct_cnt").cast("bigint").alias("distinct_cnt"),
-            F.col("null_key_cnt").cast("bigint").alias("null_key_cnt"),
-        )
-        first_rows = p if first_rows is None else first_rows.unionByName(p)
+    first_rows = layer_rows([(names[0], stage_p), (names[1], dim_p)])
     rows = first_rows.unionByName(
         fact_rows.select(
             "position",

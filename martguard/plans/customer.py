@@ -21,7 +21,8 @@ from martguard.functions import month_start
 from martguard.operators import diagnose as dg
 from martguard.operators import gates
 from martguard.operators.joins import lookup_join
-from martguard.session import read_table
+from martguard.operators.sketches import period_sketches, span_estimates
+from martguard.session import read_table, scratch_database
 from martguard.sources import tables
 
 log = logging.getLogger(__name__)
@@ -472,3 +473,23 @@ def load_sales_orders(stage: DataFrame, lines: DataFrame, dimension: str, fact:
         ],
         "seq int, step string, status string, rows bigint, amt bigint",
     )
+
+
+EXACT_CUSTOMER_SPANS_SQL = """
+WITH l AS (SELECT DISTINCT date_trunc('month', order_date)::DATE AS m, cust_code FROM order_lines),
+months AS (SELECT DISTINCT m FROM l)
+SELECT a.m AS from_month, b.m AS to_month, count(DISTINCT cust_code)::DOUBLE AS customers
+FROM months a JOIN months b ON a.m <= b.m JOIN l ON l.m BETWEEN a.m AND b.m GROUP BY ALL
+"""
+
+
+def active_customer_spans(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Estimated distinct ordering customers for every span of months, from one stored summary per month.
+
+    The summaries go to ``customer_months`` of ``database``, or of a new
+    scratch database; the estimates are read from there. The standard error is 0.4%.
+    """
+    stored = f"{database or scratch_database(spark, 'active_customer_spans')}.customer_months"
+    lines = read_table(spark, folder, "order_lines")
+    tables.rebuild_table(period_sketches(lines, month_start("order_date"), "cust_code"), stored)
+    return span_estimates(spark.table(stored)).toDF("from_month", "to_month", "approx_customers")

@@ -463,7 +463,7 @@ WITH f AS (SELECT r.datekey, r.product, r.filled_amt, m.product AS mp, c.item_cl
            FROM rx_sales_raw r LEFT JOIN product_master m ON r.product = m.product
            LEFT JOIN atc_class_map c ON m.atc = c.atc),
 o AS (SELECT datekey, count(DISTINCT product) AS n, coalesce(sum(filled_amt), 0) AS a FROM rx_sales_raw r
-      WHERE NOT EXISTS (SELECT 1 FROM product_master m WHERE m.product = r.product) GROUP BY datekey),
+      WHERE product IS NOT NULL AND NOT EXISTS (SELECT 1 FROM product_master m WHERE m.product = r.product) GROUP BY datekey),
 t AS (SELECT datekey, coalesce(sum(filled_amt) FILTER (WHERE item_class_group IS NULL), 0) AS u,
              sum(filled_amt) AS total FROM f GROUP BY datekey)
 SELECT t.datekey, coalesce(o.n, 0)::BIGINT AS orphan_products, coalesce(o.a, 0)::BIGINT AS orphan_amt,
@@ -480,11 +480,11 @@ def month_close_checks(fact: DataFrame, master: DataFrame) -> DataFrame:
     amounts = fact.groupBy("datekey", "product", CLASS).agg(F.sum("filled_amt").alias("_a"))
     known = master.where(F.col("product").isNotNull()).select("product").distinct().withColumn("_known", F.lit(True))
     groups = amounts.join(known, ["product"], "left")
-    orphan = F.col("_known").isNull()
+    orphan = F.col("_known").isNull() & F.col("product").isNotNull()
     # An orphan has no class, so it is one group row per month:
     # counting those rows equals a distinct count, without its extra shuffle.
     out = groups.groupBy("datekey").agg(
-        F.count_if(orphan & F.col("product").isNotNull()).alias("orphan_products"),
+        F.count_if(orphan).alias("orphan_products"),
         F.coalesce(F.sum(F.when(orphan, F.col("_a"))), F.lit(0)).cast("bigint").alias("orphan_amt"),
         F.coalesce(F.sum(F.when(F.col(CLASS).isNull(), F.col("_a"))), F.lit(0)).cast("bigint").alias("unclassified_amt"),
         F.sum("_a").alias("total_amt"),

@@ -131,10 +131,13 @@ def load_market_month(raw: DataFrame, master: DataFrame, mapping: DataFrame, dat
 
     Replaces ``fct_market_sales``, appends the checks of every month of the
     fact as written to ``load_history``, and replaces ``class_month_sales`` only if
-    no month has products without a master row.
+    no month has products without a master row. A delivery without rows changes
+    no table and is not released.
     """
     spark = raw.sparkSession
     fact = f"{database}.fct_market_sales"
+    if raw.isEmpty():
+        return False
     tables.rebuild_table(cl.classify_fact(raw, master, mapping), fact, ["datekey"])
     months = month_close_checks(spark.table(fact), master)
     failed = F.count_if(F.col("orphan_products") > 0).over(Window.partitionBy())
@@ -146,11 +149,25 @@ def load_market_month(raw: DataFrame, master: DataFrame, mapping: DataFrame, dat
     checks = spark.table(f"{database}.load_history").where(F.col("run") == run)
     if not gates.release_downstream(checks, f"{database}.refresh_control", str(run), passed="released"):
         return False
-    report = spark.table(fact).groupBy("datekey", CLASS).agg(F.count("*").alias("rows"), F.sum("filled_amt").alias("amt"))
+    refresh_class_report(spark, database, run)
+    return True
+
+
+def refresh_class_report(spark: SparkSession, database: str, run: int) -> None:
+    """Replace the report ``class_month_sales`` from the fact; raises unless the load ``run`` was released."""
+    gates.require_released(spark, f"{database}.refresh_control", str(run))
+    fact = spark.table(f"{database}.fct_market_sales")
+    report = fact.groupBy("datekey", CLASS).agg(F.count("*").alias("rows"), F.sum("filled_amt").alias("amt"))
     tables.rebuild_table(
         report.withColumn("amt_m", div_round_half_away("amt", F.lit(1_000_000), 0)), f"{database}.class_month_sales"
     )
-    return True
+
+
+def next_run(spark: SparkSession, history: str) -> int:
+    """The first run number that the table ``history`` has no rows of; 1 before the first load."""
+    if not spark.catalog.tableExists(history):
+        return 1
+    return (spark.table(history).agg(F.max("run")).first()[0] or 0) + 1
 
 
 def load_and_repair_market(
@@ -159,10 +176,13 @@ def load_and_repair_market(
     """Load the market, patch the master with ``additions``, and load again into the same tables.
 
     Returns the check history of both runs: ``run, datekey, orphan_products,
-    unclassified_amt, total_amt, released``.
+    unclassified_amt, total_amt, released``. Runs are numbered on from those
+    that ``database`` has seen.
     """
-    load_market_month(raw, master, mapping, database, 1)
+    spark, history = raw.sparkSession, f"{database}.load_history"
+    first = next_run(spark, history)
+    load_market_month(raw, master, mapping, database, first)
     patched = f"{database}.product_master"
     tables.rebuild_table(cl.patch_master(master, additions, ["product"]), patched)
-    load_market_month(raw, raw.sparkSession.table(patched), mapping, database, 2)
-    return raw.sparkSession.table(f"{database}.load_history").orderBy("run", F.col("datekey").asc_nulls_last())
+    load_market_month(raw, spark.table(patched), mapping, database, first + 1)
+    return spark.table(history).where(F.col("run") >= first).orderBy("run", F.col("datekey").asc_nulls_last())

@@ -67,6 +67,18 @@ def rx_sales_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return read_sink(spark, valid.output, RAW_SCHEMA).select(*RAW_COLUMNS)
 
 
+RX_SALES_STREAM_UNIQUE_SQL = "SELECT DISTINCT * FROM rx_sales_raw"
+
+
+def rx_sales_stream_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream market deliveries into a table that holds every row once, however often it was delivered."""
+    root = scratch_dir(spark, "rx_sales_stream_unique")
+    paths = st.UniquePaths(f"{root}/rx_sales", f"{root}/late_rows", f"{root}/progress", f"{root}/_checkpoint")
+    stream = _stream(spark, folder, "rx_sales_raw").select(*RAW_COLUMNS)
+    st.unique_rows_stream(stream, "loaded_at", paths)
+    return st.settle_rows_aside(spark, stream.schema, paths)
+
+
 UNCLASSIFIED_SHARE_STREAM_SQL = UNCLASSIFIED_SHARE_BY_MONTH_SQL
 
 

@@ -119,3 +119,14 @@ def scale_settings(input_bytes: int, shuffle_fraction: float = 0.1) -> dict[str,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * MIB),
         "spark.sql.adaptive.skewJoin.enabled": "true",
     }
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new shared folder and return it as read from there.
+
+    For results that several later steps read: they are computed once, and a
+    lost executor costs a read of the files, not everything before them.
+    """
+    path = scratch_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

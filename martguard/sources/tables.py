@@ -120,10 +120,18 @@ def full_refresh(df: DataFrame, target: str, allow_empty: bool = False) -> int:
     return int(obs.get["rows"])
 
 
-def rebuild_table(df: DataFrame, target: str, partition_by: list[str] | None = None) -> None:
-    """Regenerate a derived table in full from ``df``, taking its schema."""
+def rebuild_table(
+    df: DataFrame, target: str, partition_by: list[str] | None = None, allow_empty: bool = False
+) -> None:
+    """Regenerate a derived table in full from ``df``, taking its schema.
+
+    An empty input never replaces an existing table unless ``allow_empty``;
+    the table then keeps its rows.
+    """
     spark = df.sparkSession
     refuse_view(spark, target)
+    if not allow_empty and spark.catalog.tableExists(target) and df.isEmpty():
+        raise EmptyInputError(f"{target}: refusing to rebuild the table from an empty input")
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -156,6 +164,24 @@ def rebuild_partition(df: DataFrame, target: str, column: str, value: str) -> No
         spark.catalog.dropTempView(view)
 
 
+def replace_partitions(df: DataFrame, target: str) -> None:
+    """Replace the partitions of ``target`` that ``df`` has rows for; all others stay as stored.
+
+    Columns bind by name. Running it again with the same rows changes nothing,
+    so a load that broke off is repeated, not repaired.
+    """
+    spark = df.sparkSession
+    require_table(spark, target)
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    # Inserting into a catalog table follows the session's setting, not an option of the writer.
+    spark.conf.set(mode, "dynamic")
+    try:
+        _by_name(spark, df, target).write.insertInto(target, overwrite=True)
+    finally:
+        spark.conf.set(mode, before)
+
+
 @dataclass
 class Step:
     seq: int

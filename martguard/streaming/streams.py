@@ -17,7 +17,9 @@ larger dimension is joined per micro-batch with the skew-safe salted join.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,6 +120,83 @@ def ingest_market_stream(stream: DataFrame, valid: StreamPaths, quarantine: Stre
     _run(queries)
 
 
+# --- rows that arrive more than once ---------------------------------------------------
+
+#: How long an arrived row is remembered, in event time.
+REMEMBERED = "60 days"
+
+
+@dataclass
+class UniquePaths:
+    """Where a stream of unique rows keeps its table, the rows set aside, its progress and its checkpoint."""
+
+    table: str
+    aside: str
+    progress: str
+    checkpoint: str
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of all batches below ``path`` with their ``_batch``; none before the first was written."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    full = T.StructType([*schema.fields, T.StructField("_batch", T.StringType())])
+    if not place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path)
+
+
+def _without(rows: DataFrame, known: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows that differ from every known one in some column; two NULLs are equal."""
+    same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(known[c]) for c in columns])
+    return rows.join(known, same, "left_anti")
+
+
+def unique_rows_stream(stream: DataFrame, event_time: str, paths: UniquePaths, remembered: str = REMEMBERED) -> None:
+    """Keep each arriving row once, comparing it only with rows that are still remembered.
+
+    Copies of a row are equal in all columns, ``event_time`` included. The
+    newest time of earlier batches less ``remembered`` is the limit: a row from
+    before it goes to ``aside``, any other is compared with the rows
+    of the table from that limit on, so the work of a batch does not grow with
+    the table. Rows without a time always count as remembered. Every batch
+    writes folders of its own, which a replay replaces.
+    """
+    spark, columns, schema = stream.sparkSession, stream.columns, stream.schema
+    when = T.StructType([T.StructField("newest", schema[event_time].dataType)])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        own = f"_batch={batch_id:012d}"
+        earlier = F.col("_batch") < own.removeprefix("_batch=")
+        newest = read_batches(spark, paths.progress, when).where(earlier).agg(F.max("newest")).first()[0]
+        limit = F.lit(newest).cast(when["newest"].dataType) - F.expr(f"INTERVAL {remembered}")
+        late = F.coalesce(F.col(event_time) < limit, F.lit(False))
+        rows = batch.dropDuplicates()
+        table = read_batches(spark, paths.table, schema).where(earlier & ~late).select(*columns)
+        _without(rows.where(~late), table, columns).write.mode("overwrite").parquet(f"{paths.table}/{own}")
+        rows.where(late).write.mode("overwrite").parquet(f"{paths.aside}/{own}")
+        batch.agg(F.max(event_time).alias("newest")).write.mode("overwrite").parquet(f"{paths.progress}/{own}")
+
+    query = (
+        stream.writeStream.foreachBatch(write)
+        .option("checkpointLocation", paths.checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run([query])
+
+
+def settle_rows_aside(spark: SparkSession, schema: T.StructType, paths: UniquePaths) -> DataFrame:
+    """Add the rows set aside that the table lacks, and return the table.
+
+    A row already added is in the table, so settling again, or after a crash, adds nothing twice.
+    """
+    columns = schema.names
+    aside = read_batches(spark, paths.aside, schema).select(*columns).dropDuplicates()
+    missing = _without(aside, read_batches(spark, paths.table, schema).select(*columns), columns)
+    missing.write.parquet(f"{paths.table}/_batch=settled-{uuid.uuid4().hex}")
+    return read_batches(spark, paths.table, schema).select(*columns)
+
+
 # --- running aggregates --------------------------------------------------------------
 
 def unclassified_share_stream(

@@ -239,8 +239,9 @@ def test_release_row_blocks_downstream_on_any_failed_check(spark, stage):
     bad = gates.check_key_unique(stage.unionByName(stage), ["cust_code"], "stage", "twice")
     assert gates.release_downstream(ok, f"{db}.control", "run1")
     assert not gates.release_downstream(gates.union_checks(ok, bad), f"{db}.control", "run2")
+    assert not gates.release_downstream(ok.limit(0), f"{db}.control", "run3")
     rows = {r["run"]: (r["released"], r["failed"]) for r in spark.table(f"{db}.control").collect()}
-    assert rows == {"run1": (True, 0), "run2": (False, 1)}
+    assert rows == {"run1": (True, 0), "run2": (False, 1), "run3": (False, 0)}
     with pytest.raises(gates.GateFailed, match="twice"):
         gates.require_passed(gates.union_checks(ok, bad))
 
@@ -254,6 +255,16 @@ def test_layer_trace_marks_the_layer_that_repeats_keys(spark, stage, lines):
     assert trace["fact"]["ok"] and not trace["view"]["ok"]
 
 
+def test_any_number_of_layers_can_be_traced(spark, stage, lines):
+    twice = stage.unionByName(stage)
+    layers = [("landing", stage, ["cust_code"]), ("stage", stage, ["cust_code"]), ("mart", twice, ["cust_code"])]
+    trace = dg.trace_layers([*layers, ("report", lines, ["order_no"]), ("copy", twice, ["cust_code"])]).collect()
+    assert [(r["position"], r["layer"], r["first_bad"]) for r in trace] == [
+        (1, "landing", False), (2, "stage", False), (3, "mart", True), (4, "report", False), (5, "copy", False)
+    ]
+    assert dg.trace_layers(layers[:1]).first()["ok"]
+
+
 def test_an_external_table_stops_emptying_before_it_starts(spark, stage, target, tmp_path):
     tables.append_table(stage, target)
     outside = target + "_outside"

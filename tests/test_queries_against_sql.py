@@ -13,7 +13,7 @@ import pytest
 
 from tests.conftest import assert_same_bag, data_folder, duck
 
-MODULES = ["customer", "market", "market_reports", "runs", "uploads", "streams"]
+MODULES = ["customer", "market", "market_reports", "market_changes", "runs", "uploads", "streams"]
 
 
 def _cases():

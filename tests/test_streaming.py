@@ -170,3 +170,30 @@ def test_streams_read_tables_stored_as_part_files(spark, tmp_path):
     for job in (streams.rx_sales_stream_ingest, streams.orphan_watch_stream, streams.order_view_stream, streams.unclassified_share_stream):
         whole = job(spark, data_folder("sf0.001"))
         assert sorted(map(repr, job(spark, str(tmp_path)).collect())) == sorted(map(repr, whole.collect())), job.__name__
+
+
+def test_rows_delivered_again_are_kept_once(spark, source):
+    folder, land, schema = source
+    out = tempfile.mkdtemp(prefix="unique-")
+    paths = st.UniquePaths(f"{out}/table", f"{out}/aside", f"{out}/progress", f"{out}/ck")
+
+    def run():
+        st.unique_rows_stream(_stream(spark, folder, schema), "loaded_at", paths)
+
+    # BATCH3 repeats a row of BATCH1, and the last deliveries repeat rows or are new but long overdue.
+    overdue = ("20250101", "C 정", None, "서울", 1, 1, "f1.csv", T0)
+    timeless = ("20250101", "D 정", None, None, None, None, "f9.csv", None)
+    deliveries = [BATCH1 + BATCH1[:1], BATCH3, [BATCH1[1], overdue, timeless], [overdue, timeless, BATCH3[1]]]
+    for rows in deliveries:
+        land(rows)
+        run()
+    _drop_last_commit(paths.checkpoint)
+    run()
+    assert st.read_batches(spark, paths.aside, schema).count() == 3
+    expected = sorted({r for rows in deliveries for r in rows}, key=repr)
+    for _ in range(2):
+        table = st.settle_rows_aside(spark, schema, paths)
+        assert sorted((tuple(r) for r in table.collect()), key=repr) == expected
+    land(BATCH1 + BATCH3)
+    run()
+    assert st.settle_rows_aside(spark, schema, paths).count() == len(expected)
