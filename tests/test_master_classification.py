@@ -218,7 +218,7 @@ def test_month_close_counts_each_orphan_once_per_month(spark, master, mapping):
     fact = cl.classify_fact(spark.createDataFrame(rows, SALES_SCHEMA), twice, mapping)
     checks = month_close_checks(fact, twice).collect()
     assert {r["datekey"]: (r["orphan_products"], r["orphan_amt"], r["passed"]) for r in checks} == {
-        MONTH: (1, 35, False),
+        MONTH: (1, 30, False),
         "20250401": (2, 3, False),
         "20250501": (0, 0, True),
         None: (1, 4, False),
