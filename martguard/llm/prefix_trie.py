@@ -11,15 +11,12 @@ through the rounds gives every node that was taken out its own total.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martguard.llm.ordered_digests import ordered_digests
 from martguard.llm.scratch import Scratch
 from martguard.llm.words import words_of
 from martguard.session import read_table
@@ -88,40 +85,10 @@ def root_node() -> Column:
 
 
 def id_digests(ends: DataFrame) -> DataFrame:
-    """``depth, node, ends_sha256``: the digest of the ids that end at each node, ascending, with commas.
-
-    The ids of a node stream through one digest in order, so memory does not grow with their number.
-    """
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, state = None, None
-        for batch in batches:
-            depth, a, b, ids = (batch.column(c).to_numpy() for c in ("depth", "a", "b", "conv_id"))
-            new = (np.diff(depth) != 0) | (np.diff(a) != 0) | (np.diff(b) != 0)
-            starts = np.concatenate([[0], np.flatnonzero(new) + 1, [len(ids)]]) if len(ids) else np.zeros(1, np.int64)
-            done = []
-            for i, j in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):
-                key, text = (int(depth[i]), int(a[i]), int(b[i])), ",".join(map(str, ids[i:j].tolist())).encode()
-                if key == current:
-                    state.update(b"," + text)
-                    continue
-                if state is not None:
-                    done.append((*current, state.hexdigest()))
-                current, state = key, hashlib.sha256(text)
-            yield rows(done)
-        if state is not None:
-            yield rows([(*current, state.hexdigest())])
-
-    def rows(done: list[tuple]) -> pa.RecordBatch:
-        columns = list(zip(*done, strict=True)) or [(), (), (), ()]
-        kinds = (pa.int32(), pa.int64(), pa.int64(), pa.string())
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["depth", "a", "b", "ends_sha256"])
-
-    flat = ends.select(F.col("depth").cast("int").alias("depth"), "node.a", "node.b", "conv_id")
-    placed = flat.repartition("depth", "a", "b").sortWithinPartitions("depth", "a", "b", "conv_id")
-    return placed.mapInArrow(digest, "depth int, a long, b long, ends_sha256 string").select(
-        "depth", F.struct("a", "b").alias("node"), "ends_sha256"
-    )
+    """``depth, node, ends_sha256``: the digest of the ids that end at each node, ascending, with commas."""
+    flat = ends.select("depth", "node.a", "node.b", "conv_id", F.col("conv_id").cast("string").alias("name"))
+    digests = ordered_digests(flat, ["depth", "a", "b"], "conv_id", "name", ",", "ends_sha256")
+    return digests.select(F.col("depth").cast("int").alias("depth"), F.struct("a", "b").alias("node"), "ends_sha256")
 
 
 def subtree_totals(scratch: Scratch, nodes: DataFrame, values: list[str]) -> DataFrame:
