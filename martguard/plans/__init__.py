@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job of the plan modules that needs only ``(spark, folder)``, by name."""
-    from martguard.plans import customer, market, market_changes, market_reports, runs, streams, uploads
+    from martguard.plans import customer, market, market_changes, market_reports, master_rollout, runs, streams, uploads
 
     found: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
-    for module in (customer, market, market_changes, market_reports, runs, uploads, streams):
+    for module in (customer, market, market_changes, market_reports, master_rollout, runs, uploads, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
