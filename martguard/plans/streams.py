@@ -89,7 +89,7 @@ def unclassified_share_stream(spark: SparkSession, folder: str) -> DataFrame:
     master = read_table(spark, folder, "product_master")
     mapping = read_table(spark, folder, "atc_class_map")
     st.unclassified_share_stream(_stream(spark, folder, "rx_sales_raw"), master, mapping, paths)
-    sums = read_sink(spark, paths.output, "datekey string, unclassified_amt bigint, total_amt bigint")
+    sums = st.latest_result(spark, paths.output, "datekey string, unclassified_amt bigint, total_amt bigint")
     return sums.select(
         "datekey",
         F.coalesce("unclassified_amt", F.lit(0)).cast("bigint").alias("unclassified_amt"),
@@ -112,7 +112,7 @@ def orphan_watch_stream(spark: SparkSession, folder: str) -> DataFrame:
     paths = _paths(root, "orphan_watch")
     master = read_table(spark, folder, "product_master")
     st.orphan_watch_stream(_stream(spark, folder, "rx_sales_raw"), master, paths)
-    return read_sink(
+    return st.latest_result(
         spark,
         paths.output,
         "product string, manufacturer string, amt bigint, orphan_rows bigint, first_loaded_at timestamp_ntz",

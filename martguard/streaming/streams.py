@@ -6,8 +6,8 @@ makes a restart neither lose nor repeat output:
 
 * row outputs use the Parquet file sink, whose commit log makes each
   micro-batch's files visible exactly once;
-* aggregates run in ``complete`` mode and ``foreachBatch`` overwrites the
-  result table, so a replayed batch rewrites the same rows;
+* aggregates run in ``complete`` mode and every batch writes its result to a
+  folder of its own; readers take the newest one that is whole;
 * the order enrichment joins each micro-batch in ``foreachBatch`` and
   overwrites that batch's own folder, so a replay replaces its output.
 
@@ -78,13 +78,23 @@ def _run(queries: list) -> None:
             raise q.exception()
 
 
-def _overwrite(target: str):
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+def _result_of_each_batch(target: str):
+    """Write every batch's full result to a folder of its own, so readers always have a whole one."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{target}/_batch={batch_id:012d}")
 
     return write
 
 
+def latest_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The newest result that was written in full; no rows before the first."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_batch=*/_SUCCESS")
+    done = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    folders = sorted(status.getPath().getParent().toString() for status in done or ())
+    return spark.read.schema(schema).parquet(folders[-1]) if folders else spark.createDataFrame([], schema)
+
+
 # --- ingest ----------------------------------------------------------------------
 
 def invalid_reason() -> F.Column:
@@ -216,7 +226,7 @@ def unclassified_share_stream(
     )
     query = (
         sums.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite(paths.output))
+        .foreachBatch(_result_of_each_batch(paths.output))
         .option("checkpointLocation", paths.checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -236,7 +246,7 @@ def orphan_watch_stream(stream: DataFrame, master: DataFrame, paths: StreamPaths
     )
     query = (
         sums.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite(paths.output))
+        .foreachBatch(_result_of_each_batch(paths.output))
         .option("checkpointLocation", paths.checkpoint)
         .trigger(availableNow=True)
         .start()

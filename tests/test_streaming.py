@@ -23,6 +23,8 @@ RAW_SCHEMA = (
 )
 
 
+ORPHANS = "product string, manufacturer string, amt long, orphan_rows long, first_loaded_at timestamp_ntz"
+
 T0 = dt.datetime(2025, 2, 1, 1, 0)
 BATCH1 = [
     ("20250101", "A 정", "M1", "서울", 1, 100, "f1.csv", T0),
@@ -103,14 +105,14 @@ def test_unclassified_share_updates_late_months(spark, source):
     mapping = spark.createDataFrame([("C01", "단일제")], "atc string, item_class_group string")
     land(BATCH1)
     st.unclassified_share_stream(_stream(spark, folder, schema), master, mapping, paths)
-    first = {r["datekey"]: r for r in spark.read.parquet(paths.output).collect()}
+    first = {r["datekey"]: r for r in st.latest_result(spark, paths.output, "datekey string, unclassified_amt long, total_amt long").collect()}
     assert (first["20250101"]["unclassified_amt"], first["20250101"]["total_amt"]) == (210, 310)
     land(BATCH2)
     land(BATCH3)
     st.unclassified_share_stream(_stream(spark, folder, schema), master, mapping, paths)
     _drop_last_commit(paths.checkpoint)
     st.unclassified_share_stream(_stream(spark, folder, schema), master, mapping, paths)
-    final = {r["datekey"]: r for r in spark.read.parquet(paths.output).collect()}
+    final = {r["datekey"]: r for r in st.latest_result(spark, paths.output, "datekey string, unclassified_amt long, total_amt long").collect()}
     assert (final["20250101"]["unclassified_amt"], final["20250101"]["total_amt"]) == (250, 450)
     assert (final["20250201"]["unclassified_amt"], final["20250201"]["total_amt"]) == (None, 300)
     assert final[None]["total_amt"] == 5
@@ -128,7 +130,7 @@ def test_orphan_watch_counts_each_row_once(spark, source):
     st.orphan_watch_stream(_stream(spark, folder, schema), master, paths)
     _drop_last_commit(paths.checkpoint)
     st.orphan_watch_stream(_stream(spark, folder, schema), master, paths)
-    got = {(r["product"], r["manufacturer"]): r for r in spark.read.parquet(paths.output).collect()}
+    got = {(r["product"], r["manufacturer"]): r for r in st.latest_result(spark, paths.output, ORPHANS).collect()}
     assert set(got) == {(None, "M1"), ("X 정", None), ("X 정", "M9")}
     assert (got[("X 정", None)]["amt"], got[("X 정", None)]["orphan_rows"]) == (None, 1)
     assert got[("X 정", "M9")]["first_loaded_at"] == T0 + dt.timedelta(days=90)
