@@ -12,6 +12,8 @@ almost wholly: both are left to deduplication by document.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,41 +42,43 @@ def generalised(text: Column | str) -> Column:
 
 
 def lines_of(documents: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, text_words, line_no, n_words, leaf, form, passage`` for every line.
+    """``doc_id, text_hash, text_words, line_no, n_words, leaf, form, passage, general`` for every line.
 
-    ``form`` stands for the words with digits generalised, ``passage`` for the exact characters without blanks.
+    ``general`` is the line with digits generalised and ``form`` stands for its words, ``passage`` for the
+    exact characters without blanks.
     """
 
-    def described(line: Column, general: Column) -> Column:
+    def described(bare: Column, general: Column) -> Column:
         return let(
             words_of(general),
             lambda words: F.struct(
                 F.size(words).alias("n_words"),
                 F.xxhash64(F.size(words), *(F.get(words, F.lit(k)) for k in range(LEADING_WORDS))).alias("leaf"),
                 F.xxhash64(words).alias("form"),
-                F.xxhash64(F.translate(line, " \t\v\f\r", "")).alias("passage"),
+                F.xxhash64(bare).alias("passage"),
+                general.alias("general"),
             ),
         )
 
-    lines = F.zip_with(F.split("text", "\n"), F.split(generalised("text"), "\n"), described)
+    # Replacing in the whole text is much faster than translating characters line by line.
+    bare = reduce(lambda text, blank: F.replace(text, F.lit(blank), F.lit("")), " \t\v\f\r", F.col("text"))
+    lines = F.zip_with(F.split(bare, "\n"), F.split(generalised("text"), "\n"), described)
     read = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), lines.alias("lines"))
     words = F.aggregate("lines", F.lit(0), lambda total, line: total + line["n_words"])
     exploded = read.select("doc_id", "text_hash", words.alias("text_words"), F.posexplode("lines").alias("line_no", "own"))
     return exploded.select("doc_id", "text_hash", "text_words", "line_no", "own.*").where(F.col("n_words") >= LEAST_WORDS)
 
 
-def variable_templates(scratch: Scratch, documents: DataFrame, forms: DataFrame) -> DataFrame:
+def variable_templates(scratch: Scratch, lines: DataFrame, forms: DataFrame) -> DataFrame:
     """``form, template`` for lines that differ from others of their template in some words.
 
-    ``forms`` has ``leaf, form, texts``: the number of different texts with each form.
+    ``lines`` comes from :func:`lines_of`. ``forms`` has ``leaf, form, texts``: the number of different texts with each form.
     """
     leaves = forms.groupBy("leaf").agg(F.sum("texts").alias("leaf_texts"), F.count("*").alias("forms"))
     leaves = scratch.keep(leaves.where((F.col("leaf_texts") >= LEAST_DOCUMENTS) & (F.col("forms") > 1)).drop("forms"))
-    line = F.explode(F.split(generalised("text"), "\n")).alias("line")
-    words = documents.select(line).select(words_of("line").alias("words")).where(F.size("words") >= LEAST_WORDS)
-    leaf = F.xxhash64(F.size("words"), *(F.get("words", F.lit(k)) for k in range(LEADING_WORDS)))
-    members = words.select(leaf.alias("leaf"), F.xxhash64("words").alias("form"), "words").join(leaves, "leaf")
-    members = members.groupBy("leaf", "leaf_texts", "form").agg(F.first("words").alias("words")).join(forms, ["leaf", "form"])
+    # One line of each form is split, and only in leaves that can hold a template.
+    members = lines.select("leaf", "form", "general").join(leaves, "leaf").groupBy("leaf", "leaf_texts", "form")
+    members = members.agg(F.first("general").alias("general")).join(forms, ["leaf", "form"]).withColumn("words", words_of("general"))
     size = F.size("words").alias("n_words")
     placed = scratch.keep(members.select("leaf", "leaf_texts", "form", "texts", size, F.posexplode("words").alias("position", "word")))
     counts = placed.groupBy("leaf", "position", "word").agg(F.sum("texts").alias("times")).where(F.col("times") >= LEAST_DOCUMENTS)
@@ -99,7 +103,7 @@ def recurring_lines(scratch: Scratch, documents: DataFrame) -> DataFrame:
     lines = scratch.keep(lines_of(documents))
     forms = scratch.keep(lines.select("leaf", "form", "text_hash").distinct().groupBy("leaf", "form").agg(F.count("*").alias("texts")))
     same = forms.where("texts > 1").select("form", F.col("form").alias("template"))
-    known = same.unionByName(variable_templates(scratch, documents, forms))
+    known = same.unionByName(variable_templates(scratch, lines, forms))
     known = known.groupBy("form").agg(F.collect_set("template").alias("templates"))
     found = lines.join(known, "form").groupBy("text_hash", "text_words", "line_no", "n_words", "passage", "templates")
     found = scratch.keep(found.agg(F.min("doc_id").alias("doc_id")))
