@@ -64,7 +64,9 @@ def balanced_centroids(sample: np.ndarray, lists: int) -> np.ndarray:
             halves += [group[side[: len(side) // 2]], group[side[len(side) // 2 :]]]
         groups = [g for g in halves if len(g)]
     centres = np.array([sample[g].mean(axis=0) for g in groups])
-    return unit(centres[np.abs(centres).max(axis=1) > 0])
+    # Opposite vectors can cancel out; one of them is then the centre.
+    lost = np.abs(centres).max(axis=1, keepdims=True) < 1e-12
+    return unit(np.where(lost, sample[[g[0] for g in groups]], centres))
 
 
 def post(batches: Iterator[pa.RecordBatch], centroids: np.ndarray) -> Iterator[pa.RecordBatch]:

@@ -48,17 +48,22 @@ def encode_words(definition: str, words: list[str]) -> tuple[np.ndarray, np.ndar
 
 
 def frequent_words(documents: DataFrame, limit: int) -> DataFrame:
-    """``word, count``: as many of the most frequent words as ``limit`` allows, ties all in or all out."""
+    """``word, count``: about ``limit`` of the most frequent words, or all if there are fewer.
+
+    Words are taken by the magnitude of their count (a power of two), the highest first. Of the
+    magnitude that doesn't fit whole, a hash picks as many words as there is room for.
+    """
     words = documents.select(F.explode(F.split("text", WHITE_SPACE)).alias("word")).where("word <> ''")
     counts = Scratch(documents.sparkSession, "word_counts").keep(words.groupBy("word").count())
-    levels = counts.groupBy(F.least("count", F.lit(10_000)).alias("times")).count().orderBy(F.desc("times")).collect()
-    total, least = 0, None
-    for level in levels:
-        total += level["count"]
-        if total > limit:
+    magnitude = F.floor(F.log2("count"))
+    room, least, share = limit, -1, 0.0
+    for level in counts.groupBy(magnitude.alias("magnitude")).count().orderBy(F.desc("magnitude")).collect():
+        if level["count"] > room:
+            least, share = level.magnitude, room / level["count"]
             break
-        least = level.times
-    return counts.where(F.lit(False) if least is None else F.col("count") >= least)
+        room -= level["count"]
+    picked = F.pmod(F.xxhash64("word"), F.lit(1 << 30)) < int(share * (1 << 30))
+    return counts.where((magnitude > least) | ((magnitude == least) & picked))
 
 
 def word_table(documents: DataFrame, definition: str, limit: int = TABLE_WORDS) -> tuple[np.ndarray, ...]:

@@ -227,6 +227,20 @@ def test_nearest_vectors_and_ties(spark):
     assert vector_search.nearest(spark, vectors.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("table", [[[1.0, 0.0], [-1.0, 0.0]], [[1.0, 0.0], [0.0, 1.0], [-1.0, 0.0], [0.0, -1.0]]])
+def test_opposite_vectors_find_each_other(spark, table):
+    vectors = spark.createDataFrame(list(enumerate(table)), "vec_id long, embedding array<double>")
+    found = vector_search.nearest(spark, vectors, F.col("vec_id") == 0).collect()
+    assert {r.vec_id for r in found} == set(range(1, len(table)))
+
+
+def test_a_full_word_table_when_all_words_are_frequent(spark):
+    text = " ".join(f"w{k}" for k in range(400)) + " " + "rare " * 9
+    documents = spark.createDataFrame([(k, text) for k in range(40)], TEXTS)
+    assert 50 <= word_bpe.frequent_words(documents, 100).count() <= 150
+    assert word_bpe.frequent_words(documents, 401).count() == 401
+
+
 def test_recall_holds_on_a_large_table(spark):
     table = np.random.default_rng(6).normal(size=(150_000, 64)).astype(np.float32)
     embedding = pa.FixedSizeListArray.from_arrays(table.ravel(), 64).cast(pa.list_(pa.float32()))
