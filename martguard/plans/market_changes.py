@@ -43,7 +43,7 @@ def _month(datekey: str = "datekey") -> Column:
 
 
 # Months as DuckDB reads them: a valid yyyyMM01 date, else NULL.
-_MONTH_SQL = "CASE WHEN regexp_full_match(datekey, '[0-9]{6}01') THEN try_strptime(datekey, '%Y%m%d')::DATE END"
+_MONTH_OF_KEY = "CASE WHEN regexp_full_match(datekey, '[0-9]{6}01') THEN try_strptime(datekey, '%Y%m%d')::DATE END"
 
 
 # --- the master of the time ---------------------------------------------------------
@@ -92,7 +92,7 @@ def class_sales_by_master_of_time(spark: SparkSession, folder: str) -> DataFrame
 DRIVER_COLUMNS = ["region", "manufacturer", CLASS, "product"]
 
 MARKET_CHANGE_DRIVERS_SQL = f"""
-WITH f AS (SELECT {_MONTH_SQL.replace("datekey", "r.datekey")} AS d, r.region, r.manufacturer, c.item_class_group, r.product, r.filled_amt
+WITH f AS (SELECT {_MONTH_OF_KEY.replace("datekey", "r.datekey")} AS d, r.region, r.manufacturer, c.item_class_group, r.product, r.filled_amt
            FROM rx_sales_raw r LEFT JOIN product_master m ON r.product = m.product LEFT JOIN atc_class_map c ON m.atc = c.atc),
 months AS (SELECT DISTINCT d FROM f WHERE d IS NOT NULL),
 s AS (SELECT d, region, manufacturer, item_class_group, product, filled_amt AS a FROM f WHERE d IS NOT NULL
@@ -186,7 +186,7 @@ def misspelled_products(spark: SparkSession, folder: str) -> DataFrame:
 # --- level shifts -------------------------------------------------------------------------
 
 PRODUCT_LEVEL_SHIFTS_SQL = f"""
-WITH s AS (SELECT product, {_MONTH_SQL} AS d, coalesce(sum(filled_amt), 0) AS a FROM rx_sales_raw GROUP BY ALL),
+WITH s AS (SELECT product, {_MONTH_OF_KEY} AS d, coalesce(sum(filled_amt), 0) AS a FROM rx_sales_raw GROUP BY ALL),
 months AS (SELECT DISTINCT d FROM s WHERE d IS NOT NULL),
 p AS (SELECT DISTINCT product FROM s WHERE d IS NOT NULL),
 x AS (SELECT p.product, m.d, coalesce(s.a, 0)::DOUBLE AS a FROM p CROSS JOIN months m
