@@ -1,10 +1,14 @@
 """Nearest neighbours by balanced posting lists.
 
-A bounded sample is halved again and again at the median, which gives clusters of equal size; their
-centroids stay in memory. Every vector is posted to its nearest centroid and, near a
-boundary, to the next ones as well. A query reads a share of all lists, the nearest
-ones whose distance is within a ratio of the nearest one's. Long lists, and lists with
-many queries, are split over several tasks.
+A bounded sample is halved again and again at the median, which gives clusters of equal size. Their
+centroids stay in memory as a graph: each is linked to the centroids around it, and a search
+walks along the links from a few well spread ones. Every vector is posted to its nearest centroid
+and, near a boundary, to the next ones as well. A query reads the nearest lists whose distance is
+within a ratio of the nearest one's. Long lists, and lists with many queries, are split over
+several tasks.
+
+A table of n vectors has about the square root of n lists, and a query reads four times the square root
+of their number, so the share of the table that it reads falls as the table grows.
 """
 
 from __future__ import annotations
@@ -21,17 +25,22 @@ from martguard.llm.scratch import Scratch
 from martguard.session import read_table
 
 NEIGHBOURS = 5
-#: Vectors that the centroids are fitted on, and the number of centroids, at most.
-SAMPLE_VECTORS = 32_768
-MOST_LISTS = 512
-LIST_VECTORS = 256
+#: Vectors that the centroids are fitted on: at most, at least, and for each centroid.
+SAMPLE_VECTORS = 262_144
+LEAST_SAMPLE = 16_384
+VECTORS_PER_CENTROID = 16
 REPLICAS = 4
 BOUNDARY_RATIO = 1.15
 SEARCH_RATIO = 2.0
-#: A query reads this share of the lists, and at least ``LEAST_READ``. Recall
-#: depends on the share, so a fixed number of lists would find less the larger the table is.
-READ_SHARE = 1 / 6
+#: A query reads ``READ_FACTOR`` times the square root of the number of lists, and at least ``LEAST_READ``.
+#: The ratio never rules out the first ``ALWAYS_READ``, so that small tables are searched whole.
+READ_FACTOR = 4
 LEAST_READ = 64
+ALWAYS_READ = 8
+#: Links of a centroid, centroids whose links a walk follows at once, and the fewest that it keeps in view.
+LINKS = 16
+STEPS = 4
+LEAST_VIEW = 16
 #: Vectors or queries of a list in one task.
 PART_ROWS = 20_000
 
@@ -69,29 +78,70 @@ def balanced_centroids(sample: np.ndarray, lists: int) -> np.ndarray:
     return unit(np.where(lost, sample[[g[0] for g in groups]], centres))
 
 
-def post(batches: Iterator[pa.RecordBatch], centroids: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each vector with the list of its nearest centroid and of others nearly as near."""
+class CentroidGraph:
+    """Centroids, each linked to its nearest others."""
+
+    def __init__(self, centroids: np.ndarray):
+        self.centroids = centroids.astype(np.float32)
+        links = min(LINKS, len(centroids))
+        blocks = np.array_split(self.centroids, math.ceil(len(centroids) / 1024))
+        self.links = np.concatenate([np.argpartition(-(b @ self.centroids.T), links - 1, axis=1)[:, :links] for b in blocks])
+        # Halving keeps near centroids together, so evenly spaced ones are spread over all of them.
+        self.entries = np.arange(0, len(centroids), max(1, int(math.sqrt(len(centroids)) / READ_FACTOR)))
+
+    def nearest(self, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``count`` nearest centroids found for each point, nearest first, and their distances.
+
+        Each point keeps the nearest centroids found so far in view and follows the links of those
+        not yet visited, until all in view are. Places without a centroid have an infinite distance.
+        """
+        points, view = points.astype(np.float32), max(count, LEAST_VIEW)
+        size = max(view, len(self.entries))
+        near, far = np.zeros((len(points), size), np.int64), np.full((len(points), size), np.inf, np.float32)
+        near[:, : len(self.entries)] = self.entries
+        far[:, : len(self.entries)] = 1 - points @ self.centroids[self.entries].T
+        near, far = nearest_columns(view, far, near, far)
+        waits = np.isfinite(far)
+        found = np.zeros((len(points), len(self.centroids)), np.int16)
+        found[:, self.entries] = 1
+        live = np.arange(len(points))
+        while len(live):
+            distance = np.where(waits[live], far[live], np.inf)
+            live, distance = live[waits[live].any(axis=1)], distance[waits[live].any(axis=1)]
+            row = live[:, None]
+            chosen = np.argpartition(distance, STEPS - 1, axis=1)[:, :STEPS]
+            waits[row, chosen] = False
+            reached = self.links[near[row, chosen]].reshape(len(live), STEPS * self.links.shape[1])
+            # Where several links lead to one new centroid, the one written last counts.
+            place = np.arange(1, reached.shape[1] + 1, dtype=np.int16)
+            new = found[row, reached] == 0
+            found[row, reached] = place
+            new &= found[row, reached] == place
+            distance = np.full(reached.shape, np.inf, np.float32)
+            distance[new] = 1 - np.einsum("ij,ij->i", points[live[np.nonzero(new)[0]]], self.centroids[reached[new]])
+            columns = [np.concatenate(pair, axis=1) for pair in ((near[live], reached), (far[live], distance), (waits[live], new))]
+            near[live], far[live], waits[live] = nearest_columns(view, columns[1], *columns)
+        order = np.argsort(far, axis=1, kind="stable")[:, :count]
+        return np.take_along_axis(near, order, axis=1), np.take_along_axis(far, order, axis=1)
+
+
+def nearest_columns(count: int, far: np.ndarray, *tables: np.ndarray) -> list[np.ndarray]:
+    """The ``count`` columns of each row in which ``far`` is smallest, of every table."""
+    kept = np.argpartition(far, count - 1, axis=1)[:, :count]
+    return [np.take_along_axis(table, kept, axis=1) for table in tables]
+
+
+def assign(
+    batches: Iterator[pa.RecordBatch], graph: CentroidGraph, always: int, count: int, ratio: float
+) -> Iterator[pa.RecordBatch]:
+    """Each vector with its ``always`` nearest lists, and up to ``count`` within ``ratio`` of the nearest one's distance."""
+    first = np.arange(count) < always
     for batch in batches:
-        for start in range(0, len(batch), 4096):
-            part = batch.slice(start, 4096)
-            distance = 1 - unit(vectors_of(part.column("embedding"))) @ centroids.T
-            order = np.argsort(distance, axis=1, kind="stable")[:, :REPLICAS]
-            ranked = np.take_along_axis(distance, order, axis=1)
-            row, place = np.nonzero(ranked <= BOUNDARY_RATIO * np.maximum(ranked[:, :1], 1e-12))
-            yield part.take(pa.array(row)).append_column("list", pa.array(order[row, place], pa.int32()))
-
-
-def choose(batches: Iterator[pa.RecordBatch], centroids: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each query with the lists that it has to read."""
-    reads = max(LEAST_READ, math.ceil(READ_SHARE * len(centroids)))
-    for batch in batches:
-        for start in range(0, len(batch), 4096):
-            part = batch.slice(start, 4096)
-            distance = 1 - unit(vectors_of(part.column("embedding"))) @ centroids.T
-            order = np.argsort(distance, axis=1, kind="stable")[:, :reads]
-            ranked = np.take_along_axis(distance, order, axis=1)
-            row, place = np.nonzero(ranked <= SEARCH_RATIO * np.maximum(ranked[:, :1], 1e-12))
-            yield part.take(pa.array(row)).append_column("list", pa.array(order[row, place], pa.int32()))
+        for start in range(0, len(batch), 512):
+            part = batch.slice(start, 512)
+            lists, distance = graph.nearest(unit(vectors_of(part.column("embedding"))), count)
+            row, place = np.nonzero(np.isfinite(distance) & ((distance <= ratio * np.maximum(distance[:, :1], 1e-6)) | first))
+            yield part.take(pa.array(row)).append_column("list", pa.array(lists[row, place], pa.int32()))
 
 
 def best_in_list(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
@@ -127,24 +177,27 @@ def nearest(spark: SparkSession, vectors: DataFrame, is_query: F.Column, k: int
     """``query_id, rank, vec_id, score``: the ``k`` nearest vectors found for each row where ``is_query`` holds.
 
     ``vectors`` has ``vec_id, embedding``. A query is not its own neighbour. NULL, zero
-    and non-finite vectors take no part; no usable vector gives an empty result. Only the ``k + 1`` smallest
+    and non-finite vectors take no part; no usable vector gives an empty result. Of different vectors with
+    one id the smallest, component by component, counts. Only the ``k + 1`` smallest
     ids of equal vectors can be among the nearest, so others are not searched, but are queries.
     """
     scratch = Scratch(spark, "vector_search")
-    good = usable(vectors.select("vec_id", "embedding")).dropDuplicates(["vec_id"])
+    good = usable(vectors.select("vec_id", "embedding")).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     copies = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     searched = scratch.keep(good.withColumn("copy", copies).where(F.col("copy") <= k + 1).drop("copy"))
     count = searched.count()
-    share = min(1.0, SAMPLE_VECTORS / max(count, 1))
-    sample = searched.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(share * 1_000_000)).orderBy("vec_id")
-    rows = sample.select("embedding").toArrow()
+    lists = min(max(1, math.isqrt(count)), SAMPLE_VECTORS // VECTORS_PER_CENTROID)
+    share = min(1.0, max(LEAST_SAMPLE, lists * VECTORS_PER_CENTROID) / max(count, 1))
+    sample = searched.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000_000)) < int(share * 1_000_000_000))
+    rows = sample.orderBy("vec_id").select("embedding").toArrow()
     if not len(rows):
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    lists = min(MOST_LISTS, max(1, count // LIST_VECTORS))
-    shared = spark.sparkContext.broadcast(balanced_centroids(unit(vectors_of(rows["embedding"])), lists))
+    graph = CentroidGraph(balanced_centroids(unit(vectors_of(rows["embedding"])), lists))
+    shared, reads = spark.sparkContext.broadcast(graph), max(LEAST_READ, math.ceil(READ_FACTOR * math.sqrt(len(graph.centroids))))
     schema = f"vec_id long, embedding {searched.schema['embedding'].dataType.simpleString()}, list int"
-    posted = scratch.keep(searched.mapInArrow(lambda batches: post(batches, shared.value), schema))
-    asked = scratch.keep(good.where(is_query).mapInArrow(lambda batches: choose(batches, shared.value), schema))
+    posted = scratch.keep(searched.mapInArrow(lambda rows: assign(rows, shared.value, 1, REPLICAS, BOUNDARY_RATIO), schema))
+    queries = good.where(is_query)
+    asked = scratch.keep(queries.mapInArrow(lambda rows: assign(rows, shared.value, ALWAYS_READ, reads, SEARCH_RATIO), schema))
 
     def parts(table: DataFrame, name: str) -> DataFrame:
         return table.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).alias(name))
