@@ -200,11 +200,33 @@ def test_long_passages_stay_once(spark):
     assert lines_dropped(spark, texts) == [[], [1], [1]]
 
 
-def test_licenses_are_found_inside_text(spark):
-    texts = [f"{' '.join(prose(i, i))} {text} {' '.join(prose(i + 99, 30))}" for i, text in enumerate(license_scan.TEMPLATES.values())]
-    documents = spark.createDataFrame([*enumerate(texts), (90, None), (91, "mit license"), (92, " ".join(prose(5, 300)))], TEXTS)
-    found = {(r.doc_id, r.license) for r in license_scan.scan(spark, documents, license_scan.TEMPLATES).collect()}
-    assert found >= set(enumerate(license_scan.TEMPLATES)) and max(i for i, _ in found) < 90
+def held_licenses(text: str | None) -> dict[str, float]:
+    """Licenses by a plain comparison with every statement."""
+
+    def cut(words: str | None) -> set:
+        own = re.findall("[a-z0-9]+", (words or "").lower())
+        return {tuple(own[i : i + 5]) for i in range(len(own) - 4)}
+
+    statements = [(name, cut(template)) for name, texts in license_scan.TEMPLATES.items() for template in texts]
+    found = [(name, len(own & cut(text)) / len(own), own & cut(text)) for name, own in statements]
+    found = [m for m in found if m[1] >= 0.75]
+    best = [m for m in found if not any(m[2] <= o[2] and o[1] >= m[1] and (o[1], len(o[2])) != (m[1], len(m[2])) for o in found)]
+    return {name: max(share for other, share, _ in best if other == name) for name, _, _ in best}
+
+
+def test_licenses_equal_a_plain_comparison(spark):
+    statements = [(name, text) for name, texts in license_scan.TEMPLATES.items() for text in texts]
+    texts = [f"{' '.join(prose(i, i))} {text} {' '.join(prose(i + 99, 30))}" for i, (_, text) in enumerate(statements)]
+    for i, (name, _) in enumerate(statements):
+        assert held_licenses(texts[i]) == {name: 1.0}
+    both = " ".join(license_scan.TEMPLATES["GPL-2.0"] + license_scan.TEMPLATES["GPL-3.0"])
+    cut_short = statements[3][1].rsplit(" ", 8)[0]
+    texts += [None, "", "mit license", " ".join(prose(5, 300)), both, cut_short, " ".join(texts), texts[0] + " " + texts[9]]
+    documents = spark.createDataFrame([*enumerate(texts), (0, texts[0])], TEXTS)
+    found = license_scan.scan(spark, documents, license_scan.TEMPLATES).collect()
+    expected = {(i, name): share for i, text in enumerate(texts) for name, share in held_licenses(text).items()}
+    assert len(found) == len(expected) and {(r.doc_id, r.license): r.containment for r in found} == expected
+    assert license_scan.scan(spark, documents.limit(0), license_scan.TEMPLATES).count() == 0
 
 
 def test_nearest_vectors_and_ties(spark):
