@@ -6,10 +6,13 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
+from math import log
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -135,6 +138,66 @@ def test_rule_counts_equal_a_plain_count(corpus):
         assert not (row.base_failed and row.kept)
 
 
+def plain_buckets(text: str | None) -> list[int]:
+    """Hash buckets of all words and word pairs; a pair's second word is hashed with the first one's hash as seed."""
+    words = [w.encode() for w in WORD.findall(text or "")]
+    firsts = [xxhash.xxh64_intdigest(w, 42) for w in words]
+    return [h % quality_rules.BUCKETS for h in [*firsts, *map(xxhash.xxh64_intdigest, words[1:], firsts)]]
+
+
+def test_rule_scores_equal_plain_likelihood_ratios(spark):
+    # Made-up texts with symbols and repeated lines.
+    texts = [" ".join(prose(i % 7, 20 + i)) for i in range(20)]
+    texts += ["# a | b\n\n# a | b\n \n$5 & <b>\n# a | b", "x\ty\nx\ty\nx y", None, "", "日本 é\n日本 é"]
+    documents = spark.createDataFrame(list(enumerate(texts)), TEXTS)
+    trusted = spark.createDataFrame([(i,) for i in [0, 1, 2, 2, 20, 99, None]], "doc_id long")
+    raw, target = Counter(), Counter()
+    for i, text in enumerate(texts):
+        raw.update(plain_buckets(text))
+        target.update(plain_buckets(text) if i in (0, 1, 2, 20) else [])
+    smooth, spread = quality_rules.SMOOTHING, quality_rules.SMOOTHING * quality_rules.BUCKETS
+
+    def ratio(b: int) -> float:
+        return log((target[b] + smooth) / (target.total() + spread)) - log((raw[b] + smooth) / (raw.total() + spread))
+
+    found = quality_rules.apply_rules(documents, quality_rules.log_ratios(documents, trusted)).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        text = texts[row.doc_id] or ""
+        lines = [line for line in text.split("\n") if WORD.search(line)]
+        buckets = plain_buckets(text)
+        assert row.word_chars == sum(map(len, WORD.findall(text)))
+        assert row.n_symbols == len(re.findall(r"[#*$%&|<>]", text))
+        assert row.n_dup_lines == len(lines) - len(set(lines))
+        assert row.score == pytest.approx(sum(map(ratio, buckets)) / max(len(buckets), 1), abs=1e-4)
+        assert row.kept == (not row.base_failed and row.score >= quality_rules.THRESHOLD)
+
+
+def plain_targets(sizes: list[int]) -> list[float]:
+    """Words each source gives: shares by weight; a source above twice its size stops there, and the rest is shared again."""
+    weights = [(3, 1, 2)[i % 3] for i in range(len(sizes))]
+    full: set[int] = set()
+    while True:
+        left = 1.5 * sum(sizes) - sum(2 * sizes[i] for i in full)
+        open_weight = sum(w for i, w in enumerate(weights) if i not in full)
+        shares = [2 * n if i in full else left * weights[i] / open_weight for i, n in enumerate(sizes)]
+        above = {i for i, n in enumerate(sizes) if i not in full and shares[i] > 2 * n}
+        if not above:
+            return shares
+        full |= above
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_source_targets_equal_repeated_sharing(spark, seed):
+    draw = random.Random(seed)
+    names = sorted({"".join(draw.choices("aZé_日", k=3)) for _ in range(12)})
+    sizes = [int(10 ** draw.uniform(0, 5)) for _ in names] + [draw.randint(0, 900)]
+    table = spark.createDataFrame(list(zip([*names, None], sizes, strict=True)), "source string, source_size long")
+    found = source_mix.source_targets(table).orderBy("number").collect()
+    assert [r.source for r in found] == [*names, None]
+    assert [r.target for r in found] == pytest.approx(plain_targets(sizes))
+
+
 def test_mix_reaches_its_targets(spark, empty):
     rows = [(i, f"s{i % 4}" if i % 5 else None, " ".join(prose(i, 1 + i % 90))) for i in range(400)]
     rows += [rows[7], (500, "s0", None), (None, "s1", "a b")]
@@ -200,6 +263,28 @@ def test_long_passages_stay_once(spark):
     assert lines_dropped(spark, texts) == [[], [1], [1]]
 
 
+def test_dropped_lines_equal_a_plain_count_of_documents(spark):
+    draw = random.Random(9)
+    pool = [" ".join(prose(2000 + i, draw.choice([3, 5, 8, 20, 35, 50, 60]))) for i in range(40)]
+    often = [1 / (1 + i % 10) for i in range(40)]
+    # A line of its own makes up enough of each document that none counts as a near copy.
+    texts = [[" ".join(prose(3000 + i, 120)), *draw.choices(pool, often, k=draw.randint(0, 5))] for i in range(90)]
+    for lines in texts:
+        draw.shuffle(lines)
+    places: dict[str, list] = {}
+    for i, lines in enumerate(texts):
+        for k, line in enumerate(lines):
+            places.setdefault(line, []).append((i, k))
+    expected: list[list[int]] = [[] for _ in texts]
+    for line, own in places.items():
+        length, documents = len(line.split()), len({i for i, _ in own})
+        if length >= 5 and documents >= max(2, 10 - length * 8 // 50):
+            for i, k in own if documents >= 10 else own[1:]:
+                expected[i].append(k)
+    assert lines_dropped(spark, ["\n".join(lines) for lines in texts]) == [sorted(own) for own in expected]
+    assert sum(map(len, expected)) > 50
+
+
 def held_licenses(text: str | None) -> dict[str, float]:
     """Licenses by a plain comparison with every statement."""
 
