@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from martguard.functions import month_start
 from martguard.operators import diagnose as dg
 from martguard.operators import gates
-from martguard.operators.joins import lookup_join
+from martguard.operators.classify import enrich_fact
 from martguard.operators.sketches import period_sketches, span_estimates
 from martguard.session import read_table, scratch_database
 from martguard.sources import tables
@@ -104,8 +104,8 @@ FROM order_lines o JOIN cust_dim d ON o.cust_code = d.cust_code
 
 def order_view(lines: DataFrame, dim: DataFrame) -> DataFrame:
     """Every order line joined to each of its customer's dimension rows."""
-    joined = lookup_join(lines, dim.select(*CUSTOMER_COLUMNS), KEY, "inner")
-    return joined.select(*ORDER_VIEW_COLUMNS)
+    attributes = [c for c in CUSTOMER_COLUMNS if c not in KEY]
+    return enrich_fact(lines, dim, KEY, attributes).select(*ORDER_VIEW_COLUMNS)
 
 
 def order_view_build(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,8 @@ from martguard.functions import collapse_blanks, company_key, div_round_half_awa
 from martguard.operators import classify as cl
 from martguard.operators import gates
 from martguard.operators.conform import audit_conversions, cast_with_audit, conform_schema, profile_cell_types
-from martguard.operators.diagnose import duplicate_kinds, exact_copies
+from martguard.operators.diagnose import duplicate_kinds, exact_copies, trace_layers
+from martguard.operators.joins import lookup_join
 from martguard.session import read_table, scratch_database
 from martguard.sources import tables
 
@@ -236,8 +237,7 @@ FROM ({CLASSIFIED_FACT_SQL}) f GROUP BY datekey ORDER BY datekey NULLS LAST
 def unclassified_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Unclassified share of market money for each month key as stored."""
     raw, master, mapping = _inputs(spark, folder)
-    out = cl.unclassified_share(cl.classified_groups(raw, master, mapping, ["datekey"]), ["datekey"])
-    return out.orderBy(F.col("datekey").asc_nulls_last())
+    return cl.unclassified_share_by_period(cl.classified_groups(raw, master, mapping, ["datekey"]))
 
 
 CLASS_MONTH_SALES_SQL = f"""
@@ -305,6 +305,44 @@ def classification_fanout(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- slices and master lookups -----------------------------------------------------
 
+MARKET_LAYER_TRACE_SQL = """
+WITH c AS (SELECT m.product FROM product_master m LEFT JOIN atc_class_map a ON m.atc = a.atc),
+d AS (SELECT datekey, product, region, source_file FROM rx_sales_raw),
+p AS (
+  SELECT 1 AS position, 'rx_sales_raw' AS layer, count(*) AS total_cnt,
+         (SELECT count(*) FROM (SELECT DISTINCT * FROM d)
+          WHERE datekey IS NOT NULL AND product IS NOT NULL AND region IS NOT NULL AND source_file IS NOT NULL) AS distinct_cnt,
+         count(*) FILTER (WHERE datekey IS NULL OR product IS NULL OR region IS NULL OR source_file IS NULL) AS null_key_cnt
+  FROM d
+  UNION ALL SELECT 2, 'product_master', count(*), count(DISTINCT product), count(*) FILTER (WHERE product IS NULL)
+  FROM product_master
+  UNION ALL SELECT 3, 'atc_class_map', count(*), count(DISTINCT atc), count(*) FILTER (WHERE atc IS NULL) FROM atc_class_map
+  UNION ALL SELECT 4, 'classified_master', count(*), count(DISTINCT product), count(*) FILTER (WHERE product IS NULL) FROM c),
+k AS (SELECT *, distinct_cnt = total_cnt - null_key_cnt AS ok FROM p)
+SELECT position::INT AS position, layer, total_cnt::BIGINT AS total_cnt, distinct_cnt::BIGINT AS distinct_cnt,
+       null_key_cnt::BIGINT AS null_key_cnt, ok, coalesce(position = (SELECT min(position) FROM k WHERE NOT ok), false) AS first_bad
+FROM k ORDER BY position
+"""
+
+
+def market_layer_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile every layer behind the market fact, from deliveries to the classified master; mark the first that repeats keys.
+
+    A repeated delivery counts money twice by itself; a key repeated in a
+    later layer multiplies the sales that are joined to it.
+    """
+    raw, master, mapping = _inputs(spark, folder)
+    classified = lookup_join(master.select("product", "atc"), mapping, ["atc"], "left")
+    return trace_layers(
+        [
+            ("rx_sales_raw", raw, ["datekey", "product", "region", "source_file"]),
+            ("product_master", master, PRODUCT),
+            ("atc_class_map", mapping, ["atc"]),
+            ("classified_master", classified, PRODUCT),
+        ]
+    )
+
+
 SALES_MONTH_SLICE_SQL = f"""
 SELECT * FROM rx_sales_raw
 WHERE datekey = '{CHECK_MONTH}' AND contains(lower(product), 'cenovoka') AND starts_with(lower(manufacturer), 'vopiko')

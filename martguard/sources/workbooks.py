@@ -14,6 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martguard.operators.conform import stamp_load_date
 from martguard.session import parallelism, scratch_dir
 from martguard.sources import xlsx
 
@@ -196,5 +197,5 @@ def ingest_workbooks(
     unreadable or rejected files with a ``reason``. No type is inferred.
     """
     rows, quarantine = read_workbooks(candidate_files(files, folder), declared)
-    stamped = rows.select(*declared, F.lit(int(load_date)).alias("Create_Date"), "source_file", "row_no")
-    return stamped, quarantine
+    stamped = stamp_load_date(rows, load_date)
+    return stamped.select(*declared, "Create_Date", "source_file", "row_no"), quarantine
