@@ -32,7 +32,8 @@ def change_drivers(cells: DataFrame, period: str, columns: list[str], parts: int
     totals = cells.groupBy(period).agg(F.sum("movement").cast("decimal(38,0)").alias("_total")).where("_total > 0")
     values = F.inline(F.array(*(F.struct(F.lit(i).alias("_column"), F.col(c).alias("_value")) for i, c in enumerate(columns))))
     alone = cells.select(period, "movement", values).groupBy(period, "_column", "_value").agg(F.sum("movement").alias("movement"))
-    large = alone.join(totals, period).where(_is_large(parts))
+    # Tables of one row per period are broadcast: dealt out by period, all cells of one period would meet in one task.
+    large = alone.join(F.broadcast(totals), period).where(_is_large(parts))
     large = large.groupBy(period, "_total").agg(F.collect_list(F.struct("_column", "_value")).alias("_large"))
 
     def kept(place: int, column: str) -> Column:
@@ -41,7 +42,7 @@ def change_drivers(cells: DataFrame, period: str, columns: list[str], parts: int
 
     sums = (F.sum("change").alias("change"), F.sum("movement").alias("movement"))
     # Values that cannot be part of a large combination fall together: at most parts + 1 remain per column.
-    few = cells.join(large, period).select(period, "_total", *(kept(i, c) for i, c in enumerate(columns)), "change", "movement")
+    few = cells.join(F.broadcast(large), period).select(period, "_total", *(kept(i, c) for i, c in enumerate(columns)), "change", "movement")
     few = few.groupBy(period, "_total", *columns).agg(*sums)
 
     def fixing(rows: DataFrame, sets: Column, *more: str) -> DataFrame:

@@ -138,7 +138,8 @@ def market_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
         signed.agg(F.sum("signed").alias("change"), F.max("_now").alias("_now"), F.min("_now").alias("_before")), "market_changes"
     )
     comparable = cells.groupBy("month").agg(F.max("_now").alias("_now"), F.min("_before").alias("_before")).where("_now AND NOT _before")
-    changes = cells.join(comparable.select("month"), "month").withColumn("movement", F.abs("change"))
+    # One row per month, broadcast so that the cells stay where they are read instead of meeting by month.
+    changes = cells.join(F.broadcast(comparable.select("month")), "month").withColumn("movement", F.abs("change"))
     found = change_drivers(changes.drop("_now", "_before"), "month", DRIVER_COLUMNS)
     return found.select(F.date_format("month", "yyyyMMdd").alias("datekey"), "fixed_columns", *DRIVER_COLUMNS, "change", "movement")
 

@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from martguard.plans import customer, market, uploads
+from martguard.plans import customer, market, market_changes, uploads
 from tests.conftest import data_folder
 
 
@@ -48,6 +48,18 @@ def test_copies_shuffle_hashes_instead_of_whole_rows(spark, folder):
     assert shuffled and not any("manufacturer" in line for line in shuffled)
 
 
+def test_change_drivers_never_gather_a_month_in_one_task(spark, folder):
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As for tables too large to be broadcast by their size.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(market_changes.market_change_drivers(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
 def test_key_jobs_read_only_the_key_column(spark, folder):
     plan = plan_of(customer.customer_duplicate_keys(spark, folder))
     assert "ReadSchema: struct<cust_code:string>" in plan
